@@ -16,7 +16,7 @@ from stationflow.functions.clock import (
 )
 from stationflow.model import MEASURES, STAMP
 from stationflow.operators.joins import latest, lookup
-from stationflow.operators.series import hourly_readings, hourly_temperatures
+from stationflow.operators.series import hourly_temperatures, station_series
 
 
 def latest_conditions(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def latest_conditions(observations: DataFrame, stations: DataFrame) -> DataFrame
 
 def daily_station_summary(observations: DataFrame) -> DataFrame:
     """Each station's weather per UTC date, from hourly readings so that every hour weighs alike."""
-    readings = hourly_readings(
+    readings = station_series(
         observations,
         "temp_c",
         "precipmm",

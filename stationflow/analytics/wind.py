@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.clock import day_date, day_of_hour
 from stationflow.functions.compass import nearest_point
 from stationflow.functions.numbers import is_plausible
-from stationflow.operators.series import hourly_readings
+from stationflow.operators.series import station_series
 
 MODERATE_FROM_KMPH = 12
 STRONG_FROM_KMPH = 29
@@ -18,7 +18,7 @@ CALM_BELOW_KMPH = 0.001
 
 
 def _hourly_winds(observations: DataFrame) -> DataFrame:
-    readings = hourly_readings(observations, "winddir_degree", "windspeed_kmph")
+    readings = station_series(observations, "winddir_degree", "windspeed_kmph")
     return readings.where(is_plausible("winddir_degree") & (F.col("windspeed_kmph") >= 0))
 
 

@@ -58,6 +58,11 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def current_hour() -> datetime:
+    """The start of the present UTC clock hour."""
+    return datetime.now(timezone.utc).replace(minute=0, second=0, microsecond=0)
+
+
 def instant(time: datetime) -> Column:
     """A timestamp literal, read as by `as_utc`."""
     return F.lit(as_utc(time))

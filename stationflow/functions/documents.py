@@ -1,33 +1,56 @@
-"""Strict JSON parsing that never fails."""
+"""Strict JSON parsing that never fails.
+
+The parsers return a generator of exactly one row, to be used at the top of a `select`. Catalyst
+does not copy a generator into later filters and projections, so each text is parsed once.
+"""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of `data_type`; any other text gives null.
 
-    Spark's parsers stop after the first value and ignore what follows. Framing the text in a
-    list with a closing flag makes them read to its end, so trailing junk and a second value are
-    noticed in the same pass. A struct field of the wrong type is null and leaves the rest intact.
+def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of the given keys and types if the text is exactly one JSON object, else null.
 
-    The result is a generator of exactly one row, to be used at the top of a `select`. Catalyst
-    does not copy a generator into later filters and projections, so the text is parsed once.
+    A value of the wrong type is null and leaves the others intact.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"values array<{data_type}>, complete boolean", _STANDARD_JSON)
+    declared = "".join(f"{key}: {data_type}, " for key, data_type in fields.items())
+    return _parse_whole(text, f"struct<{declared}_seal: bigint>", lambda last: last["_seal"])
+
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["complete"] & (F.size(values) == 1), F.get(values, 0))
+def parse_value(text: Column) -> Column:
+    """A variant if the text is exactly one JSON value of any type, else null."""
+    return _parse_whole(text, "variant", lambda last: F.try_variant_get(last, "$._seal", "bigint"))
 
-    return F.explode(F.transform(F.array(frame), only_value))
+
+def _parse_whole(text: Column, data_type: str, seal_of: Callable[[Column], Column]) -> Column:
+    """Parse text and make sure, in the same pass, that nothing follows its first value.
+
+    Spark's parsers stop after one value and ignore the rest. So the text is put in a list and
+    followed by a seal, its own hash. The seal comes out second only if the text was one value.
+    """
+    seal = F.xxhash64(text)
+    ending = [F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")]
+    framed = F.concat(F.lit('{"list":['), text, *ending)
+
+    def unwrap(parsed: Column) -> Column:
+        sealed = seal_of(F.get(parsed["list"], 1)) == seal
+        # Skipping a value of the wrong type can hide a syntax error, so such texts are read again.
+        well_formed = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
+        return F.when(sealed & well_formed, F.get(parsed["list"], 0))
+
+    parsed = F.from_json(framed, f"list array<{data_type}>, flawed string", _PARSER_OPTIONS)
+    return F.explode(F.transform(F.array(parsed), unwrap))
 
 
 def members(value: Column, path: str = "$") -> Column:

@@ -25,7 +25,7 @@ _FETCH_SCHEMA = (
     "record_time timestamp, archive_key string, message string, n_keys int, "
     "body string, reasons string"
 )
-_BY_USE = Layout("usable", "boolean", lambda: F.col("reasons").isNull())
+_BY_USE = Layout("usable", "boolean", lambda: F.col("reasons").isNull(), split_by="fetch_id")
 
 
 def fetch_with_retry(

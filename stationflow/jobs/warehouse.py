@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationflow.functions.documents import constant
 from stationflow.model import TABLES, TableSpec
-from stationflow.operators.constraints import (
-    accepted,
-    check_primary_key,
-    check_values,
-    conform,
-    refused,
-)
+from stationflow.operators.constraints import check_primary_key, check_values, conform, refused
+from stationflow.operators.joins import absent_from
 from stationflow.sources import filesystem
 from stationflow.sources.tables import Table, model_table, quoted
 
+_RULES_TYPE = "array<struct<name: string, required: boolean, max_length: int, parent: string>>"
+
 
 class Warehouse:
     """Tables stored under `folder` and known to Spark's catalog as `<database>.<table>`."""
@@ -56,11 +55,8 @@ class Warehouse:
         its id repeats or is taken, or its parent is not stored.
         """
         for name in sorted(inputs, key=list(TABLES).index):
-            table = self.tables[name]
-            if not table.has_batch(batch):
-                checked = self._check(TABLES[name], inputs[name])
-                self.refusals(name).append(refused(checked), batch)
-                table.append(accepted(checked), batch)
+            if not self.tables[name].has_batch(batch):
+                self._load_table(TABLES[name], inputs[name], batch)
             self._register(name)
 
     def profile(self) -> DataFrame:
@@ -72,24 +68,31 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         self.tables[name].register(f"{self.database}.{name}")
 
-    def _check(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def _load_table(self, spec: TableSpec, rows: DataFrame, batch: str) -> None:
+        table, refusals = self.tables[spec.name], self.refusals(spec.name)
         parents = {f.parent: self.tables[f.parent].read() for f in spec.values if f.parent}
-        shaped = conform(rows, StructType.fromDDL(spec.schema))
-        checked = check_values(shaped, spec.fields, parents)
-        return check_primary_key(checked, self.tables[spec.name].read())
+        rows = conform(rows, StructType.fromDDL(spec.schema))
+        faulty = refused(check_primary_key(check_values(rows, spec.fields, parents), table.read()))
+        # Counting moves only keys and verdicts. Clean input then goes to its files without joins.
+        if faulty.count():
+            refusals.append(faulty, batch)
+            rows = absent_from(rows.dropna(subset="id"), refusals.read_batch(batch), ["id"])
+        table.append(rows, batch)
 
     def _profile(self, spec: TableSpec) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.required).alias("required"),
-                F.lit(field.max_length).cast("int").alias("max_length"),
-                F.lit(field.parent).cast("string").alias("parent_table"),
-                F.count("*").alias("n_rows"),
-                (F.count("*") - F.count(field.name)).alias("n_null"),
-                (F.coalesce(F.max("id"), F.lit(0)) + 1).alias("next_id"),
-            )
-            for field in spec.fields
-        ]
-        totals = self.read(spec.name).agg(F.array(columns).alias("columns"))
-        return totals.select(F.lit(spec.name).alias("table_name"), F.inline("columns"))
+        totals = self.read(spec.name).agg(
+            F.count("*").alias("n_rows"),
+            F.array(*map(F.count, spec.columns)).alias("n_filled"),
+            (F.zeroifnull(F.max("id")) + 1).alias("next_id"),
+        )
+        rules = constant([asdict(field) for field in spec.fields], _RULES_TYPE)
+        return totals.select("*", F.posexplode(rules).alias("position", "rule")).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col("rule.name").alias("column_name"),
+            "rule.required",
+            "rule.max_length",
+            F.col("rule.parent").alias("parent_table"),
+            "n_rows",
+            (F.col("n_rows") - F.get("n_filled", "position")).alias("n_null"),
+            "next_id",
+        )

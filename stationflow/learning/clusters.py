@@ -2,25 +2,24 @@
 
 MLlib's k-means starts at random and may leave clusters empty. Here it starts from the obvious
 groupings, equal slices along each feature. Every step lowers the error, so the result is at
-least as tight as the best of those, and it is the same on every run.
+least as tight as the best of those, and no seed is involved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
-from math import dist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationflow.functions.documents import constant
 from stationflow.session import checkpoint
 
-Centres = list[list[float]]
-_CENTRES_TYPE = "array<array<double>>"
-
 # A start has settled when no more than this share of the points would still change cluster.
 _SETTLED_SHARE = 0.015
 _MAX_STEPS = 500
@@ -28,6 +27,11 @@ _MAX_STEPS = 500
 # Points closer than this, squared, differ only by floating-point noise.
 _SAME_POINT = 1e-20
 
+_TALLY_SCHEMA = (
+    "search bigint, cluster bigint, n bigint, moved bigint, total array<double>, "
+    "reach double, farthest array<double>"
+)
+
 
 def climate_clusters(observations: DataFrame, k: int = 5, min_rows: int = 24) -> DataFrame:
     """Each station's mean temperature, cloud, wind and share of wet rows, and its `cluster_id`."""
@@ -50,72 +54,91 @@ def climate_clusters(observations: DataFrame, k: int = 5, min_rows: int = 24) ->
 def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add `cluster_id`, from k-means on the standardised features of checkpointed rows.
 
-    All starts advance together, one aggregation per step, and only their centres are collected.
+    All starts advance together. A step is one pass without a shuffle, in which each partition
+    returns a single tally per start and cluster.
     """
     n_rows, point = _standardised(rows, features)
     if not n_rows:
         return rows.withColumn("cluster_id", F.lit(0))
-    points = rows.withColumn("point", point)
-    size = len(features)
-    searches = [_Search(centres) for centres in _slice_centres(points, size, n_rows, k)]
-    # This start grows from the overall mean by adding the farthest point at each step.
-    searches.append(_Search([[0.0] * size]))
-
-    nearest, before = _nearest("centres", size, k), _nearest("previous", size, k)
-    figures = [
-        F.count("*").alias("n"),
-        _mean_point(size).alias("mean"),
-        F.sum("distance").alias("error"),
-        F.max(F.struct("distance", "point")).alias("farthest"),
-        F.count_if(~F.col("cluster").eqNullSafe(F.col("was"))).alias("moved"),
-    ]
+    points = rows.select(point.alias("point"))
+    # The last start grows from the overall mean by adding the farthest point at each step.
+    starts = [*_slice_centres(points, len(features), n_rows, k), np.zeros((1, len(features)))]
+    searches = [_Search(centres) for centres in starts]
+
     for _ in range(_MAX_STEPS):
         active = [search for search in searches if not search.settled]
         if not active:
             break
-        states = constant(
-            [{"centres": search.centres, "previous": search.previous} for search in active],
-            f"array<struct<centres: {_CENTRES_TYPE}, previous: {_CENTRES_TYPE}>>",
-        )
-        clusters = (
-            points.select("point", F.posexplode(states).alias("search", "state"))
-            .select("point", "search", "state.*")
-            .select("point", "search", nearest.alias("now"), before["cluster"].alias("was"))
-            .select("point", "search", "now.*", "was")
-            .groupBy("search", "cluster")
-            .agg(*figures)
-            .collect()
-        )
+        tallies = points.mapInArrow(partial(_tally, active), _TALLY_SCHEMA).collect()
         for index, search in enumerate(active):
-            search.advance(sorted(row for row in clusters if row.search == index), k)
+            search.advance([tally for tally in tallies if tally.search == index], k)
     else:
         raise ArithmeticError("k-means did not settle")
 
-    best = min(searches, key=lambda search: search.error)
-    chosen = points.withColumn("centres", constant(best.previous, _CENTRES_TYPE))
-    return chosen.select(*rows.columns, nearest["cluster"].alias("cluster_id"))
+    best = max(searches, key=lambda search: search.explained)
+    return rows.withColumn("cluster_id", _nearest(point, best.previous))
 
 
 @dataclass
 class _Search:
-    """One start. Once it has settled, `previous` gives its clusters and `error` their error."""
+    """One start. Once it has settled, the points nearest to each of `previous` are its clusters.
+
+    `explained` is the variance between those clusters. The more of it, the less is within them.
+    """
 
-    centres: Centres
-    previous: Centres = field(default_factory=list)
-    error: float = float("inf")
+    centres: np.ndarray
+    previous: np.ndarray | None = None
+    explained: float = 0.0
     settled: bool = False
 
-    def advance(self, clusters: list[Row], k: int) -> None:
-        """Take in the clusters that `centres` gave."""
-        moved_share = sum(c.moved for c in clusters) / sum(c.n for c in clusters)
-        if moved_share <= _SETTLED_SHARE:
+    def advance(self, tallies: list[Row], k: int) -> None:
+        """Take in the partitions' tallies of the clusters that `centres` gave."""
+        if sum(t.moved for t in tallies) <= _SETTLED_SHARE * sum(t.n for t in tallies):
             self.settled = True
             return
-        self.error = sum(c.error - c.n * dist(c.mean, self.centres[c.cluster]) ** 2 for c in clusters)
-        self.previous, self.centres = self.centres, [c.mean for c in clusters]
-        farthest = max(c.farthest for c in clusters)
-        if len(clusters) < k and farthest.distance > _SAME_POINT:
-            self.previous, self.centres = [], [*self.centres, farthest.point]
+        sizes, totals = np.zeros(len(self.centres)), np.zeros_like(self.centres)
+        for tally in tallies:
+            sizes[tally.cluster] += tally.n
+            totals[tally.cluster] += tally.total
+        used = sizes > 0
+        means = totals[used] / sizes[used, None]
+        self.explained = np.sum(means * totals[used])
+        self.previous, self.centres = self.centres, means
+        outlier = max(tallies, key=lambda tally: tally.reach)
+        if len(means) < k and outlier.reach > _SAME_POINT:
+            self.previous, self.centres = None, np.vstack([means, outlier.farthest])
+
+
+def _tally(searches: list[_Search], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Assign a partition's points under every search and sum up each cluster."""
+    parts = [batch["point"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches]
+    if not parts:
+        return
+    points = np.vstack(parts)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    tallies = []
+    for index, search in enumerate(searches):
+        to_centres = distances(search.centres)
+        labels = to_centres.argmin(axis=0)
+        earlier = -1 if search.previous is None else distances(search.previous).argmin(axis=0)
+        for cluster in np.unique(labels):
+            inside = labels == cluster
+            reach = to_centres[cluster, inside]
+            tallies.append(
+                {
+                    "search": index,
+                    "cluster": cluster,
+                    "n": inside.sum(),
+                    "moved": (inside & (labels != earlier)).sum(),
+                    "total": points[inside].sum(axis=0),
+                    "reach": reach.max(),
+                    "farthest": points[inside][reach.argmax()],
+                }
+            )
+    yield pa.RecordBatch.from_pylist(tallies)
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> tuple[int, Column]:
@@ -132,33 +155,28 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> tuple[int, Column
     return n_rows, F.array(coordinates)
 
 
-def _slice_centres(points: DataFrame, size: int, n_rows: int, k: int) -> list[Centres]:
+def _slice_centres(points: DataFrame, size: int, n_rows: int, k: int) -> list[np.ndarray]:
     """For each axis, the means of `k` slices of near-equal size along it."""
     ends = accumulate(n_rows // k + (index < n_rows % k) for index in range(k))
     shares = [(end - 0.5) / n_rows for end in ends]
-    axes = [F.percentile_approx(F.col("point")[axis], shares) for axis in range(size)]
-    bounds = constant(list(points.agg(*axes).first()), _CENTRES_TYPE)
-    below = F.filter(bounds[F.col("axis")], lambda bound: bound < F.col("value"))
+    axes = [F.col("point")[axis] for axis in range(size)]
+    bounds = points.agg(*(F.percentile_approx(axis, shares) for axis in axes)).first()
+    own_bounds = constant(list(bounds), "array<array<double>>")[F.col("axis")]
     slices = (
         points.select("point", F.posexplode("point").alias("axis", "value"))
-        .groupBy("axis", F.size(below).alias("slice"))
-        .agg(_mean_point(size).alias("mean"))
+        .groupBy("axis", F.size(F.filter(own_bounds, lambda bound: bound < F.col("value"))))
+        .agg(F.array(*map(F.avg, axes)).alias("mean"))
         .collect()
     )
-    return [[row.mean for row in sorted(slices) if row.axis == axis] for axis in range(size)]
+    return [np.array([s.mean for s in sorted(slices) if s.axis == axis]) for axis in range(size)]
 
 
-def _mean_point(size: int) -> Column:
-    return F.array([F.avg(F.col("point")[axis]) for axis in range(size)])
+def _nearest(point: Column, centres: np.ndarray) -> Column:
+    """The index of the centre closest to a point; the first of equally close ones."""
 
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda one, other: (one - other) * (one - other))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-def _nearest(centres: str, size: int, k: int) -> Column:
-    """The squared `distance` from `point` to the nearest of up to `k` centres, and its index."""
-    options = []
-    for index in range(k):
-        centre = F.get(centres, index)
-        gaps = [F.col("point")[axis] - centre[axis] for axis in range(size)]
-        distance = sum(gap * gap for gap in gaps)
-        option = F.struct(distance.alias("distance"), F.lit(index).alias("cluster"))
-        options.append(F.when(centre.isNotNull(), option))
-    return F.array_min(F.array(options))
+    distances = F.transform(constant(centres.tolist(), "array<array<double>>"), distance)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import DAY_HOURS, hour_of_day
 from stationflow.functions.numbers import is_plausible
-from stationflow.operators.series import hourly_readings
+from stationflow.operators.series import station_series
 
 
 def daily_cycle_fit(observations: DataFrame, min_hours_of_day: int = 12) -> DataFrame:
@@ -20,7 +20,7 @@ def daily_cycle_fit(observations: DataFrame, min_hours_of_day: int = 12) -> Data
     themselves, which stays accurate when the fit is nearly perfect.
     """
     slots = (
-        hourly_readings(observations, "temp_c")
+        station_series(observations, "temp_c")
         .where(is_plausible("temp_c"))
         .groupBy("station_id", hour_of_day(F.col("hour")).alias("slot"))
         .agg(F.count("*").alias("n"), F.avg("temp_c").alias("y"), F.var_pop("temp_c").alias("var"))

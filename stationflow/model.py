@@ -114,7 +114,8 @@ MEASURES = TYPED_COLUMNS[len(STAMP) :]
 COLUMN_TYPES = {field.name: field.type for field in WEATHER_DATA.values}
 NUMERIC_MEASURES = tuple(name for name in MEASURES if COLUMN_TYPES[name] != "string")
 
-VALUE_LIST = "array<struct<value: string>>"
+# A list of objects with one text each, under the key `value`.
+VALUE_LIST = "array<variant>"
 
 # The keys of a JSON record, spelled as the weather service and the collector write them.
 RECORD_FIELDS = {

@@ -7,13 +7,15 @@ and a node's neighbours are only ever aggregated, so hubs do no harm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import lookup
-from stationflow.session import materialize
+from stationflow.session import checkpoint, materialize
 
 
 def linked_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -22,19 +24,41 @@ def linked_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
     Returns `member` and `group_id`, the group's lowest member, for members linked to another.
     Members with one value are each linked to the lowest of them instead of to one another.
     """
+    rows = checkpoint(rows.select(member, *shared))
     anchors = (
         rows.groupBy(*shared)
         .agg(F.min(member).alias("low"), F.max(member).alias("_top"))
         .where(F.col("low") < F.col("_top"))
     )
     links = lookup(rows, anchors, shared).select(F.col(member).alias("high"), "low")
-    edges = materialize(links.where(F.col("high") > F.col("low")).distinct())
+    edges = _settle(links.where(F.col("high") > F.col("low")))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _settle(_small_star(_large_star(edges)))
     members = edges.select(F.explode(F.array("high", "low")).alias(member), "low")
     return members.distinct().withColumnRenamed("low", "group_id")
 
 
+def _settle(edges: DataFrame) -> DataFrame:
+    """Drop repeated edges, shorten what each partition can on its own, and store the rest."""
+    return materialize(edges.distinct().mapInArrow(_to_stars, "high bigint, low bigint"))
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of a partition straight to the lowest that the partition's edges reach."""
+    parts = [np.array([batch["high"], batch["low"]]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while np.any(root[ends[0]] != root[ends[1]]):
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while np.any(root != root[root]):
+            root = root[root]
+    below_root = nodes != nodes[root]
+    yield pa.record_batch([nodes[below_root], nodes[root][below_root]], names=["high", "low"])
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -50,7 +74,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and all its lower neighbours on the lowest of them."""
     joined = lookup(edges, _lowest_neighbours(edges), ["high"])
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+    return joined.select(node.alias("high"), F.col("lowest").alias("low"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -97,11 +97,11 @@ def check_values(
 
 def check_primary_key(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the reason `duplicate_id` where an id is in `stored` or on several checked rows."""
-    repeated = checked.groupBy("id").agg(F.count("*").alias("_copies")).where("_copies > 1")
-    flagged = flag_stored(lookup(checked, repeated, ["id"], "left"), "id", stored, "_taken")
-    clashes = F.col("_copies").isNotNull() | F.col("_taken")
+    uses = checked.select("id").union(stored.select("id")).groupBy("id")
+    clashes = uses.agg(F.count("*").alias("_uses")).where(F.col("_uses") > 1)
     extended = F.concat_ws(",", "reasons", F.lit("duplicate_id"))
-    all_reasons = F.when(clashes, extended).otherwise(F.col("reasons"))
+    all_reasons = F.when(F.col("_uses").isNotNull(), extended).otherwise(F.col("reasons"))
+    flagged = lookup(checked, clashes, ["id"], "left")
     return flagged.withColumn("reasons", all_reasons).select(checked.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationflow.model import STATION_OPERATION
+from stationflow.operators.joins import broadcast_if_small
 
 GEOGRAPHY_COLUMNS = (
     "station_name",
@@ -39,9 +40,12 @@ def station_places(
 
 
 def with_place(rows: DataFrame, places: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Attach the named columns of `station_places` to rows that have a `station_id`."""
-    joined = rows.join(places.select("station_id", *columns), "station_id", how)
-    return joined.select(*rows.columns, *columns)
+    """Attach the named columns of `station_places` to rows that have a `station_id`.
+
+    The rows stay where they are as long as those columns are small enough to broadcast.
+    """
+    needed = broadcast_if_small(places.select("station_id", *columns))
+    return rows.join(needed, "station_id", how).select(*rows.columns, *columns)
 
 
 def with_geography(observations: DataFrame, places: DataFrame) -> DataFrame:

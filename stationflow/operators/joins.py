@@ -1,7 +1,7 @@
 """Joins and per-key choices that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Stations and cities grow with the network, so Spark broadcasts
-them only while their measured size allows it and shuffles them beyond that.
+Stations and cities grow with the network, so they are broadcast only while their measured size
+allows it and are shuffled beyond that.
 """
 
 from __future__ import annotations
@@ -11,6 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure a table of scalars and mark it for broadcast if its rows take at most `limit` bytes.
+
+    Spark sizes the result of a join as the product of its inputs. It would therefore shuffle, or
+    even broadcast, a far larger other side. A session that has turned broadcasts off is obeyed.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed_part = F.lit(8 * (1 + len(table.columns) + len(texts)))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_part)
+    size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(table) if size <= limit else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` to a `table` with one row per key, so that hot keys can be split.

@@ -42,4 +42,5 @@ def _middle(histogram: DataFrame, keys: Sequence[str], order: str, start: Column
     """The one or two bins that hold the middle ranks, with the count `_below` each."""
     running = F.sum("_n").over(Window.partitionBy(*keys).orderBy(order))
     ranked = histogram.withColumn("_below", start + running - F.col("_n"))
-    return ranked.where(F.col("n").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_n"))))
+    below = F.col("_below")
+    return ranked.where(F.col("n").between(2 * below, 2 * (below + F.col("_n"))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.operators.geography import with_place
 from stationflow.operators.joins import lookup
 from stationflow.operators.series import hourly_temperatures
+from stationflow.session import checkpoint
 
 CITY_HOUR = ["city_id", "hour"]
 
@@ -31,6 +32,7 @@ def with_city_offsets(readings: DataFrame, *measures: str) -> DataFrame:
     The others' mean follows from the hour's sum and count, so stations are never paired. The
     offset is null where there is no value or no other.
     """
+    readings = checkpoint(readings)
     figures, offsets = [], []
     for name in measures:
         figures += [F.sum(name).alias(f"_{name}_sum"), F.count(name).alias(f"_{name}_count")]

@@ -33,9 +33,10 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 
 def number_rows(rows: DataFrame, start: int, name: str = "id") -> tuple[DataFrame, int]:
-    """Number cached or checkpointed rows consecutively as they lie, without moving them.
+    """Number rows consecutively as they lie, without moving them; also gives the next free number.
 
-    Returns the rows and the next free number. Only one count per partition is collected.
+    A partition must come back in the same order if it is lost, so `rows` has to be a checkpoint,
+    or cached after sorting each partition by a unique key. One count per partition is collected.
     """
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))

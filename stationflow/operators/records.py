@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import parse_time
-from stationflow.functions.documents import parse_document
+from stationflow.functions.documents import members, parse_object
 from stationflow.functions.numbers import to_float, to_integer
 from stationflow.model import (
     COLUMN_TYPES,
@@ -28,8 +28,7 @@ def with_record(rows: DataFrame, source: str, keys: Iterable[str] = RECORD_FIELD
 
     It is null unless `source` is one complete JSON object. Invalid bytes read as U+FFFD.
     """
-    fields = ", ".join(f"{key}: {RECORD_FIELDS[key]}" for key in keys)
-    record = parse_document(F.col(source).cast("string"), f"struct<{fields}>")
+    record = parse_object(F.col(source).cast("string"), {key: RECORD_FIELDS[key] for key in keys})
     return rows.select("*", record.alias("record"))
 
 
@@ -37,7 +36,7 @@ def record_value(key: str, data_type: str) -> Column:
     """One key of `record` as `data_type`, or null. A list gives its first element's value."""
     value = F.col("record")[key]
     if RECORD_FIELDS[key] == VALUE_LIST:
-        return F.get(value, 0)["value"]
+        return _text_of(F.get(value, 0))
     if RECORD_FIELDS[key] == data_type:
         return value
     if data_type == "timestamp":
@@ -72,13 +71,20 @@ def stamped(rows: DataFrame, source: str, extra_keys: Sequence[str] = ()) -> Dat
 def flatten_records(rows: DataFrame, source: str = "payload") -> DataFrame:
     """Replace `source` by all declared keys as they were written, named in lower case.
 
-    The values of a list are joined by `|`.
+    The values of a list of objects are joined by `|`.
     """
 
     def flat(key: str) -> Column:
         value = F.col("record")[key]
-        return F.array_join(value["value"], "|") if RECORD_FIELDS[key] == VALUE_LIST else value
+        if RECORD_FIELDS[key] != VALUE_LIST:
+            return value
+        all_objects = F.forall(value, lambda item: members(item).isNotNull())
+        return F.when(all_objects, F.array_join(F.transform(value, _text_of), "|"))
 
     kept = [name for name in rows.columns if name != source]
     fields = [flat(key).alias(key.lower()) for key in RECORD_FIELDS]
     return with_record(rows, source).select(*kept, *fields)
+
+
+def _text_of(item: Column) -> Column:
+    return F.try_variant_get(item, "$.value", "string")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import format_time
-from stationflow.functions.documents import json_type, members, parse_document
+from stationflow.functions.documents import json_type, members, parse_value
 from stationflow.functions.text import archive_key
 from stationflow.model import STAMP
 from stationflow.operators.geography import with_place
@@ -31,7 +31,7 @@ def station_requests(places: DataFrame) -> DataFrame:
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.select("*", parse_document(F.col("body"), "variant").alias("document"))
+    return responses.select("*", parse_value(F.col("body")).alias("document"))
 
 
 def _outcome(conditions: Column) -> Column:

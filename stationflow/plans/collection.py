@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.functions.clock import current_hour
 from stationflow.jobs import collection
 from stationflow.model import TYPED_COLUMNS
 from stationflow.operators import responses
@@ -48,9 +47,8 @@ def poll_live_stations(
     Without a `transport`, the service's address and key come from the environment.
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    this_hour = datetime.now(timezone.utc).replace(minute=0, second=0, microsecond=0)
     service = transport or HttpTransport.from_environment()
-    return work.collector.poll(service, data.places("countries"), this_hour, retry_delay_s)
+    return work.collector.poll(service, data.places("countries"), current_hour(), retry_delay_s)
 
 
 def collect_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

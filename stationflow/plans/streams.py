@@ -50,7 +50,7 @@ def stream_country_hourly(
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     job = CountryHourly(spark, work.path("country_hourly"), lambda: data.places("countries"))
     job.drain(data.topic, work.checkpoint("country_hourly"), "earliest")
-    return job.read(data.read("countries"))
+    return job.read()
 
 
 def stream_sliding_wind(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_date
-from stationflow.functions.documents import json_type, members, parse_document
+from stationflow.functions.documents import json_type, members, parse_value
 from stationflow.functions.numbers import has_fraction, not_finite
 from stationflow.model import COLUMN_TYPES, NUMERIC_MEASURES, RECORD_FIELDS, RECORD_KEY_OF, STAMP
 from stationflow.operators.medians import exact_medians
@@ -20,7 +20,7 @@ _CLOCK_FACE = r"\A(0[1-9]|1[0-2]):[0-5]\d [AP]M\z"
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the messages, and whether the record declares it."""
-    document = parse_document(F.col("payload").cast("string"), "variant").alias("document")
+    document = parse_value(F.col("payload").cast("string")).alias("document")
     return (
         messages.select("published_at", document)
         .select("published_at", F.explode(members(F.col("document"))).alias("field_name", "value"))

@@ -12,7 +12,7 @@ from stationflow.model import PLAUSIBLE_RANGES, STAMP
 from stationflow.operators.components import linked_groups
 from stationflow.operators.constraints import Rules, reasons
 from stationflow.operators.joins import lookup
-from stationflow.operators.series import hourly_readings, with_runs
+from stationflow.operators.series import hourly_readings, station_series, with_runs
 
 KM_PER_MILE = 1.609344
 
@@ -107,7 +107,7 @@ def copied_feed_groups(observations: DataFrame, block_hours: int = 6) -> DataFra
         for name in FINGERPRINT
     }
     blocks = (
-        hourly_readings(observations, *FINGERPRINT)
+        station_series(observations, *FINGERPRINT)
         .groupBy("station_id", F.floor(hour / block_hours).alias("block"))
         .agg(*(value.alias(name) for name, value in slots.items()))
         .dropna()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -70,9 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared one that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/stationflow-{uuid.uuid4().hex}"
-    filesystem.make_temporary(spark, folder)
-    return folder
+    return filesystem.make_temporary(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

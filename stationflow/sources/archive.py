@@ -29,9 +29,9 @@ def _key_date() -> Column:
 
 
 # By the time inside the record, which lets a replay skip folders.
-BY_RECORD = Layout("record_date", "date", lambda: utc_date("record_time"))
+BY_RECORD = Layout("record_date", "date", lambda: utc_date("record_time"), split_by="body")
 # By the time in the key, which needs no parsing but may disagree with the record.
-BY_KEY = Layout("date_folder", "string", _key_date)
+BY_KEY = Layout("date_folder", "string", _key_date, split_by="body")
 
 
 class Archive(Table):

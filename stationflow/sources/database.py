@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -15,6 +16,14 @@ from stationflow.functions.clock import from_wall_clock, to_wall_clock
 from stationflow.model import WEATHER_DATA, Field, TableSpec
 from stationflow.operators.constraints import conform
 
+# The environment variables that hold the credentials.
+CREDENTIAL_VARIABLES = {"user": "STATIONFLOW_DB_USER", "password": "STATIONFLOW_DB_PASSWORD"}
+
+
+def is_jdbc(location: str) -> bool:
+    """Whether a location is a database address rather than a folder."""
+    return location.startswith("jdbc:")
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -74,6 +83,12 @@ class Database:
     connections: int = 8
     batch_size: int = 5000
 
+    @classmethod
+    def from_environment(cls, spark: SparkSession, url: str) -> Database:
+        """The database at `url`, with those of the `CREDENTIAL_VARIABLES` that are set."""
+        found = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
+        return cls(spark, url, {key: value for key, value in found.items() if value})
+
     def table(self, spec: TableSpec = WEATHER_DATA, name: str | None = None) -> DatabaseTable:
         """An existing table that has the columns of `spec`."""
         return DatabaseTable(self, spec, name or spec.name)

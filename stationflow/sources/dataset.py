@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.model import RAW_INPUTS, TABLES
 from stationflow.operators.geography import station_places
-from stationflow.operators.partitions import spread
+from stationflow.operators.partitions import next_id, spread
 from stationflow.session import configure
 from stationflow.sources import filesystem
 from stationflow.sources.archive import Archive
-from stationflow.sources.tables import model_table
+from stationflow.sources.database import Database, is_jdbc
+from stationflow.sources.tables import Table, has_commits, model_table
 from stationflow.sources.topics import FolderTopic, stream_files
 
 _HIERARCHY = ("weather_stations", "cities", "countries", "continents")
 
 
 class Dataset:
-    """Finds a table as `<name>.parquet` or, failing that, as this library wrote it at `<name>`.
+    """Finds a table at `<name>` or `<name>.parquet`, as plain Parquet or as a `Table`.
 
-    Timestamps that were stored without a zone are read as UTC.
+    A `jdbc:` address in place of the folder gives the model tables of that database. Timestamps
+    that were stored without a zone are read as UTC.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,15 +33,19 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """One of the six model tables or five raw inputs."""
+        if is_jdbc(self.folder):
+            return Database.from_environment(self.spark, self.folder).table(TABLES[name]).read()
         schema = TABLES[name].schema if name in TABLES else RAW_INPUTS[name]
         path = self._path(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(schema).parquet(path)
-        if name in TABLES:
-            return model_table(self.spark, self.folder, name).read().select(TABLES[name].columns)
-        if name == "raw_archive":
-            return Archive(self.spark, path).objects()
-        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        if not has_commits(self.spark, path):
+            rows = self.spark.read.schema(schema).parquet(path)
+        elif name in TABLES:
+            rows = model_table(self.spark, self.folder, name).read()
+        elif name == "raw_archive":
+            rows = Archive(self.spark, path).objects()
+        else:
+            rows = Table(self.spark, path, schema).read()
+        return rows.select([column.split()[0] for column in schema.split(", ")])
 
     @property
     def observations(self) -> DataFrame:
@@ -72,21 +79,33 @@ class Dataset:
     def uploads(self) -> DataFrame:
         """The archive's objects as a stream."""
         path = self._path("raw_archive")
-        if path.endswith(".parquet"):
-            return stream_files(self.spark, path, RAW_INPUTS["raw_archive"])
-        return Archive(self.spark, path).stream()
+        if has_commits(self.spark, path):
+            return Archive(self.spark, path).stream()
+        return stream_files(self.spark, path, RAW_INPUTS["raw_archive"])
 
     def places(self, up_to: str = "weather_stations") -> DataFrame:
         """The stations with their geography as far up as the table `up_to`."""
         return station_places(*map(self.read, _HIERARCHY[: _HIERARCHY.index(up_to) + 1]))
 
     def version(self, *names: str) -> str:
-        """A batch name for the present files of some tables; it changes when they do."""
-        states = [filesystem.describe(self.spark, self._path(name)) for name in names]
+        """A batch name for some tables that changes when their files do or rows are added."""
+        if is_jdbc(self.folder):
+            states = [next_id(self.read(name)) for name in names]
+        else:
+            states = [filesystem.describe(self.spark, self._path(name)) for name in names]
         return "input-" + hashlib.sha256(repr(states).encode()).hexdigest()[:16]
 
+    def create_views(self) -> None:
+        """Give the session's SQL a view of every table that is there, under the table's name."""
+        for name in TABLES if is_jdbc(self.folder) else (*TABLES, *RAW_INPUTS):
+            with suppress(FileNotFoundError):
+                self.read(name).createOrReplaceTempView(name)
+
     def _path(self, name: str) -> str:
-        for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}"):
-            if filesystem.exists(self.spark, path):
-                return path
-        raise FileNotFoundError(f"{self.folder} has no table {name}")
+        candidates = (f"{self.folder}/{name}", f"{self.folder}/{name}.parquet")
+        found = [path for path in candidates if filesystem.exists(self.spark, path)]
+        if not found:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        if len(found) > 1:
+            raise ValueError(f"{self.folder} has both {name} and {name}.parquet")
+        return found[0]

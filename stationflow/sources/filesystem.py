@@ -40,13 +40,20 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Make a folder that is removed when the application ends. It must not exist yet."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they are there."""
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
     system.mkdirs(location)
+
+
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new, random name in `parent`. It goes when the application ends."""
+    folder = f"{parent.rstrip('/')}/stationflow-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot make a folder in {parent}")
     system.deleteOnExit(location)
+    return folder
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -112,7 +112,8 @@ class HttpTransport:
     def _call_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
-                answers = list(pool.map(self._call_one, batch.select(list(QUERY_NAMES)).to_pylist()))
+                requests = batch.select(list(QUERY_NAMES)).to_pylist()
+                answers = list(pool.map(self._call_one, requests))
                 columns = {"fetched_at": pa.int64(), "http_status": pa.int32(), "body": pa.string()}
                 for index, (name, arrow_type) in enumerate(columns.items()):
                     values = pa.array([answer[index] for answer in answers], arrow_type)

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from stationflow.functions.clock import utc_date
 from stationflow.model import TABLES, WEATHER_DATA
@@ -27,6 +27,7 @@ from stationflow.operators.partitions import next_id, number_rows
 from stationflow.sources import filesystem
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_FOLDER_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,17 @@ class Commit:
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per value of a derived `column`, with the rows of a file sorted by `order`."""
+    """One folder per value of a derived `column`, with the rows of a file sorted by `order`.
+
+    `split_by` names a column that divides a folder's rows among several tasks from the start.
+    That suits JSON text, which is many times larger in the files than Spark sees it in a shuffle.
+    """
 
     column: str
     type: str
     value: Callable[[], Column]
     order: Sequence[str] = ()
+    split_by: str | None = None
 
 
 def by_date(time: str) -> Layout:
@@ -85,9 +91,9 @@ class Table:
         """
         return self._resolve(self._live(before))
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The rows on some dates of a table laid out by date, leaving other folders unread."""
-        return self.read().where(F.col("record_date").isin(list(dates)))
+    def read_days(self, days: Iterable[int]) -> DataFrame:
+        """The rows on some numbered days of a table laid out by date; other folders stay unread."""
+        return self.read().where(F.unix_date("record_date").isin(list(days)))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one write stored."""
@@ -113,7 +119,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite many small appends as one commit of well-sized files."""
-        self.replace(self.read())
+        if len(self._live()) > 1:
+            self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes, for a retention job to remove in due time."""
@@ -125,12 +132,13 @@ class Table:
     def register(self, name: str) -> None:
         """Make the present content available to SQL under a catalog name.
 
-        `<name>_files` is an external table over all commits, and `name` is a view of the live
-        ones. Registering again after a write swaps the view in one step.
+        An external table covers all commits, and `name` is a view of the live ones. Registering
+        again after a write swaps the view in one step.
         """
-        files = f"{name}_files"
+        filesystem.make_folder(self.spark, self.path)
         folders = ["commit", *([self.layout.column] if self.layout else [])]
         location = filesystem.qualified(self.spark, self.path)
+        files = f"{name}_files_{zlib.crc32(location.encode()):08x}"
         options = {**self.file_options, "path": location}
         settings = ", ".join(f"{quoted(key)} {quoted(value)}" for key, value in options.items())
         live = ", ".join(quoted(commit.name) for commit in self._live()) or "NULL"
@@ -190,26 +198,34 @@ class Table:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
         if not commits:
-            return conform(self.spark.range(0).select(), schema).limit(0)
+            no_rows = F.inline(F.lit(None).cast(ArrayType(schema)))
+            return self.spark.range(0).select(no_rows).limit(0)
         reader = self.spark.read.options(basePath=self.path, **self.file_options)
         files = reader.load([self._folder(c) for c in commits], self.file_format, schema)
         return files.select(schema.names)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        # Rebalancing joins small partitions and splits large ones, so files get a good size and
-        # a date with a third of the rows is written by many tasks.
-        folders = []
-        if layout := self.layout:
-            folders.append(layout.column)
-            if layout.column not in rows.columns:
-                rows = rows.withColumn(layout.column, layout.value())
-            rows = conform(rows, self.schema).hint("rebalance", layout.column)
-            rows = rows.sortWithinPartitions(layout.column, *layout.order)
-        else:
-            rows = conform(rows, self.schema).hint("rebalance")
         options = {**self.file_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = rows.write.format(self.file_format).options(**options)
-        writer.save(self._folder(commit), mode="errorifexists", partitionBy=folders or None)
+        writer = self._arrange(self._shape(rows)).write.format(self.file_format).options(**options)
+        folders = self.layout.column if self.layout else None
+        writer.save(self._folder(commit), mode="errorifexists", partitionBy=folders)
+
+    def _shape(self, rows: DataFrame) -> DataFrame:
+        """The rows in this table's columns, with the layout's column derived if they lack it."""
+        if self.layout and self.layout.column not in rows.columns:
+            rows = rows.withColumn(self.layout.column, self.layout.value())
+        return conform(rows, self.schema)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalance, so that files get a good size and a crowded folder gets many tasks."""
+        if not self.layout:
+            return rows.hint("rebalance")
+        keys = [self.layout.column]
+        if self.layout.split_by:
+            rows = rows.withColumn("_part", F.pmod(F.hash(self.layout.split_by), _FOLDER_PARTS))
+            keys.append("_part")
+        balanced = rows.hint("rebalance", *keys).drop("_part")
+        return balanced.sortWithinPartitions(self.layout.column, *self.layout.order)
 
 
 class ObservationTable(Table):
@@ -221,7 +237,7 @@ class ObservationTable(Table):
         self._free_id_at: dict[int, int] = {}
 
     def insert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append cached or checkpointed rows under consecutive new ids.
+        """Append rows, which must suit `number_rows`, under consecutive new ids.
 
         The stored ids are scanned only when another write came since this object's last insert,
         so a running stream does it once.
@@ -241,7 +257,7 @@ class MergedTable(Table):
     in those before it, which keeps the number of folders to read small.
     """
 
-    FOLD_SPANS = (512, 64, 8, 1)
+    FOLD_SPANS = (512, 64, 8)
 
     def __init__(
         self,
@@ -259,15 +275,21 @@ class MergedTable(Table):
         commit = self._next_commit(batch)
         if commit is None:
             return
-        span = next(span for span in self.FOLD_SPANS if commit.number % span == 0)
-        if folded := [c for c in self._live() if c.number > commit.number - span]:
-            if self.layout:
-                rows = rows.withColumn(self.layout.column, self.layout.value())
-            newest = conform(rows, self.schema).withColumn("commit", F.lit(commit.name))
+        if folded := self._due_for_folding(commit.number):
+            newest = self._shape(rows).withColumn("commit", F.lit(commit.name))
             rows = self.combine(self._scan(folded).unionByName(newest))
             commit = Commit(commit.number, folded[0].first, commit.batch)
         self._write(rows, commit)
 
+    def _due_for_folding(self, number: int) -> list[Commit]:
+        """The newest commits that are each short of a span but reach it together."""
+        live = self._live()
+        for span in self.FOLD_SPANS:
+            last_full = max((c.number for c in live if c.number - c.first + 1 >= span), default=0)
+            if number - last_full >= span:
+                return [c for c in live if c.number > last_full]
+        return []
+
     def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         return conform(self.combine(rows) if len(commits) > 1 else rows, self.schema)
@@ -298,6 +320,11 @@ class KeyedTable(MergedTable):
         return super()._resolve(commits).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
 
 
+def has_commits(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a table of this module, as opposed to plain files."""
+    return bool(filesystem.matching_names(spark, path, "commit=*"))
+
+
 def model_table(spark: SparkSession, folder: str, name: str) -> Table:
     """One of the six model tables, kept under its name in `folder`."""
     path = f"{folder}/{name}"

@@ -20,6 +20,10 @@ from stationflow.sources.tables import Table
 
 Start = Literal["latest", "earliest"]
 
+# Jobs cache a micro-batch, so by default a long backlog is taken in portions that fit the cluster.
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 class Topic(Protocol):
     """What jobs need from a topic."""
@@ -43,10 +47,13 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: object
 ) -> DataFrame:
     """Stream a file, or all files in and below a folder, which need not exist yet."""
+    if "maxFilesPerTrigger" not in options:
+        portion = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", portion)
     parent, _, name = filesystem.qualified(spark, path).rpartition("/")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # Spark takes a plain path for an existing folder, whereas a pattern may match anything.
-    return reader.format(file_format).load(f"{parent}/{{{name}}}")
+    return reader.format(file_format).load(f"{parent}/{name[:-1]}[{name[-1]}]")
 
 
 class FolderTopic:
@@ -122,7 +129,8 @@ class KafkaTopic:
 
     def stream(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         # The connector keeps its own start position in the query's checkpoint.
-        options = self.source_options(start)
+        portion = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": portion, **self.source_options(start)}
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:

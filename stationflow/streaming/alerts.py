@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from stationflow.operators.joins import latest
 from stationflow.operators.series import hours_away
 from stationflow.session import cached
 from stationflow.sources.tables import KeyedTable, MergedTable, by_date
-from stationflow.streaming.job import Dimension, StreamJob, touched_dates
+from stationflow.streaming.job import Dimension, StreamJob, touched_days
 
 SPAN_HOURS = 3
 
@@ -35,8 +32,8 @@ class PressureDropAlerts(StreamJob):
     """Keeps an alert for every station hour whose pressure fell by `min_drop_hpa` in three hours.
 
     A batch updates the stored hourly pressures and judges its stations again on the dates around
-    its records. Only differences are written, so a late message can raise, change
-    or withdraw an alert, and a repeated one does nothing.
+    its records. Only differences are written, so a late message can raise, change or withdraw an
+    alert, and a repeated one does nothing.
     """
 
     def __init__(
@@ -62,11 +59,11 @@ class PressureDropAlerts(StreamJob):
         )
         with cached(latest(hourly, _STATION_HOUR, _RECENCY)) as arrived:
             self.pressures.merge(arrived, batch)
-            dates = _with_neighbours(touched_dates(arrived))
+            days = {day + step for day in touched_days(arrived) for step in (-1, 0, 1)}
             senders = arrived.select("station_id").distinct()
 
             def nearby(table: MergedTable) -> DataFrame:
-                return table.read_dates(dates).join(senders, "station_id", "left_semi")
+                return table.read_days(days).join(senders, "station_id", "left_semi")
 
             self.alerts.merge(self._differences(nearby(self.pressures), nearby(self.alerts)), batch)
 
@@ -90,9 +87,3 @@ class PressureDropAlerts(StreamJob):
             .where(~F.when(holds, values).eqNullSafe(F.col("raised")))
             .withColumns({"drop_hpa": drop, "deleted": ~holds})
         )
-
-
-def _with_neighbours(dates: Iterable[date]) -> set[date]:
-    """The dates and those next to them, into which a three-hour span can reach."""
-    days = {day.toordinal() + step for day in dates for step in (-1, 0, 1)}
-    return {date.fromordinal(day) for day in days if 1 <= day <= date.max.toordinal()}

@@ -12,7 +12,7 @@ from stationflow.operators.joins import lookup
 from stationflow.operators.records import stamped
 from stationflow.session import cached
 from stationflow.sources.tables import KeyedTable, Table, by_date
-from stationflow.streaming.job import StreamJob, touched_dates
+from stationflow.streaming.job import StreamJob, touched_days
 
 _UPLOAD_SCHEMA = "station_id bigint, record_time timestamp, uploaded_at timestamp"
 _MESSAGE_SCHEMA = (
@@ -51,16 +51,16 @@ class BackupWatch(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(stamped(rows, "payload").drop("payload", "record")) as events:
-            dates = touched_dates(events)
+            days = touched_days(events)
             is_upload = F.col("msg_offset").isNull()
             self.seen_uploads.append(events.where(is_upload), batch)
 
             arrived = events.where(~is_upload).select(*_MESSAGE_COLUMNS)
-            listed = self.unarchived.read_dates(dates).select(*_MESSAGE_COLUMNS)
+            listed = self.unarchived.read_days(days).select(*_MESSAGE_COLUMNS)
             open_messages = arrived.withColumn("listed", F.lit(False)).union(
                 listed.withColumn("listed", F.lit(True))
             )
-            judged = with_backup(open_messages, self.seen_uploads.read_dates(dates), self.tolerance)
+            judged = with_backup(open_messages, self.seen_uploads.read_days(days), self.tolerance)
             changes = judged.where(F.col("listed") == F.col("backed_up"))
             self.unarchived.merge(changes.withColumnRenamed("backed_up", "deleted"), batch)
 

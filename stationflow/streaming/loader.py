@@ -15,9 +15,9 @@ from stationflow.operators.constraints import (
     check_records,
     refused,
 )
-from stationflow.session import cached
+from stationflow.session import cached, checkpoint
 from stationflow.sources.tables import Table, by_date
-from stationflow.streaming.job import Dimension, StreamJob, touched_dates
+from stationflow.streaming.job import Dimension, StreamJob, touched_days
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, station_id bigint, reasons string"
 
@@ -55,13 +55,30 @@ class ObservationLoader(StreamJob):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         checked = check_records(rows, self.stations())
         payload = F.when(F.col("reasons").isNotNull(), F.col("payload"))
-        with cached(checked.withColumn("payload", payload)) as checked:
+        # Ids follow the order within a partition, which must survive the loss of its executor.
+        in_order = checked.withColumn("payload", payload).sortWithinPartitions("msg_offset")
+        with cached(in_order) as checked:
             if self.strict:
                 _stop_at_refusal(checked)
             self.quarantine.append(refused(checked), batch)
             self.target.insert(accepted(checked), batch)
 
 
+def release_quarantined(
+    quarantine: Table, stations: DataFrame, target: ObservationTarget, batch: str
+) -> DataFrame:
+    """Load the quarantined messages that pass now, typically once their station is registered.
+
+    They leave the quarantine, and the others get their present reasons. Stop the load first,
+    as a table has one writer. Repeating a `batch` name finishes an interrupted release.
+    """
+    held = quarantine.read(before=batch).select("msg_offset", "published_at", "payload")
+    checked = checkpoint(check_records(held, stations))
+    target.insert(accepted(checked), batch)
+    quarantine.replace(refused(checked), batch)
+    return accepted(checked).drop("payload")
+
+
 def _stop_at_refusal(checked: DataFrame) -> None:
     typed = refused(checked).where(F.col("record_time").isNotNull())
     if first := typed.select("msg_offset", "reasons").orderBy("msg_offset").first():
@@ -81,7 +98,7 @@ class DistinctLoader(StreamJob):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         typed = accepted_messages(rows, self.stations()).select(*TYPED_COLUMNS)
         with cached(typed.distinct()) as records:
-            seen = self.table.read_dates(touched_dates(records))
+            seen = self.table.read_days(touched_days(records))
             same = [records[name].eqNullSafe(seen[name]) for name in TYPED_COLUMNS]
             self.table.append(records.join(seen, same, "left_anti"), batch)
 

@@ -37,6 +37,7 @@ class CountryHourly(StreamJob):
             "record_date": "date",
         },
         figures={
+            "country_name": maximum("country_name", "string"),
             "n_messages": count("*"),
             "temp_sum": total("temp_c", "bigint"),
             "n_temps": count("temp_c"),
@@ -60,7 +61,8 @@ class CountryHourly(StreamJob):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         delay_s = (F.unix_micros("published_at") - F.unix_micros("record_time")) / 1e6
         rules = {"ahead_of_time": delay_s < 0, "too_late": delay_s > self.max_delay.total_seconds()}
-        located = with_place(accepted_messages(rows, stations=None), self.places(), "country_id")
+        typed = accepted_messages(rows, stations=None)
+        located = with_place(typed, self.places(), "country_id", "country_name")
         with cached(located.withColumn("reasons", reasons(rules))) as checked:
             self.untimely.append(refused(checked), batch)
             timely = accepted(checked).withColumns(
@@ -71,28 +73,19 @@ class CountryHourly(StreamJob):
             )
             self.table.merge(self.ROLLUP.summarise(timely), batch)
 
-    def read(self, countries: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per country and hour."""
-        hours = (
+        return (
             self.table.read()
             .groupBy("country_id", "window_start")
             .agg(
+                F.max("country_name").alias("country_name"),
                 F.sum("n_messages").alias("n_messages"),
                 F.count("*").alias("n_stations"),
                 F.try_divide(F.sum("temp_sum"), F.sum("n_temps")).alias("mean_temp_c"),
                 F.max("max_wind_kmph").alias("max_wind_kmph"),
             )
         )
-        names = countries.select(F.col("id").alias("country_id"), "country_name")
-        return hours.join(names, "country_id").select(
-            "country_id",
-            "window_start",
-            "country_name",
-            "n_messages",
-            "n_stations",
-            "mean_temp_c",
-            "max_wind_kmph",
-        )
 
 
 class SlidingWind(StreamJob):

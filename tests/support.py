@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.model import RAW_INPUTS, TABLES
-from stationflow.plans.statements import with_shared_tables
+from stationflow.plans.statements import equivalent_sql, with_shared_tables
 
 SCHEMAS = {name: spec.schema for name, spec in TABLES.items()} | RAW_INPUTS
 
@@ -89,6 +89,11 @@ def ask(folder: str, statement: str) -> pa.Table:
     return duck(folder).sql(with_shared_tables(statement)).to_arrow_table()
 
 
+def expected_result(folder: str, query: str) -> pa.Table:
+    """What a named query's SQL statement gives."""
+    return duck(folder).sql(equivalent_sql(query)).to_arrow_table()
+
+
 def plain(result: DataFrame | pa.Table) -> pa.Table:
     """A result as an Arrow table with times in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
