@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.clock import day_of_hour, epoch_day
 from stationflow.functions.text import fold
 from stationflow.model import STAMP
-from stationflow.operators.joins import latest, lookup
+from stationflow.operators.joins import latest, salted_lookup
 from stationflow.operators.neighbours import city_temperatures, with_city_offsets
 from stationflow.operators.series import as_of_day
 
@@ -39,7 +39,7 @@ def with_last_operation(observations: DataFrame, operations: DataFrame) -> DataF
     days = dated.select("station_id", "day").distinct()
     in_force = as_of_day(days, _last_entry_per_day(operations, *details))
     days_since = (F.col("day") - F.unix_date("operation_date")).cast("int").alias("days_since")
-    return lookup(dated, in_force, ["station_id", "day"], "left").select(
+    return salted_lookup(dated, in_force, ["station_id", "day"], "left").select(
         "id", *STAMP, "operation_id", *details, days_since
     )
 

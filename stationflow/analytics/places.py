@@ -130,7 +130,7 @@ def weather_percentiles(
         )
 
     return (
-        with_place(observations, places, "country_id")
+        with_place(observations, places, "country_id", salt_by="id")
         .groupBy("country_id")
         .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select("country_id", F.inline("summaries"))

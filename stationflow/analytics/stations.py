@@ -15,7 +15,7 @@ from stationflow.functions.clock import (
     hour_start,
 )
 from stationflow.model import MEASURES, STAMP
-from stationflow.operators.joins import latest, lookup
+from stationflow.operators.joins import latest, salted_lookup
 from stationflow.operators.series import hourly_temperatures, station_series
 
 
@@ -111,7 +111,8 @@ def rolling_day_stats(observations: DataFrame) -> DataFrame:
         F.greatest(*parts(F.max, "wind")).alias("max_wind_kmph"),
     )
     figures = windows.where(F.col("days_ago") == 0).drop("days_ago")
-    return lookup(observations.select("id", *STAMP), figures, STAMP).select("id", *figures.columns)
+    joined = salted_lookup(observations.select("id", *STAMP), figures, STAMP, "left")
+    return joined.select("id", *figures.columns)
 
 
 def temperature_anomalies(observations: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def temperature_anomalies(observations: DataFrame) -> DataFrame:
         F.when(F.min("temp_c") < F.max("temp_c"), F.stddev_samp("temp_c")).alias("spread"),
     )
     anomaly = F.col("temp_c") - F.col("normal_c")
-    return lookup(temperatures, normals, peers, "left").select(
+    return salted_lookup(temperatures, normals, peers, "left").select(
         "id",
         *STAMP,
         "temp_c",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args, get_type_hints
@@ -21,7 +21,7 @@ from stationflow.sources.archive import Archive, read_loose_objects
 from stationflow.sources.database import Database, is_jdbc
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.service import HttpTransport
-from stationflow.sources.tables import ObservationTable, Table
+from stationflow.sources.tables import ObservationStore, ObservationTable, Table
 from stationflow.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from stationflow.streaming.alerts import PressureDropAlerts
 from stationflow.streaming.backups import BackupWatch
@@ -30,7 +30,6 @@ from stationflow.streaming.loader import (
     QUARANTINE_SCHEMA,
     DistinctLoader,
     ObservationLoader,
-    ObservationTarget,
     release_quarantined,
 )
 from stationflow.streaming.stations import CurrentConditions, SilenceWatch
@@ -123,14 +122,14 @@ def poll(spark: SparkSession, args: Arguments) -> None:
     places = Dataset(spark, args.data).places("countries")
     transport = HttpTransport.from_environment(tasks=args.tasks)
     scheduled_at = args.scheduled_at or current_hour()
-    _collector(spark, args).poll(transport, places, scheduled_at, args.retry_delay)
+    _report(_collector(spark, args).poll(transport, places, scheduled_at, args.retry_delay), args)
 
 
 def collect(spark: SparkSession, args: Arguments) -> None:
     """Archive and publish the responses recorded in the table api_responses."""
     data = Dataset(spark, args.data)
     batch = data.version("api_responses")
-    _collector(spark, args).collect(data.responses, data.places("countries"), batch)
+    _report(_collector(spark, args).collect(data.responses, data.places("countries"), batch), args)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -169,8 +168,8 @@ def recover(spark: SparkSession, args: Arguments) -> DataFrame:
     """Insert the archived observations of a range of dates that the table lacks."""
     return recovery.recover_from_archive(
         _existing_archive(spark, args).objects(args.first, args.last),
-        Dataset(spark, args.warehouse).stations,
-        ObservationTable(spark, f"{args.warehouse}/{args.table}"),
+        Dataset(spark, args.data).stations,
+        _target(spark, args),
         Table(spark, args.quarantine, recovery.REFUSED_OBJECT_SCHEMA),
         (args.first, args.last),
     )
@@ -203,7 +202,7 @@ def _existing_archive(spark: SparkSession, args: Arguments) -> Archive:
     return archive
 
 
-def _target(spark: SparkSession, args: Arguments) -> ObservationTarget:
+def _target(spark: SparkSession, args: Arguments) -> ObservationStore:
     if is_jdbc(args.target):
         return Database.from_environment(spark, args.target).table(name=args.table)
     return ObservationTable(spark, f"{args.target}/{args.table}")
@@ -221,6 +220,13 @@ def _collector(spark: SparkSession, args: Arguments) -> Collector:
     return Collector(args.state, Archive(spark, args.archive), _topic(spark, args))
 
 
+def _report(messages: DataFrame, args: Arguments) -> None:
+    """Single stations may fail, but a scheduler should notice a run that brought nothing."""
+    if not (n_messages := messages.count()):
+        raise SystemExit(f"no response was usable; the reasons are in {args.state}/fetches")
+    print(f"{n_messages} messages archived and published")
+
+
 def _run(job: StreamJob, spark: SparkSession, args: Arguments) -> None:
     trigger = {"availableNow": True} if args.drain else {"processingTime": args.interval}
     job.start(_topic(spark, args), args.checkpoint, args.start, **trigger).awaitTermination()
@@ -239,7 +245,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     release: "--data --target --table --quarantine --batch --output",
     watch: f"job --data --store {_STREAM} --output",
     replay: "--archive --first --last --output",
-    recover: "--archive --first --last --warehouse --table --quarantine --output",
+    recover: "--archive --first --last --data --target --table --quarantine --output",
     republish: f"--archive --since {_TOPIC} --output",
     import_archive: "--bucket --archive --output",
     compact: "--warehouse --table",
@@ -263,9 +269,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name in plans.__all__:
-            print(f"{name:33} {inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
+        purposes = {name: getattr(plans, name).__doc__.splitlines()[0] for name in plans.__all__}
+        print("".join(f"{name:33} {purpose}\n" for name, purpose in purposes.items()), end="")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stationflow").setLevel(logging.INFO)
     result = args.run(build_session(f"stationflow {args.command}"), args)
     if result is None:
         return

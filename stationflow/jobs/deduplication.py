@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.model import MEASURES, STAMP, WEATHER_DATA
-from stationflow.operators.joins import lookup
+from stationflow.operators.joins import lookup, salted_lookup
 from stationflow.session import materialize
 from stationflow.sources.tables import Table
 
@@ -27,7 +27,7 @@ def deduplicate(observations: DataFrame, kept: Table, removed: Table, batch: str
         .where(F.col("first_id") < F.col("kept_id"))
         .drop("first_id")
     )
-    marked = lookup(observations, repeated, STAMP, "left")
+    marked = salted_lookup(observations, repeated, STAMP, "left")
     removed.append(marked.where(F.col("id") < F.col("kept_id")), batch)
     kept.replace(marked.where(F.col("id") == F.coalesce("kept_id", "id")), batch)
     return _with_copy_report(kept.read_batch(batch), removed.read_batch(batch))

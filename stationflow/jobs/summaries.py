@@ -105,7 +105,7 @@ class CoverageSketches:
         )
 
     def _sketch(self, observations: DataFrame, places: DataFrame) -> DataFrame:
-        rows = with_place(observations, places, "continent_id").withColumns(
+        rows = with_place(observations, places, "continent_id", salt_by="id").withColumns(
             {"record_date": utc_date("record_time"), "stamp_hash": F.xxhash64(*STAMP)}
         )
         return self.ROLLUP.summarise(rows)

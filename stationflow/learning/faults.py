@@ -16,6 +16,7 @@ from stationflow.functions.numbers import if_plausible
 from stationflow.model import NUMERIC_MEASURES
 from stationflow.operators.constraints import any_of
 from stationflow.operators.geography import with_place
+from stationflow.operators.joins import lookup
 from stationflow.operators.neighbours import with_city_offsets
 from stationflow.operators.partitions import number_in_order
 from stationflow.operators.series import hourly_readings, hours_away
@@ -57,7 +58,8 @@ def sensor_fault_scores(
     and `main_symptom` is the largest. `needs_visit` marks scores of at least `threshold` that
     no later remedy in the log has answered.
     """
-    unusual = checkpoint(_against_own_normal(_daily_symptoms(observations, places)))
+    days = checkpoint(_against_own_normal(_daily_symptoms(observations, places)))
+    unusual = checkpoint(_without_shared_drift(days))
     typical = unusual.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in SYMPTOM_FLOORS))
     sigmas = {
         name: F.zeroifnull(name) / max(_SIGMA_PER_MAD * (deviation or 0), SYMPTOM_FLOORS[name])
@@ -105,7 +107,7 @@ def _daily_symptoms(observations: DataFrame, places: DataFrame) -> DataFrame:
     }
     return (
         compared.withColumns(steps)
-        .groupBy("station_id", day_of_hour(F.col("hour")).alias("day"))
+        .groupBy("station_id", "city_id", day_of_hour(F.col("hour")).alias("day"))
         .agg(
             F.count("*").alias("n_hours"),
             (F.sum("implausible") / DAY_HOURS).alias("implausible_values"),
@@ -118,14 +120,28 @@ def _daily_symptoms(observations: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _against_own_normal(days: DataFrame) -> DataFrame:
-    """Replace the symptoms that can be a station's habit by their distance from its median day.
+    """Replace the symptoms that can be a station's habit by their excess over its median day.
 
-    Drift counts in both directions; less than usual of any other symptom is no sign of a fault.
+    Drift keeps its sign; less than usual of any other symptom is no sign of a fault.
     """
 
     def distance(name: str) -> Column:
         excess = F.col(name) - F.median(name).over(Window.partitionBy("station_id"))
-        return F.abs(excess) if name in _DRIFTS else F.greatest(excess, F.lit(0.0))
+        return excess if name in _DRIFTS else F.greatest(excess, F.lit(0.0))
 
     habits = [name for name in SYMPTOM_FLOORS if name not in _NEVER_NORMAL]
     return days.withColumns({name: distance(name) for name in habits})
+
+
+def _without_shared_drift(days: DataFrame) -> DataFrame:
+    """Reduce each drift to the size of the part that the rest of the city does not share.
+
+    A drifting station shifts the mean that its neighbours are compared with, so they all seem to
+    drift the other way. Two stations alone cannot show which is wrong, and both stay suspect.
+    """
+    city_day = ["city_id", "day"]
+    shared = days.groupBy(city_day).agg(
+        *(F.when(F.count(d) > 2, F.percentile_approx(d, 0.5)).alias(f"shared_{d}") for d in _DRIFTS)
+    )
+    own = {name: F.abs(F.col(name) - F.zeroifnull(f"shared_{name}")) for name in _DRIFTS}
+    return lookup(days, shared, city_day).withColumns(own).select(days.columns)

@@ -86,7 +86,7 @@ def check_values(
     for field in fields:
         if field.parent in parents:
             flag = f"_{field.name}_stored"
-            flagged = flag_stored(flagged, field.name, parents[field.parent], flag)
+            flagged = flag_stored(flagged, field.name, parents[field.parent], flag, salt=True)
             dangling = F.col(field.name).isNotNull() & ~F.col(flag)
             unknown[f"unknown_{field.label or field.name}"] = dangling
     floats = [not_finite(F.col(field.name)) for field in fields if field.type == "float"]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationflow.model import STATION_OPERATION
-from stationflow.operators.joins import broadcast_if_small
+from stationflow.operators.joins import can_broadcast, lookup, salted_lookup
 
 GEOGRAPHY_COLUMNS = (
     "station_name",
@@ -39,21 +40,34 @@ def station_places(
     return places
 
 
-def with_place(rows: DataFrame, places: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_place(
+    rows: DataFrame,
+    places: DataFrame,
+    *columns: str,
+    how: str = "inner",
+    salt_by: str | None = None,
+) -> DataFrame:
     """Attach the named columns of `station_places` to rows that have a `station_id`.
 
-    The rows stay where they are as long as those columns are small enough to broadcast.
+    The rows stay where they are as long as those columns are small enough to broadcast. Beyond
+    that, rows that were not reduced per station should name a unique column to `salt_by`.
     """
-    needed = broadcast_if_small(places.select("station_id", *columns))
-    return rows.join(needed, "station_id", how).select(*rows.columns, *columns)
+    needed = places.select("station_id", *columns)
+    if can_broadcast(needed):
+        joined = rows.join(F.broadcast(needed), "station_id", how)
+    elif salt_by:
+        joined = salted_lookup(rows, needed, ["station_id"], how, salt_by)
+    else:
+        joined = lookup(rows, needed, ["station_id"], how)
+    return joined.select(*rows.columns, *columns)
 
 
 def with_geography(observations: DataFrame, places: DataFrame) -> DataFrame:
     """Attach the whole hierarchy to every observation."""
-    return with_place(observations, places, *GEOGRAPHY_COLUMNS)
+    return with_place(observations, places, *GEOGRAPHY_COLUMNS, salt_by="id")
 
 
 def operations_with_station(operations: DataFrame, places: DataFrame) -> DataFrame:
     """Attach the station's name, type and city to every entry of the operation log."""
     entries = operations.select(STATION_OPERATION.columns)
-    return with_place(entries, places, "station_name", "station_type", "city_name")
+    return with_place(entries, places, "station_name", "station_type", "city_name", salt_by="id")

@@ -8,25 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
+# A key is hot from one hundredth of the rows on, so there are never more hot keys than this.
+_MAX_HOT_KEYS = 100
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a table of scalars and mark it for broadcast if its rows take at most `limit` bytes.
+# How many tasks share each key where the hot ones are not known.
+_BLIND_WAYS = 16
 
-    Spark sizes the result of a join as the product of its inputs. It would therefore shuffle, or
-    even broadcast, a far larger other side. A session that has turned broadcasts off is obeyed.
+
+def can_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether the rows of a table of scalars take at most `limit` bytes.
+
+    Spark sizes the result of a join as the product of its inputs. Left alone, it would shuffle or
+    even broadcast a far larger other side. A session that has turned broadcasts off is obeyed.
     """
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
+        return False
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     fixed_part = F.lit(8 * (1 + len(table.columns) + len(texts)))
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_part)
-    size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(table) if size <= limit else table
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,33 +40,81 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits an oversized join partition only if both sides come straight from
     the join's own shuffle and no later step relies on that shuffle. A table that was just
     aggregated by the same keys breaks the first condition, and a following aggregation the
-    second. Joining on a hash of the keys as well meets both and changes no match. The keys must
-    have the same types on both sides.
+    second. Joining on a hash of the keys as well meets both and changes no match.
     """
-    route = F.hash(*keys)
+    route = _key_hash(rows, keys)
     routed = rows.withColumn("_route", route)
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", by: str = "id"
+) -> DataFrame:
+    """A `lookup` that deals the rows of hot keys over all partitions `by` a unique column.
+
+    Adaptive execution judges a partition by its compressed size, and copies of one row compress
+    to almost nothing. So the hot keys are found first, in an extra pass over the key columns
+    that is cheap for a stored table. Only their rows of `table` are repeated.
+    """
+    key = _key_hash(rows, keys)
+    commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS))
+    total, counts = rows.agg(F.count("*"), commonest).first()
+    hot = key.isin([value for value, count in counts or () if count * _MAX_HOT_KEYS >= total])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _join_salted(rows, table, keys, how, F.hash(by), F.when(hot, partitions).otherwise(1))
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, seed: Column, ways: Column
+) -> DataFrame:
+    """Repeat each row of `table` `ways` times, and let `seed` choose the copy that a row meets."""
+    salted = rows.withColumn("_salt", F.pmod(seed, ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types of `rows`, as equal numbers of two types hash differently."""
+    return F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, however often a key repeats on either side."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def flag_stored(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean `flag` that says whether `column` holds an `id` of `table`."""
+def flag_stored(
+    rows: DataFrame, column: str, table: DataFrame, flag: str, salt: bool = False
+) -> DataFrame:
+    """Add a boolean `flag` that says whether `column` holds an `id` of `table`.
+
+    `salt` is for rows that far outweigh the ids and are too costly to search for hot keys. If the
+    ids cannot be broadcast, all are then repeated so that several tasks share every key.
+    """
     ids = table.select(F.col("id").alias(column), F.lit(True).alias(flag))
-    joined = rows.join(ids, column, "left")
+    if not salt:
+        joined = lookup(rows, ids, [column], "left")
+    elif can_broadcast(ids):
+        joined = rows.join(F.broadcast(ids), column, "left")
+    else:
+        seed, ways = F.spark_partition_id(), F.lit(_BLIND_WAYS)
+        joined = _join_salted(rows, ids, [column], "left", seed, ways)
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose `column` is set but is no `id` of `parent`.
+def with_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The rows whose `column` is an `id` of `parent`.
 
-    Catalyst would push an anti join below an aggregation of `rows`; an outer join stays above it.
+    Apply it after an aggregation. Catalyst moves it before that if `parent` can be broadcast.
     """
-    flagged = flag_stored(rows, column, parent, "_stored")
-    return flagged.where(F.col(column).isNotNull() & ~F.col("_stored")).drop("_stored")
+    ids = parent.select(F.col("id").alias(column))
+    return rows.join(ids, column, "left_semi").select(rows.columns)
+
+
+def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The rows whose `column` is set but is no `id` of `parent`."""
+    ids = parent.select(F.col("id").alias(column))
+    return rows.dropna(subset=column).join(ids, column, "left_anti").select(rows.columns)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -67,7 +67,8 @@ def stamp_responses(responses: DataFrame, places: DataFrame) -> DataFrame:
     collector's `station_id` and `record_time` in place of any that the service sent. Also adds
     `record_time`, `archive_key` and `n_keys`, the number of keys in the message.
     """
-    placed = with_place(responses, places, "city_name", "country_name", how="left")
+    names = ("city_name", "country_name")
+    placed = with_place(responses, places, *names, how="left", salt_by="fetch_id")
     parsed = _with_document(placed).withColumns(
         {
             "conditions": members(F.col("document"), CONDITIONS_PATH),
@@ -88,7 +89,7 @@ def stamp_responses(responses: DataFrame, places: DataFrame) -> DataFrame:
     records = parsed.withColumn("reasons", reasons).withColumn(
         "record", F.when(usable, F.map_concat(unstamped, stamp))
     )
-    key = archive_key("city_name", "country_name", "record_time")
+    key = archive_key(*names, "record_time")
     return records.select(
         *responses.columns,
         "record_time",

@@ -29,6 +29,7 @@ from stationflow.plans.audits import (
     observation_staleness,
     operation_id_conflicts,
     reconcile_archive_topic_table,
+    refusal_rate_report,
     reporting_gaps,
     station_completeness,
     stuck_feed_runs,
@@ -98,6 +99,7 @@ from stationflow.plans.weather import (
     rain_events,
     rolling_day_stats,
     temperature_anomalies,
+    twin_columns_filled,
     warmest_cities,
     wind_rose,
 )
@@ -154,6 +156,7 @@ __all__ = [
     "reconcile_archive_topic_table",
     "recover_from_archive",
     "refresh_daily_summary",
+    "refusal_rate_report",
     "register_cities",
     "rejected_messages",
     "replay_archive",
@@ -179,6 +182,7 @@ __all__ = [
     "temperature_anomalies",
     "temperature_forecast",
     "temperature_spikes",
+    "twin_columns_filled",
     "typed_observations",
     "unknown_station_report",
     "upsert_stations",

@@ -88,6 +88,12 @@ def observation_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.observation_staleness(Dataset(spark, data_dir).messages)
 
 
+def refusal_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and reason, the share of messages that the load refuses."""
+    data = Dataset(spark, data_dir)
+    return messages.refusal_rates(data.messages, data.stations)
+
+
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and hour, how many service calls failed, and how."""
     data = Dataset(spark, data_dir)

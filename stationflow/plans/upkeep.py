@@ -47,7 +47,7 @@ def deduplicate_weather_data(
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store a daily summary of the observations, then merge the topic's messages into it."""
+    """Store a daily summary of the observations, then merge the messages in as one batch."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     summary = DailySummary(spark, work.path("daily_summary"))
     summary.add(data.observations, "stored")

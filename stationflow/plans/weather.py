@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.analytics import events, maintenance, places, stations, wind
-from stationflow.operators import geography
+from stationflow.operators import geography, twins
 from stationflow.sources.dataset import Dataset
 
 
@@ -35,6 +35,11 @@ def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.hourly_series_filled(Dataset(spark, data_dir).observations)
 
 
+def twin_columns_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations with missing temperatures and winds restored from their other unit."""
+    return twins.fill_from_twins(Dataset(spark, data_dir).observations)
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures for every city, country and continent, and for the world."""
     data = Dataset(spark, data_dir)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_date
+from stationflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, epoch_hour, hour_start, utc_date
 from stationflow.functions.documents import json_type, members, parse_value
 from stationflow.functions.numbers import has_fraction, not_finite
 from stationflow.model import COLUMN_TYPES, NUMERIC_MEASURES, RECORD_FIELDS, RECORD_KEY_OF, STAMP
+from stationflow.operators.constraints import check_records
 from stationflow.operators.medians import exact_medians
 from stationflow.operators.partitions import with_preceding_max
 from stationflow.operators.records import stamped, with_typed_columns
@@ -109,3 +110,30 @@ def observation_staleness(messages: DataFrame, stale_after_min: int = 120) -> Da
             F.max("age").alias("max_age_min"),
         )
     )
+
+
+def refusal_rates(messages: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per hour of publication and reason, how many messages the load refuses, and from whom.
+
+    Many refusals from one station point to its set-up, and from many to a change in the service.
+    A message with several reasons counts under each. `share` is of all the hour's messages.
+    """
+    verdicts = (
+        check_records(messages, stations)
+        .groupBy(hour_start(epoch_hour("published_at")).alias("hour"), "reasons", "station_id")
+        .count()
+        .select("*", F.posexplode_outer(F.split("reasons", ",")).alias("position", "reason"))
+    )
+    counted_once = F.when(F.zeroifnull("position") == 0, F.col("count"))
+    return (
+        verdicts.groupBy(F.col("hour").alias("publish_hour"), "reason")
+        .agg(
+            F.sum("count").alias("n_messages"),
+            F.count_distinct("station_id").alias("n_stations"),
+            F.sum(counted_once).alias("n_first"),
+        )
+        .withColumn("total", F.sum("n_first").over(Window.partitionBy("publish_hour")))
+        .withColumn("share", F.col("n_messages") / F.col("total"))
+        .where(F.col("reason").isNotNull())
+        .drop("n_first", "total")
+    )

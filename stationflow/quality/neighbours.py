@@ -73,12 +73,13 @@ def neighbour_correlation(
 ) -> DataFrame:
     """Correlate the temperatures of two stations of a city over the hours that they share.
 
-    A city's stations are dealt into blocks of about `block_size`, and one task compares two
+    A city's stations are dealt into blocks of at most about `block_size`, and a task compares two
     blocks with matrix products. No task holds a whole large city, and readings are never joined
     to one another; the only rows made per pair are the results. These still grow with the square
     of a city's size, so `city_agreement` is the better choice for very large cities.
     """
-    n_blocks = F.ceil(F.col("city_size") / block_size)
+    # The square root also splits cities of middling size, which would fit a task but hold it up.
+    n_blocks = F.ceil(F.greatest(F.col("city_size") / block_size, F.sqrt(F.col("city_size") / 16)))
     dealt = with_city_size(places).withColumns(
         {"n_blocks": n_blocks, "block": F.pmod(F.xxhash64("station_id"), n_blocks)}
     )

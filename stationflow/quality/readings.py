@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from stationflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, hour_start
 from stationflow.functions.compass import POINT_DEGREES, angle_between, point_bearing
 from stationflow.functions.numbers import is_plausible
-from stationflow.model import PLAUSIBLE_RANGES, STAMP
+from stationflow.model import KM_PER_MILE, PLAUSIBLE_RANGES, STAMP
 from stationflow.operators.components import linked_groups
 from stationflow.operators.constraints import Rules, reasons
 from stationflow.operators.joins import lookup
 from stationflow.operators.series import hourly_readings, station_series, with_runs
 
-KM_PER_MILE = 1.609344
-
 # Twin columns are rounded separately, so they may differ by this much in their own units.
 UNIT_TOLERANCE = 2.5
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ def is_jdbc(location: str) -> bool:
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database spells the parts of a table definition."""
+    """The connection properties that a database needs, and how it spells a table definition."""
 
+    properties: Mapping[str, str]
     types: Mapping[str, str]
     generated_id: str
     limited_text: str = "VARCHAR"
@@ -54,7 +56,13 @@ class Dialect:
 
 
 DIALECTS = {
+    # Without the last two properties, inserts go row by row and a result is fetched all at once.
     "mysql": Dialect(
+        properties={
+            "driver": "com.mysql.cj.jdbc.Driver",
+            "rewriteBatchedStatements": "true",
+            "useCursorFetch": "true",
+        },
         types={"string": "TEXT", "timestamp": "DATETIME"},
         generated_id="AUTO_INCREMENT",
         table_options="CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_ai_ci",
@@ -62,6 +70,7 @@ DIALECTS = {
     # Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses. Derby measures
     # text in UTF-16 units, of which a character can take two.
     "derby": Dialect(
+        properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
         types={"string": "CLOB", "float": "REAL"},
         generated_id="GENERATED BY DEFAULT AS IDENTITY",
         limited_text="CLOB",
@@ -97,21 +106,32 @@ class Database:
         self, spec: TableSpec, name: str | None = None, foreign_keys: bool = True
     ) -> DatabaseTable:
         """Create an empty table with the rules of `spec`. Its parents must exist by their names."""
-        product = self.url.split(":")[1]
-        if product not in DIALECTS:
-            raise ValueError(f"tables can be created in {sorted(DIALECTS)}, not in {product!r}")
+        if not self._dialect:
+            raise ValueError(f"tables can be created only in {' and '.join(DIALECTS)}")
         table = self.table(spec, name)
-        self.execute(DIALECTS[product].create_table(spec, table.name, foreign_keys))
+        self.execute(self._dialect.create_table(spec, table.name, foreign_keys))
         return table
 
     def execute(self, statement: str) -> None:
         """Run one statement that returns no rows."""
         jvm = self.spark.sparkContext._jvm
         properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
+        properties.putAll(self.connection_properties)
+        if jdbc_class := properties.get("driver"):
+            # Java cannot see a connector that came with --jars or --packages unless Spark loads it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().execute(statement)
 
+    @property
+    def connection_properties(self) -> dict[str, str]:
+        """The caller's properties on top of those that this kind of database needs."""
+        return {**(self._dialect.properties if self._dialect else {}), **self.properties}
+
+    @property
+    def _dialect(self) -> Dialect | None:
+        return DIALECTS.get(self.url.split(":")[1])
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -134,13 +154,23 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of `id`."""
+        return self._in_model_types(self._scan())
+
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The observations from one UTC date to another, selected by the database."""
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last + timedelta(days=1)))
+        time = F.col("record_time")
+        return self._in_model_types(self._scan().where((time >= start) & (time < end)))
+
+    def _scan(self) -> DataFrame:
         span = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {self.name}) span"
         lowest, highest = self._load(dbtable=span).first()
         ranges = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0}
-        rows = self._load(fetchsize=self.database.batch_size, preferTimestampNTZ=True, **ranges)
-        rows = rows.select(self.spec.columns)
-        rows = rows.withColumns({name: from_wall_clock(F.col(name)) for name in self._times})
-        return conform(rows, self._schema)
+        return self._load(fetchsize=self.database.batch_size, preferTimestampNTZ=True, **ranges)
+
+    def _in_model_types(self, rows: DataFrame) -> DataFrame:
+        instants = {name: from_wall_clock(F.col(name)) for name in self._times}
+        return conform(rows.select(self.spec.columns).withColumns(instants), self._schema)
 
     @property
     def _schema(self) -> StructType:
@@ -153,7 +183,7 @@ class DatabaseTable:
     def _options(self, **extra: object) -> dict[str, object]:
         database = self.database
         target = {"url": database.url, "dbtable": self.name, "numPartitions": database.connections}
-        return {**target, **extra, **database.properties}
+        return {**target, **extra, **database.connection_properties}
 
     def _load(self, **extra: object) -> DataFrame:
         return self.database.spark.read.format("jdbc").options(**self._options(**extra)).load()

@@ -8,12 +8,15 @@ write leaves the table as it was, also on an object store. A table has one write
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import takewhile
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from stationflow.operators.joins import latest
 from stationflow.operators.partitions import next_id, number_rows
 from stationflow.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER_PARTS = 8
 
@@ -50,8 +55,9 @@ class Commit:
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per value of a derived `column`, with the rows of a file sorted by `order`.
+    """One folder per value of a derived `column`.
 
+    Rewriting the whole table also sorts each file by `order`; appends are spared that cost.
     `split_by` names a column that divides a folder's rows among several tasks from the start.
     That suits JSON text, which is many times larger in the files than Spark sees it in a shuffle.
     """
@@ -64,7 +70,7 @@ class Layout:
 
 
 def by_date(time: str) -> Layout:
-    """Folders by the UTC date of `time`, sorted so that a filter on stations skips row groups."""
+    """Folders by the UTC date of `time`. Their order lets a filter on stations skip row groups."""
     return Layout("record_date", "date", lambda: utc_date(time), ("station_id", time))
 
 
@@ -123,7 +129,10 @@ class Table:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced and failed writes, for a retention job to remove in due time."""
+        """Folders of replaced and failed writes, for a retention job to remove.
+
+        It should wait until no reader uses them and none of their batches can come again.
+        """
         live = self._live()
         newest = live[-1].number if live else 0
         attempts = self._attempts()
@@ -157,7 +166,9 @@ class Table:
         return f"{self.path}/commit={commit.name}"
 
     def _attempts(self) -> list[Commit]:
-        folders = filesystem.matching_names(self.spark, self.path, "commit=*")
+        folders = filesystem.matching_names(self.spark, self.path, "[!_.]*")
+        if foreign := [name for name in folders if not name.startswith("commit=")]:
+            raise ValueError(f"{self.path} holds {foreign[0]}, which is no part of a table")
         return [Commit.from_folder(folder) for folder in folders]
 
     def _has_finished(self, commit: Commit) -> bool:
@@ -187,6 +198,7 @@ class Table:
             raise ValueError(f"a batch name takes letters, digits, '_', '.' and '-': {batch!r}")
         attempts = self._attempts()
         if any(c.batch == batch and self._has_finished(c) for c in attempts):
+            logger.info("%s already has batch %s", self.path, batch)
             return None
         number = attempts[-1].number + 1 if attempts else 1
         return Commit(number, number, batch)
@@ -206,9 +218,11 @@ class Table:
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         options = {**self.file_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer = self._arrange(self._shape(rows)).write.format(self.file_format).options(**options)
+        arranged = self._arrange(self._shape(rows), sort=commit.first == 0)
+        writer = arranged.write.format(self.file_format).options(**options)
         folders = self.layout.column if self.layout else None
         writer.save(self._folder(commit), mode="errorifexists", partitionBy=folders)
+        logger.info("wrote %s", self._folder(commit))
 
     def _shape(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns, with the layout's column derived if they lack it."""
@@ -216,7 +230,7 @@ class Table:
             rows = rows.withColumn(self.layout.column, self.layout.value())
         return conform(rows, self.schema)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, sort: bool) -> DataFrame:
         """Rebalance, so that files get a good size and a crowded folder gets many tasks."""
         if not self.layout:
             return rows.hint("rebalance")
@@ -225,7 +239,21 @@ class Table:
             rows = rows.withColumn("_part", F.pmod(F.hash(self.layout.split_by), _FOLDER_PARTS))
             keys.append("_part")
         balanced = rows.hint("rebalance", *keys).drop("_part")
-        return balanced.sortWithinPartitions(self.layout.column, *self.layout.order)
+        order = self.layout.order if sort else ()
+        return balanced.sortWithinPartitions(self.layout.column, *order)
+
+
+class ObservationStore(Protocol):
+    """Where observations are kept: an `ObservationTable` or a table in a database."""
+
+    def read(self) -> DataFrame:
+        """All observations."""
+
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The observations from one UTC date to another, both included."""
+
+    def insert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Append typed rows under new ids that are greater than all stored ones."""
 
 
 class ObservationTable(Table):
@@ -236,6 +264,10 @@ class ObservationTable(Table):
         super().__init__(spark, path, schema, by_date("record_time"))
         self._free_id_at: dict[int, int] = {}
 
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The observations from one UTC date to another; other folders stay unread."""
+        return self.read().where(F.col("record_date").between(first, last))
+
     def insert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append rows, which must suit `number_rows`, under consecutive new ids.
 

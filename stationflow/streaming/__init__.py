@@ -5,5 +5,6 @@ one. What a job remembers therefore lives in one of two places. State with one e
 stays in Spark's state store. State that grows with time goes to tables laid out by date, where
 old dates cost nothing until a late message touches them.
 
-Either way, results do not depend on the order of messages or on where batches are cut.
+Either way, results do not depend on the order of messages or on where batches are cut. Jobs that
+aggregate check their stations afterwards, when a flooding one has shrunk to a few rows.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.clock import epoch_hour, hour_start
 from stationflow.functions.numbers import is_plausible
 from stationflow.operators.constraints import accepted_messages
-from stationflow.operators.joins import latest
+from stationflow.operators.joins import latest, with_parent
 from stationflow.operators.series import hours_away
 from stationflow.session import cached
 from stationflow.sources.tables import KeyedTable, MergedTable, by_date
@@ -53,11 +53,12 @@ class PressureDropAlerts(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        usable = accepted_messages(rows, self.stations()).where(is_plausible("pressure"))
+        usable = accepted_messages(rows, stations=None).where(is_plausible("pressure"))
         hourly = usable.select(
             "station_id", epoch_hour("record_time").alias("hour"), *_RECENCY, "pressure"
         )
-        with cached(latest(hourly, _STATION_HOUR, _RECENCY)) as arrived:
+        newest = latest(hourly, _STATION_HOUR, _RECENCY)
+        with cached(with_parent(newest, "station_id", self.stations())) as arrived:
             self.pressures.merge(arrived, batch)
             days = {day + step for day in touched_days(arrived) for step in (-1, 0, 1)}
             senders = arrived.select("station_id").distinct()

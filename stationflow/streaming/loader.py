@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Protocol
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from stationflow.operators.constraints import (
     check_records,
     refused,
 )
+from stationflow.operators.joins import with_parent
 from stationflow.session import cached, checkpoint
-from stationflow.sources.tables import Table, by_date
+from stationflow.sources.tables import ObservationStore, Table, by_date
 from stationflow.streaming.job import Dimension, StreamJob, touched_days
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, station_id bigint, reasons string"
@@ -25,13 +24,6 @@ QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, station_id bigint, reasons string"
 PROVENANCE_SCHEMA = "msg_offset bigint, published_at timestamp"
 
 
-class ObservationTarget(Protocol):
-    """Where accepted rows go: an `ObservationTable` or a `DatabaseTable`."""
-
-    def insert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append typed rows under new ids."""
-
-
 class ObservationLoader(StreamJob):
     """Types every message, appends those that pass the table's rules, and quarantines the rest.
 
@@ -43,7 +35,7 @@ class ObservationLoader(StreamJob):
     def __init__(
         self,
         stations: Dimension,
-        target: ObservationTarget,
+        target: ObservationStore,
         quarantine: Table,
         strict: bool = False,
     ):
@@ -53,6 +45,9 @@ class ObservationLoader(StreamJob):
         self.strict = strict
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
+        # The quarantine is written last, so it also remembers the batches that a database has.
+        if self.quarantine.has_batch(batch):
+            return
         checked = check_records(rows, self.stations())
         payload = F.when(F.col("reasons").isNotNull(), F.col("payload"))
         # Ids follow the order within a partition, which must survive the loss of its executor.
@@ -60,12 +55,12 @@ class ObservationLoader(StreamJob):
         with cached(in_order) as checked:
             if self.strict:
                 _stop_at_refusal(checked)
-            self.quarantine.append(refused(checked), batch)
             self.target.insert(accepted(checked), batch)
+            self.quarantine.append(refused(checked), batch)
 
 
 def release_quarantined(
-    quarantine: Table, stations: DataFrame, target: ObservationTarget, batch: str
+    quarantine: Table, stations: DataFrame, target: ObservationStore, batch: str
 ) -> DataFrame:
     """Load the quarantined messages that pass now, typically once their station is registered.
 
@@ -96,8 +91,8 @@ class DistinctLoader(StreamJob):
         self.table = Table(spark, path, TYPED_SCHEMA, by_date("record_time"))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        typed = accepted_messages(rows, self.stations()).select(*TYPED_COLUMNS)
-        with cached(typed.distinct()) as records:
+        typed = accepted_messages(rows, stations=None).select(*TYPED_COLUMNS)
+        with cached(with_parent(typed.distinct(), "station_id", self.stations())) as records:
             seen = self.table.read_days(touched_days(records))
             same = [records[name].eqNullSafe(seen[name]) for name in TYPED_COLUMNS]
             self.table.append(records.join(seen, same, "left_anti"), batch)

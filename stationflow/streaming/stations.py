@@ -1,8 +1,4 @@
-"""Streams with one entry of state per station, held in Spark's state store.
-
-They check that a station is registered only after aggregating. Stateful queries run without
-adaptive execution, and by then a flooding station is a single row.
-"""
+"""Streams with one entry of state per station, held in Spark's state store."""
 
 from __future__ import annotations
 
@@ -13,11 +9,14 @@ from pyspark.sql import functions as F
 
 from stationflow.model import TYPED_COLUMNS, TYPED_SCHEMA
 from stationflow.operators.constraints import accepted_messages, check_records
-from stationflow.operators.joins import latest
+from stationflow.operators.joins import latest, with_parent
 from stationflow.session import cached
 from stationflow.sources.tables import KeyedTable
 from stationflow.streaming.job import Dimension, StreamJob
 
+# Stateful queries run without adaptive execution, which elsewhere sizes the files.
+_STATIONS_PER_FILE = 1_000_000
+
 
 class _StationState(StreamJob):
     """Upserts the stations that a batch changed into a table keyed by `station_id`."""
@@ -28,9 +27,6 @@ class _StationState(StreamJob):
         self.stations = stations
         self.table = KeyedTable(spark, path, schema, ["station_id"])
 
-    def _station_ids(self) -> DataFrame:
-        return self.stations().select(F.col("id").alias("station_id"))
-
     def _changes(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -38,8 +34,8 @@ class _StationState(StreamJob):
         # Spark saves a batch's state only when the batch is read to its end, and the write may
         # be skipped or cut short.
         with cached(rows):
-            rows.count()
-            self.table.merge(self._changes(rows), batch)
+            n_files = 1 + rows.count() // _STATIONS_PER_FILE
+            self.table.merge(self._changes(rows).coalesce(n_files), batch)
 
 
 class CurrentConditions(_StationState):
@@ -53,7 +49,7 @@ class CurrentConditions(_StationState):
         return latest(typed, ["station_id"], ["record_time", "msg_offset"])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._station_ids(), "station_id", "left_semi")
+        return with_parent(rows, "station_id", self.stations())
 
     def read(self) -> DataFrame:
         """One row per station that has reported."""
@@ -83,7 +79,8 @@ class SilenceWatch(_StationState):
         clock = heard.agg(F.unix_micros(F.max("last_heard"))).scalar()
         silent_seconds = (clock - F.unix_micros("last_heard")) / 1e6
         return (
-            self._station_ids()
+            self.stations()
+            .select(F.col("id").alias("station_id"))
             .join(heard, "station_id", "left")
             .where(F.isnull("last_heard") | (silent_seconds > patience.total_seconds()))
             .withColumn("silent_minutes", F.floor(silent_seconds / 60))

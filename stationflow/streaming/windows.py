@@ -11,6 +11,7 @@ from stationflow.functions.clock import epoch_hour, hour_start, utc_date
 from stationflow.model import TYPED_SCHEMA
 from stationflow.operators.constraints import accepted, accepted_messages, reasons, refused
 from stationflow.operators.geography import with_place
+from stationflow.operators.joins import with_parent
 from stationflow.operators.rollups import Rollup, count, maximum, total
 from stationflow.session import cached
 from stationflow.sources.tables import MergedTable, Table, by_date
@@ -29,15 +30,10 @@ class CountryHourly(StreamJob):
     `untimely`. The figures are stored per station, which keeps the station count exact.
     """
 
+    COUNTRY = {"country_id": "bigint", "country_name": "string"}
     ROLLUP = Rollup(
-        keys={
-            "country_id": "bigint",
-            "station_id": "bigint",
-            "window_start": "timestamp",
-            "record_date": "date",
-        },
+        keys={"station_id": "bigint", "window_start": "timestamp", "record_date": "date"},
         figures={
-            "country_name": maximum("country_name", "string"),
             "n_messages": count("*"),
             "temp_sum": total("temp_c", "bigint"),
             "n_temps": count("temp_c"),
@@ -54,24 +50,25 @@ class CountryHourly(StreamJob):
     ):
         self.places = places
         self.max_delay = max_delay
-        self.table = _window_table(spark, f"{folder}/figures", self.ROLLUP)
+        located = Rollup({**self.COUNTRY, **self.ROLLUP.keys}, self.ROLLUP.figures)
+        self.table = _window_table(spark, f"{folder}/figures", located)
         untimely_schema = f"{PROVENANCE_SCHEMA}, {TYPED_SCHEMA}, reasons string"
         self.untimely = Table(spark, f"{folder}/untimely", untimely_schema)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         delay_s = (F.unix_micros("published_at") - F.unix_micros("record_time")) / 1e6
         rules = {"ahead_of_time": delay_s < 0, "too_late": delay_s > self.max_delay.total_seconds()}
-        typed = accepted_messages(rows, stations=None)
-        located = with_place(typed, self.places(), "country_id", "country_name")
-        with cached(located.withColumn("reasons", reasons(rules))) as checked:
-            self.untimely.append(refused(checked), batch)
+        checked = accepted_messages(rows, stations=None).withColumn("reasons", reasons(rules))
+        with cached(checked), cached(self.places().select("station_id", *self.COUNTRY)) as places:
+            self.untimely.append(with_place(refused(checked), places), batch)
             timely = accepted(checked).withColumns(
                 {
                     "window_start": hour_start(epoch_hour("record_time")),
                     "record_date": utc_date("record_time"),
                 }
             )
-            self.table.merge(self.ROLLUP.summarise(timely), batch)
+            figures = self.ROLLUP.summarise(timely)
+            self.table.merge(with_place(figures, places, *self.COUNTRY), batch)
 
     def read(self) -> DataFrame:
         """One row per country and hour."""
@@ -81,7 +78,7 @@ class CountryHourly(StreamJob):
             .agg(
                 F.max("country_name").alias("country_name"),
                 F.sum("n_messages").alias("n_messages"),
-                F.count("*").alias("n_stations"),
+                F.count_distinct("station_id").alias("n_stations"),
                 F.try_divide(F.sum("temp_sum"), F.sum("n_temps")).alias("mean_temp_c"),
                 F.max("max_wind_kmph").alias("max_wind_kmph"),
             )
@@ -111,7 +108,7 @@ class SlidingWind(StreamJob):
         self.table = _window_table(spark, path, self.ROLLUP)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        winds = accepted_messages(rows, self.stations()).dropna(subset="windspeed_kmph")
+        winds = accepted_messages(rows, stations=None).dropna(subset="windspeed_kmph")
         window = F.window("record_time", f"{self.hours} hours", "1 hour")
         windows = winds.select("station_id", "windspeed_kmph", window).withColumns(
             {
@@ -120,7 +117,8 @@ class SlidingWind(StreamJob):
                 "record_date": utc_date("window.start"),
             }
         )
-        self.table.merge(self.ROLLUP.summarise(windows), batch)
+        figures = self.ROLLUP.summarise(windows)
+        self.table.merge(with_parent(figures, "station_id", self.stations()), batch)
 
     def read(self) -> DataFrame:
         """One row per station and window."""
@@ -155,7 +153,7 @@ class ReportingSessions(StreamJob):
         # leaves a flooding station no more rows to sort than any other.
         slot = F.floor(F.unix_seconds("record_time") / self.max_gap_s)
         spans = (
-            accepted_messages(rows, self.stations())
+            accepted_messages(rows, stations=None)
             .groupBy("station_id", slot.alias("slot"))
             .agg(
                 F.min("record_time").alias("session_start"),
@@ -163,7 +161,8 @@ class ReportingSessions(StreamJob):
                 F.count("*").alias("n_messages"),
             )
         )
-        self.table.merge(self._join_touching(spans), batch)
+        sessions = self._join_touching(spans)
+        self.table.merge(with_parent(sessions, "station_id", self.stations()), batch)
 
     def read(self) -> DataFrame:
         """One row per session, including those that may still go on."""

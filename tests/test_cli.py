@@ -7,7 +7,7 @@ import shlex
 import pytest
 
 from stationflow import cli, plans
-from stationflow.model import TABLES, TYPED_COLUMNS
+from stationflow.model import TABLES, TYPED_COLUMNS, WEATHER_DATA
 from stationflow.sources.database import in_process_database
 from stationflow.sources.dataset import Dataset
 from tests.support import assert_same_rows, at, frame, record, rows_of
@@ -62,10 +62,14 @@ def test_import_replay_recover_and_republish(spark, run, output, tmp_path, capsy
     one_day = "--archive @/archive --first 2024-03-09 --last 2024-03-09"
     run(f"replay {one_day} --output @/replayed")
     assert rows_of(output("replayed").select("temp_c")) == [(1,), (2,)]
-    run(f"recover {one_day} --warehouse @/tables --quarantine @/bad --output @/recovered")
-    assert rows_of(output("recovered").select("temp_c")) == [(1,), (2,)]
-    run(f"recover {one_day} --warehouse @/tables --quarantine @/bad --output @/again")
-    assert output("again").isEmpty()
+    database = in_process_database(spark)
+    database.create_table(WEATHER_DATA, foreign_keys=False)
+    for name, target in {"folder": "@/tables", "database": database.url}.items():
+        recover = f"recover {one_day} --data @/tables --target '{target}' --quarantine @/bad"
+        run(f"{recover} --output @/{name}")
+        assert rows_of(output(name).select("temp_c")) == [(1,), (2,)]
+        run(f"{recover} --output @/{name}-again")
+        assert output(f"{name}-again").isEmpty()
     capsys.readouterr()
     run("compact --warehouse @/tables")
     assert len(capsys.readouterr().out.split()) == 2
@@ -73,6 +77,11 @@ def test_import_replay_recover_and_republish(spark, run, output, tmp_path, capsy
     assert rows_of(output("sent").select("record_time")) == [(at(2),), (at(30),)]
 
 
+def test_a_collection_that_brings_nothing_fails(run, empty):
+    with pytest.raises(SystemExit, match="no response was usable"):
+        run(f"collect --data {empty} --state @/state --archive @/archive --topic @/topic")
+
+
 def test_replaying_a_folder_that_is_no_archive_is_an_error(run):
     with pytest.raises(FileNotFoundError, match="holds no archive"):
         run("replay --archive @/mistyped --first 2024-03-09 --last 2024-03-09")

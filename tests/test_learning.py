@@ -123,7 +123,8 @@ def test_icons_are_predicted_without_their_own_and_for_blank_rows(spark, observa
     assert original["predicted_icon_url"].null_count == 0
 
 
-def test_planted_faults_rank_first(spark):
+@pytest.mark.parametrize("city_size", [3, 6])
+def test_planted_faults_rank_first_and_spare_the_neighbours(spark, city_size):
     rng = random.Random(6)
     faults = {
         1: ("frozen_feed", lambda row, hour: {"temp_c": 10, "winddir_degree": 90}),
@@ -149,7 +150,8 @@ def test_planted_faults_rank_first(spark):
             if station in faults and hour // 24 == 3:
                 row |= faults[station][1](row, hour % 24)
             rows.append(row)
-    places = frame(spark, "station_id bigint, city_id bigint", [(s, s // 6) for s in range(30)])
+    cities = [(station, station // city_size) for station in range(30)]
+    places = frame(spark, "station_id bigint, city_id bigint", cities)
     log = [(1, 1, "Repair", at(5 * 24).date()), (2, 7, "repair", at(24).date())]
 
     scores = sensor_fault_scores(

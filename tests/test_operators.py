@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.operators.components import linked_groups
-from stationflow.operators.joins import latest, orphans
+from stationflow.operators.joins import latest, lookup, orphans
 from stationflow.operators.medians import exact_medians
 from stationflow.operators.partitions import number_in_order, spread, with_preceding_max
 from stationflow.operators.series import hourly_readings
@@ -89,6 +89,11 @@ def test_latest_keeps_a_whole_row_and_puts_nulls_first(spark):
     assert rows_of(latest(rows, ["k"], ["t"])) == [(1, 2, None)]
 
 
+def test_lookups_match_numbers_of_different_widths(spark):
+    narrow, wide = frame(spark, "k int", [(1,), (2,)]), frame(spark, "k bigint", [(2,), (2**40,)])
+    assert rows_of(lookup(narrow, wide, ["k"])) == rows_of(lookup(wide, narrow, ["k"])) == [(2,)]
+
+
 def test_a_null_key_is_no_orphan(spark):
     children = frame(spark, "parent bigint", [(1,), (2,), (2,), (None,)])
     assert rows_of(orphans(children, "parent", spark.range(2))) == [(2,), (2,)]

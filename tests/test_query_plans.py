@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import plans
 from stationflow.operators.constraints import accepted_messages
-from stationflow.operators.joins import broadcast_if_small, lookup
+from stationflow.operators.joins import can_broadcast, flag_stored, lookup, salted_lookup
 from stationflow.operators.records import typed_observations
 from stationflow.sources.dataset import Dataset
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -80,7 +83,7 @@ def test_the_geography_is_broadcast_only_after_measuring_it(spark, sample, plan_
     assert plan.index("weather_data") < plan.index("BroadcastExchange")
     assert "hashpartitioning" not in plan
     places = Dataset(spark, sample).places("continents")
-    assert broadcast_if_small(places, limit=10_000) is places
+    assert can_broadcast(places) and not can_broadcast(places, limit=10_000)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -101,3 +104,18 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings, pl
     assert sorted(split.collect()) == sorted(whole.collect())
     assert "skew=true" in plan_of(split)
     assert "skew=true" not in plan_of(whole)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_salting_shares_out_a_hot_key_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 1000)
+    rows = spark.range(0, 30_000, 1, 16).withColumn("key", key)
+    table = spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = salted_lookup(rows, table, ["key"], "left")
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    flagged = flag_stored(rows, "key", spark.range(900), "known", salt=True)
+    assert_same_rows(flagged, rows.withColumn("known", F.expr("(key < 900) IS TRUE")))
+    for result in (joined, flagged):
+        tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        assert max(Counter(tasks.to_pylist()).values()) < 3000

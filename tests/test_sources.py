@@ -76,6 +76,12 @@ def test_compaction_keeps_the_rows_and_frees_the_folders(spark, table):
     assert len(table.unused_folders()) == 3
 
 
+def test_plain_files_are_not_taken_for_an_empty_table(spark, table):
+    spark.range(3).write.parquet(table.path)
+    with pytest.raises(ValueError, match="no part of a table"):
+        table.append(spark.range(1))
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="batch name"):
         table.append(spark.range(1), "../elsewhere")

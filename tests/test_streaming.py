@@ -119,6 +119,27 @@ def test_a_crashed_load_stores_every_message_exactly_once(spark, awkward, tmp_pa
     assert_same_rows(loader.quarantine.read(), refused)
 
 
+def test_a_crash_between_table_and_quarantine_doubles_nothing(work, stations, monkeypatch):
+    def fail(rows, batch: str) -> None:
+        raise RuntimeError("power cut")
+
+    loader = ObservationLoader(stations, work.observations, work.quarantine)
+    send(work, message(1, 1, at()), message(2, 99, at()))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(work.quarantine, "append", fail)
+        loader.drain(work.topic, work.checkpoint("load"), "earliest")
+    loader.drain(work.topic, work.checkpoint("load"))
+    assert work.observations.read().count() == work.quarantine.read().count() == 1
+
+
+def test_a_finished_batch_is_not_sent_to_a_database_again(spark, work, stations):
+    target = in_process_database(spark).create_table(WEATHER_DATA, foreign_keys=False)
+    batch = frame(spark, "weather_messages", [message(1, 1, at())])
+    for _ in range(2):
+        ObservationLoader(stations, target, work.quarantine).write_batch(batch, "repeated")
+    assert target.read().count() == 1
+
+
 @pytest.mark.parametrize("backlog", [True, False])
 def test_the_start_position_counts_only_once(work, stations, backlog):
     loader = ObservationLoader(stations, work.observations, work.quarantine)
