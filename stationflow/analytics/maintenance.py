@@ -15,6 +15,7 @@ from stationflow.model import STAMP
 from stationflow.operators.joins import latest, salted_lookup
 from stationflow.operators.neighbours import city_temperatures, with_city_offsets
 from stationflow.operators.series import as_of_day
+from stationflow.session import checkpoint
 
 
 def is_operation(*types: str) -> Column:
@@ -94,9 +95,12 @@ def calibration_effect(
         .withColumn("shift", F.explode(F.lit(shifts)))
         .withColumn("day", F.unix_date("operation_date").cast("bigint") + F.col("shift"))
     )
+    readings = checkpoint(city_temperatures(observations, places))
+    dated = readings.withColumn("day", day_of_hour(F.col("hour")))
+    in_periods = dated.join(periods, ["station_id", "day"], "left_semi")
     daily = (
-        with_city_offsets(city_temperatures(observations, places), "temp_c")
-        .groupBy("station_id", day_of_hour(F.col("hour")).alias("day"))
+        with_city_offsets(in_periods, readings, "temp_c")
+        .groupBy("station_id", "day")
         .agg(F.count("temp_c_offset").alias("n"), F.sum("temp_c_offset").alias("total"))
     )
 

@@ -1,7 +1,7 @@
 """Figures for cities, countries and continents.
 
-Where the figures allow it, observations are reduced per station before they meet the geography,
-so a flooding station weighs no more on the join than any other.
+Observations are either reduced per station or salted before they meet the geography, so a
+flooding station does not end up in one task.
 """
 
 from __future__ import annotations
@@ -59,14 +59,10 @@ def geography_rollup(observations: DataFrame, places: DataFrame) -> DataFrame:
 
 def warmest_cities(observations: DataFrame, places: DataFrame, top: int = 3) -> DataFrame:
     """The `top` cities of each continent and UTC date by exact median temperature."""
-    counts = (
-        observations.where(F.col("temp_c").isNotNull())
-        .groupBy("station_id", utc_date("record_time").alias("record_date"), "temp_c")
-        .count()
-    )
     city = ["city_id", "city_name", "continent_id"]
-    located = with_place(counts, places, *city)
-    medians = exact_medians(located, [*city, "record_date"], "temp_c", weight="count")
+    located = with_place(observations, places, *city, salt_by="id")
+    dated = located.withColumn("record_date", utc_date("record_time"))
+    medians = exact_medians(dated, [*city, "record_date"], "temp_c")
     ranking = Window.partitionBy("record_date", "continent_id").orderBy(F.desc("median"), "city_id")
     return medians.select(
         "record_date",

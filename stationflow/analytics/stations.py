@@ -1,19 +1,11 @@
-"""Current, daily and rolling figures for each station."""
+"""Current, daily and hourly figures for each station."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.clock import (
-    DAY_SECONDS,
-    day_date,
-    day_of_hour,
-    epoch_day,
-    epoch_hour,
-    hour_of_day,
-    hour_start,
-)
+from stationflow.functions.clock import day_date, day_of_hour, epoch_hour, hour_of_day, hour_start
 from stationflow.model import MEASURES, STAMP
 from stationflow.operators.joins import latest, salted_lookup
 from stationflow.operators.series import hourly_temperatures, station_series
@@ -66,55 +58,6 @@ def daily_station_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def rolling_day_stats(observations: DataFrame) -> DataFrame:
-    """Give every observation its station's temperatures and peak wind over the past 24 hours.
-
-    A sliding frame would rescan its rows at every step and hold a whole station in one task.
-    But the past 24 hours are today up to this second plus yesterday after it, and both parts are
-    running aggregates. So a task needs only two days of one station, reduced to one row per
-    second, and passes over them once in each direction.
-    """
-    seconds = observations.groupBy(*STAMP).agg(
-        F.count("*").alias("rows"),
-        F.count("temp_c").alias("temps"),
-        F.sum("temp_c").alias("total"),
-        F.min("temp_c").alias("low"),
-        F.max("temp_c").alias("high"),
-        F.max("windspeed_kmph").alias("wind"),
-    )
-    both_days = seconds.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "day": epoch_day("record_time") + F.col("days_ago"),
-            "second": F.pmod(F.unix_seconds("record_time"), DAY_SECONDS),
-        }
-    )
-    day = Window.partitionBy("station_id", "day").rowsBetween(Window.unboundedPreceding, 0)
-    forward = day.orderBy("second")
-    backward = day.orderBy(F.desc("second"), "days_ago")
-
-    def parts(aggregate, name: str) -> list[Column]:
-        today = aggregate(F.when(F.col("days_ago") == 0, F.col(name))).over(forward)
-        yesterday = aggregate(F.when(F.col("days_ago") == 1, F.col(name))).over(backward)
-        return [today, yesterday]
-
-    def added(name: str) -> Column:
-        today, yesterday = map(F.zeroifnull, parts(F.sum, name))
-        return today + yesterday
-
-    windows = both_days.select(
-        *STAMP,
-        "days_ago",
-        added("rows").alias("n_rows"),
-        F.least(*parts(F.min, "low")).alias("min_temp_c"),
-        F.greatest(*parts(F.max, "high")).alias("max_temp_c"),
-        F.try_divide(added("total"), added("temps")).alias("mean_temp_c"),
-        F.greatest(*parts(F.max, "wind")).alias("max_wind_kmph"),
-    )
-    figures = windows.where(F.col("days_ago") == 0).drop("days_ago")
-    joined = salted_lookup(observations.select("id", *STAMP), figures, STAMP, "left")
-    return joined.select("id", *figures.columns)
-
-
 def temperature_anomalies(observations: DataFrame) -> DataFrame:
     """Compare every temperature with all of its station's at the same UTC hour of the day."""
     peers = ["station_id", "hour_of_day"]

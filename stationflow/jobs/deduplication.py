@@ -6,41 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.model import MEASURES, STAMP, WEATHER_DATA
-from stationflow.operators.joins import lookup, salted_lookup
-from stationflow.session import materialize
-from stationflow.sources.tables import Table
+from stationflow.operators.joins import salted_lookup
+from stationflow.session import checkpoint, materialize
+from stationflow.sources.tables import ObservationTable, Table
 
+# How many rows had the stamp, and whether they differed in any measure.
+_REPORT_SCHEMA = "n_copies bigint, conflicting boolean"
 
-def deduplicate(observations: DataFrame, kept: Table, removed: Table, batch: str) -> DataFrame:
-    """Make the row with the greatest id of each stamp the content of `kept`.
 
-    The other rows are appended to `removed` first, so `observations` may come from `kept`
-    itself. Returns the kept rows with `n_copies` and `conflicting`, which says whether the
-    copies differed in any measure.
+def deduplicate(observations: DataFrame, target: str, removed: Table, batch: str) -> DataFrame:
+    """Make the row with the greatest id of each stamp the content of the table at `target`.
 
-    Repeats are found on three narrow columns. They are usually few, and then the wide rows are
-    filtered against them without a shuffle.
-    """
-    repeated = materialize(
-        observations.groupBy(*STAMP)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("kept_id"))
-        .where(F.col("first_id") < F.col("kept_id"))
-        .drop("first_id")
-    )
-    marked = salted_lookup(observations, repeated, STAMP, "left")
-    removed.append(marked.where(F.col("id") < F.col("kept_id")), batch)
-    kept.replace(marked.where(F.col("id") == F.coalesce("kept_id", "id")), batch)
-    return _with_copy_report(kept.read_batch(batch), removed.read_batch(batch))
+    The other rows are appended to `removed` first, so `observations` may come from `target`
+    itself. Returns the kept rows with `n_copies` and `conflicting`.
 
+    Repeats are found on the stamps alone. They are usually few, and only they are compared.
+    """
+    stamps = observations.groupBy(*STAMP).agg(F.max("id").alias("kept_id"), F.count("*").alias("n"))
+    repeated = materialize(stamps.where(F.col("n") > 1).drop("n"))
+    marked = salted_lookup(observations.select(WEATHER_DATA.columns), repeated, STAMP, "left")
+    copies = checkpoint(marked.where(F.col("kept_id").isNotNull()))
 
-def _with_copy_report(kept: DataFrame, removed: DataFrame) -> DataFrame:
     values = F.struct(*MEASURES)
-    copies = removed.groupBy(*STAMP).agg(
-        F.count("*").alias("n_removed"), F.min(values).alias("least"), F.max(values).alias("most")
+    survivors = (
+        copies.groupBy(*STAMP)
+        .agg(
+            F.max("id").alias("id"),
+            F.max_by(values, "id").alias("values"),
+            F.count("*").alias("n_copies"),
+            (F.min(values) != F.max(values)).alias("conflicting"),
+        )
+        .select("id", *STAMP, "values.*", "n_copies", "conflicting")
     )
-    differs = (F.col("least") != values) | (F.col("most") != values)
-    return lookup(kept, copies, STAMP, "left").select(
-        *WEATHER_DATA.columns,
-        (F.coalesce("n_removed", F.lit(0)) + 1).alias("n_copies"),
-        F.coalesce(differs, F.lit(False)).alias("conflicting"),
+    singles = marked.where(F.col("kept_id").isNull()).select(
+        *WEATHER_DATA.columns, F.lit(1).alias("n_copies"), F.lit(False).alias("conflicting")
     )
+
+    kept = ObservationTable(observations.sparkSession, target, _REPORT_SCHEMA)
+    removed.append(copies.where(F.col("id") < F.col("kept_id")), batch)
+    kept.replace(singles.unionByName(survivors), batch)
+    return kept.read_batch(batch).select(survivors.columns)

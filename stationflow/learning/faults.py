@@ -100,7 +100,8 @@ def _daily_symptoms(observations: DataFrame, places: DataFrame) -> DataFrame:
         F.when(~any_of(map(F.isnull, FINGERPRINT)), F.xxhash64(*FINGERPRINT)).alias("fingerprint"),
         *(if_plausible(name).alias(name) for name in _DRIFTS.values()),
     )
-    compared = with_city_offsets(with_place(readings, places, "city_id"), *_DRIFTS.values())
+    located = checkpoint(with_place(readings, places, "city_id"))
+    compared = with_city_offsets(located, located, *_DRIFTS.values())
     steps = {
         "frozen": F.col("fingerprint") == hours_away("fingerprint", -1),
         "jump": F.abs(F.col("temp_c") - hours_away("temp_c", -1)),

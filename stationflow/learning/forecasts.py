@@ -22,7 +22,7 @@ from stationflow.session import checkpoint
 STANDARD_PRESSURE_HPA = 1013.25
 
 # A station's habits at an hour of the day are taken from this many earlier days.
-_HABIT_DAYS = 14
+_HABIT_DAYS = 7
 
 # Larger changes within a few hours are sensor spikes and would distort a least-squares fit.
 _MAX_CHANGE_C = 8
@@ -62,7 +62,6 @@ def temperature_forecast(
     departure from what is usual, and its recent trend.
     """
     now = F.col("temp_c")
-    by_hour = Window.partitionBy("station_id").orderBy("hour")
     recent = (
         hourly_readings(observations, "temp_c")
         .where(is_plausible("temp_c"))
@@ -71,7 +70,6 @@ def temperature_forecast(
                 "actual_c": hours_away(now, lead_hours),
                 "rise_1h": now - hours_away(now, -1),
                 "rise_3h": now - hours_away(now, -3),
-                "above_day": now - F.avg(now).over(by_hour.rangeBetween(1 - DAY_HOURS, 0)),
             }
         )
         .withColumn("change", clip(F.col("actual_c") - now, -_MAX_CHANGE_C, _MAX_CHANGE_C))
@@ -86,7 +84,7 @@ def temperature_forecast(
         "above_usual": now - F.avg(now).over(habit),
         "unusual_rise": F.col("rise_3h") - F.avg("rise_3h").over(habit),
     }
-    features = ["rise_1h", "rise_3h", "above_day", *usual]
+    features = ["rise_1h", "rise_3h", *usual]
     cases = checkpoint(recent.withColumns(usual).dropna(subset="actual_c").fillna(0, features))
 
     past, future = _split(cases, split_at, lead_hours)

@@ -13,17 +13,13 @@ from pyspark.sql.types import ShortType
 _BAND_BITS = 20
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the count `n` and the `median` of the non-null values.
 
-    An even count gives the mean of the middle two. `weight` names a column that says how many
-    values a row stands for. The middle is found on a histogram, whose size depends on the range
-    of the values and not on the number of rows.
+    An even count gives the mean of the middle two. The middle is found on a histogram, whose size
+    depends on the range of the values and not on the number of rows.
     """
-    count = F.sum(weight) if weight else F.count("*")
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count.alias("_n"))
+    histogram = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     total = F.sum("_n").over(Window.partitionBy(*keys))
 
     if isinstance(rows.schema[value].dataType, ShortType):

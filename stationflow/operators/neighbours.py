@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stationflow.operators.geography import with_place
 from stationflow.operators.joins import lookup
 from stationflow.operators.series import hourly_temperatures
-from stationflow.session import checkpoint
 
 CITY_HOUR = ["city_id", "hour"]
 
@@ -26,19 +25,18 @@ def with_city_size(places: DataFrame) -> DataFrame:
     return lookup(places, sizes.where(F.col("city_size") > 1), ["city_id"])
 
 
-def with_city_offsets(readings: DataFrame, *measures: str) -> DataFrame:
+def with_city_offsets(readings: DataFrame, all_readings: DataFrame, *measures: str) -> DataFrame:
     """Add `<measure>_offset`: the value minus the mean of the city's other values in that hour.
 
-    The others' mean follows from the hour's sum and count, so stations are never paired. The
-    offset is null where there is no value or no other.
+    `readings` are some or all of `all_readings`. The others' mean follows from the hour's sum and
+    count, so stations are never paired. The offset is null where there is no value or no other.
     """
-    readings = checkpoint(readings)
     figures, offsets = [], []
     for name in measures:
         figures += [F.sum(name).alias(f"_{name}_sum"), F.count(name).alias(f"_{name}_count")]
         others = F.try_divide(F.col(f"_{name}_sum") - F.col(name), F.col(f"_{name}_count") - 1)
         offsets.append((F.col(name) - others).alias(f"{name}_offset"))
-    totals = readings.groupBy(CITY_HOUR).agg(*figures)
+    totals = all_readings.groupBy(CITY_HOUR).agg(*figures)
     return lookup(readings, totals, CITY_HOUR, "left").select(*readings.columns, *offsets)
 
 

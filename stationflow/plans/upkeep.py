@@ -41,7 +41,8 @@ def deduplicate_weather_data(
     """Rewrite the observations with one row per station and time; shows where copies differed."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     removed = work.table("removed_copies", WEATHER_DATA.schema)
-    return deduplicate(data.observations, work.observations, removed, data.version("weather_data"))
+    batch = data.version("weather_data")
+    return deduplicate(data.observations, work.path("weather_data"), removed, batch)
 
 
 def refresh_daily_summary(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.analytics import events, maintenance, places, stations, wind
+from stationflow.analytics import events, maintenance, places, rolling, stations, wind
 from stationflow.operators import geography, twins
 from stationflow.sources.dataset import Dataset
 
@@ -22,7 +22,7 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its station's temperatures and peak wind of the past 24 hours."""
-    return stations.rolling_day_stats(Dataset(spark, data_dir).observations)
+    return rolling.rolling_day_stats(Dataset(spark, data_dir).observations)
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from stationflow.operators.neighbours import (
     with_city_offsets,
     with_city_size,
 )
+from stationflow.session import checkpoint
 
 _PAIR_SCHEMA = (
     "station_a bigint, station_b bigint, city_id bigint, n_hours bigint, "
@@ -51,12 +52,13 @@ def city_agreement(observations: DataFrame, places: DataFrame) -> DataFrame:
     This spots odd stations with one row per station and work that grows only with the number of
     readings. The correlation is null where either series is constant.
     """
+    readings = checkpoint(city_temperatures(observations, places))
     offset = F.col("temp_c_offset")
     others = F.col("temp_c") - offset
     varies = (F.min("temp_c") < F.max("temp_c")) & (F.max(others) - F.min(others) > 1e-9)
     scale = F.stddev_pop("temp_c") * F.stddev_pop(others)
     return (
-        with_city_offsets(city_temperatures(observations, places), "temp_c")
+        with_city_offsets(readings, readings, "temp_c")
         .where(offset.isNotNull())
         .groupBy("station_id", "city_id")
         .agg(

@@ -133,7 +133,7 @@ def test_compaction_loses_no_object(spark, twice, data, work):
 def test_deduplication_keeps_every_row_somewhere(twice, data, work, written):
     assert_same_rows(*twice(plans.deduplicate_weather_data))
     removed = work.table("removed_copies", WEATHER_DATA.schema)
-    in_place = deduplicate(written.observations, work.observations, removed, "in-place")
+    in_place = deduplicate(written.observations, work.observations.path, removed, "in-place")
     assert in_place.where("n_copies > 1 OR conflicting").isEmpty()
     assert_same_rows(written.observations.union(removed.read()), data.observations)
 
