@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import day_date, day_of_hour, utc_date
 from stationflow.operators.geography import with_place
+from stationflow.operators.joins import lookup
 from stationflow.operators.medians import exact_medians
+from stationflow.operators.partitions import with_preceding_sum
 from stationflow.operators.series import hourly_readings, hourly_temperatures
+from stationflow.session import checkpoint
 
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -110,27 +113,25 @@ def weather_percentiles(
     observations: DataFrame,
     places: DataFrame,
     measures: tuple[str, ...] = ("temp_c", "windspeed_kmph", "pressure"),
-    rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Estimate percentiles per country and measure, each off by at most `rank_error` in rank.
+    """The `PERCENTILES` of each measure per country, each being one of the stored values.
 
-    Every task sends on one bounded sketch per country, however many rows it read.
+    Sensors report few distinct values, so a histogram is smaller than the quantile sketches of
+    all tasks would be, and it is exact. Its running count is shared out should it be long.
     """
+    group = ["country_id", "measure"]
+    located = with_place(observations, places, "country_id", salt_by="id")
+    values = located.unpivot("country_id", list(measures), "measure", "value").dropna()
+    histogram = checkpoint(values.groupBy(*group, "value").count())
+    totals = histogram.groupBy(group).agg(F.sum("count").alias("n_values"))
+    ranked = with_preceding_sum(histogram, group, ["value"], "count", "below")
 
-    def summary(name: str) -> Column:
-        shares, accuracy = list(PERCENTILES.values()), round(1 / rank_error)
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("values"),
-        )
+    def percentile(share: float) -> Column:
+        reaches = F.col("below") + F.col("count") >= share * F.col("n_values")
+        return F.min(F.when(reaches, F.col("value"))).cast("double")
 
     return (
-        with_place(observations, places, "country_id", salt_by="id")
-        .groupBy("country_id")
-        .agg(F.array(*map(summary, measures)).alias("summaries"))
-        .select("country_id", F.inline("summaries"))
-        .where(F.col("n_values") > 0)
-        .withColumns({name: F.get("values", index) for index, name in enumerate(PERCENTILES)})
-        .drop("values")
+        lookup(ranked, totals, group)
+        .groupBy(*group, "n_values")
+        .agg(*(percentile(share).alias(name) for name, share in PERCENTILES.items()))
     )

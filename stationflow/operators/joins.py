@@ -57,7 +57,8 @@ def salted_lookup(
     that is cheap for a stored table. Only their rows of `table` are repeated.
     """
     key = _key_hash(rows, keys)
-    commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS))
+    counters = 4 * _MAX_HOT_KEYS
+    commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(counters))
     total, counts = rows.agg(F.count("*"), commonest).first()
     hot = key.isin([value for value, count in counts or () if count * _MAX_HOT_KEYS >= total])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,11 @@
-"""Work that needs a total order, done in parallel: consecutive ids and running maxima."""
+"""Work that needs a total order, done in parallel: consecutive ids and running aggregates."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.documents import constant
@@ -57,27 +57,47 @@ def number_in_order(
 
 
 def with_preceding_max(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the greatest `value` among the earlier rows of the same non-null key.
+    """Add the greatest `value` among the earlier rows of the same key; null for the first."""
+    parts = _preceding_parts(rows, keys, order, value, F.max)
+    return parts.select(*rows.columns, F.greatest("_within", "_carried").alias(name))
 
-    Rows are cut into ranges of even size, so a hot key spans many. Each range is scanned on its
-    own and then corrected by what the key's earlier ranges reached. `order` must be unique.
+
+def with_preceding_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of the same key; 0 for the first."""
+    parts = _preceding_parts(rows, keys, order, value, F.sum)
+    total = F.zeroifnull("_within") + F.zeroifnull("_carried")
+    return parts.select(*rows.columns, total.alias(name))
+
+
+def _preceding_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    aggregate: Callable[[str], Column],
+) -> DataFrame:
+    """Aggregate a key's earlier rows in two parts. Keys must be set and `order` unique in each.
+
+    Rows are cut into ranges of even size, so a hot key spans many. `_within` covers the row's
+    own range, and `_carried` the key's ranges before it.
     """
-    ranged = _sorted_ranges(rows, [key, *order]).withColumn("_range", F.spark_partition_id())
+    ranged = _sorted_ranges(rows, [*keys, *order]).withColumn("_range", F.spark_partition_id())
 
-    def over_earlier(partition: Sequence[str], by: Sequence[str]):
+    def over_earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by)
-        return F.max(value).over(frame.rowsBetween(Window.unboundedPreceding, -1))
+        return aggregate(value).over(frame.rowsBetween(Window.unboundedPreceding, -1))
 
-    piece = [key, "_range"]
+    piece = [*keys, "_range"]
     carried = (
         ranged.groupBy(*piece)
-        .agg(F.max(value).alias(value))
-        .select(*piece, over_earlier([key], ["_range"]).alias("_carried"))
+        .agg(aggregate(value).alias(value))
+        .select(*piece, over_earlier(keys, ["_range"]).alias("_carried"))
     )
-    preceding = F.greatest(over_earlier(piece, order), "_carried")
-    return ranged.join(carried, piece).select(*rows.columns, preceding.alias(name))
+    return ranged.join(carried, piece).withColumn("_within", over_earlier(piece, order))
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -59,7 +59,7 @@ def city_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of temperature, wind and pressure per country."""
+    """The 1st, 50th and 99th percentile of temperature, wind and pressure per country."""
     data = Dataset(spark, data_dir)
     return places.weather_percentiles(data.observations, data.places("cities"))
 

@@ -67,7 +67,7 @@ def late_message_report(messages: DataFrame, late_after_s: int = HOUR_SECONDS) -
     delay = F.unix_seconds("published_at") - F.unix_seconds("record_time")
     delays = checkpoint(stamped(messages, "payload").select(*STAMP, *arrival, delay.alias("delay")))
     counts = (
-        with_preceding_max(delays, "station_id", arrival, "record_time", "newest_before")
+        with_preceding_max(delays, ["station_id"], arrival, "record_time", "newest_before")
         .groupBy("station_id")
         .agg(
             F.count("*").alias("n_messages"),

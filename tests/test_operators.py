@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from statistics import median
 
 import pytest
@@ -12,7 +13,12 @@ from stationflow.analytics.rolling import rolling_day_stats
 from stationflow.operators.components import linked_groups
 from stationflow.operators.joins import latest, lookup, orphans
 from stationflow.operators.medians import exact_medians
-from stationflow.operators.partitions import number_in_order, spread, with_preceding_max
+from stationflow.operators.partitions import (
+    number_in_order,
+    spread,
+    with_preceding_max,
+    with_preceding_sum,
+)
 from stationflow.operators.series import hourly_readings
 from stationflow.quality.neighbours import neighbour_correlation
 from stationflow.sources.dataset import Dataset
@@ -43,15 +49,19 @@ def test_numbering_refuses_to_overflow(spark):
         number_in_order(spark.range(2), ["id"], 2**63 - 1, "n")
 
 
-def test_preceding_max_carries_over_the_ranges_of_a_hot_key(spark):
+@pytest.mark.parametrize(
+    ("operator", "by_hand"),
+    [(with_preceding_max, partial(max, default=None)), (with_preceding_sum, sum)],
+)
+def test_running_aggregates_carry_over_the_ranges_of_a_hot_key(spark, operator, by_hand):
     rng = random.Random(2)
     rows = [(rng.choice([1, 1, 1, 1, 2, 3]), step, rng.randrange(step + 9)) for step in range(600)]
     expected = [
-        (key, step, value, max((v for k, _, v in rows[:step] if k == key), default=None))
+        (key, step, value, by_hand(v for k, _, v in rows[:step] if k == key))
         for key, step, value in rows
     ]
     values = frame(spark, "key int, step int, value int", rows).repartition(4)
-    assert rows_of(with_preceding_max(values, "key", ["step"], "value", "top")) == sorted(expected)
+    assert rows_of(operator(values, ["key"], ["step"], "value", "so_far")) == sorted(expected)
 
 
 @pytest.mark.parametrize(("kind", "reach"), [("smallint", 3), ("bigint", 3), ("bigint", 2**37)])
