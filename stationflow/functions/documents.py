@@ -12,28 +12,108 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NO_LIMIT = str(2**31 - 1)
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 
+# Variants are built by recursion, so only a schema without any may be read at every depth.
+_ANY_DEPTH = {"maxNestingDepth": _NO_LIMIT}
+_VARIANT_DEPTH = 1000
+
+# The longest key that the parser takes; no option raises it.
+_KEY_LENGTH = 50_000
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{_KEY_LENGTH // 2}}}+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*+:))*+){_STRING}'
+
+# The parser respells these numbers, as it reads them into doubles. They pass through it as strings
+# between two marks, made of code points that Unicode reserves for such internal use.
+_FRAGILE_NUMBER = (
+    r"(?!(?:0|-?[1-9]\d{0,18}+)(?![\d.eE]))"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:{_STRING}|[^"\w.+-]++|(?!{_FRAGILE_NUMBER})[\w.+-]++)*+)({_FRAGILE_NUMBER})'
+)
+_HINT_OF_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d{20}|-?\d++[.eE])"
+_OPEN, _CLOSE = "\ufdd0\ufdd1\ufdd2", "\ufdd3"
+
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
     """A struct of the given keys and types if the text is exactly one JSON object, else null.
 
-    A value of the wrong type is null and leaves the others intact.
+    A value of the wrong type is null and leaves the others intact. Numbers reach a string field as
+    they were written; text taken from a variant needs `as_written`. Unknown keys are skipped,
+    however long or deep.
     """
-    declared = "".join(f"{key}: {data_type}, " for key, data_type in fields.items())
-    return _parse_whole(text, f"struct<{declared}_seal: bigint>", lambda last: last["_seal"])
+    variants = {key: data_type for key, data_type in fields.items() if "variant" in data_type}
+
+    def read(text: Column, types: Mapping[str, str], options: Mapping[str, str]) -> Column:
+        declared = "".join(f"{key}: {data_type}, " for key, data_type in types.items())
+        struct = f"struct<{declared}_seal: bigint>"
+        return _parse_whole(text, struct, lambda last: last["_seal"], options)
+
+    def with_variants(record: Column) -> Column:
+        for key, value in {k: F.from_json(record[k], kind) for k, kind in variants.items()}.items():
+            record = record.withField(key, value)
+        return record
+
+    def unmarked(record: Column) -> Column:
+        values = {k: as_written(record[k]) if t == "string" else record[k] for k, t in fields.items()}
+        named = (value.alias(key) for key, value in values.items())
+        return F.struct(*named, record["_seal"].alias("_seal"))
+
+    def parse(text: Column) -> Column:
+        record = read(text, {**fields, **dict.fromkeys(variants, "string")}, _ANY_DEPTH)
+        if variants:
+            if_deep = F.when(F.octet_length(text) > _VARIANT_DEPTH, _using(record, with_variants))
+            record = F.coalesce(read(text, fields, {}), if_deep)
+        marked = text.contains(_OPEN)
+        return _using(record, lambda r: F.when(marked & r.isNotNull(), unmarked(r)).otherwise(r))
+
+    short_keys = F.regexp_replace(text, _UP_TO_LONG_KEY, '$1"?"')
+    text = F.when(F.octet_length(text) > _KEY_LENGTH, short_keys).otherwise(text)
+    return F.explode(F.transform(F.array(_mark_numbers(text)), parse))
+
+
+def parse_value(text: Column, mark_numbers: bool = False) -> Column:
+    """A variant if the text is exactly one JSON value of any type, else null.
+
+    With `mark_numbers`, `as_written` gives back the spelling of numbers in text taken from it.
+    A variant holds at most 1,000 levels and keys of 50,000 characters; beyond that it is null.
+    """
+    text = _mark_numbers(text) if mark_numbers else text
+    value = _parse_whole(text, "variant", lambda last: F.try_variant_get(last, "$._seal", "bigint"))
+    return F.explode(F.array(value))
+
+
+def as_written(text: Column) -> Column:
+    """Put back the numbers that were marked for the parser."""
+    return F.regexp_replace(text, rf'"?{_OPEN}([\d.eE+-]++){_CLOSE}"?', "$1")
+
+
+def _mark_numbers(text: Column) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+    return F.when(text.rlike(_HINT_OF_FRAGILE_NUMBER), marked).otherwise(text)
 
 
-def parse_value(text: Column) -> Column:
-    """A variant if the text is exactly one JSON value of any type, else null."""
-    return _parse_whole(text, "variant", lambda last: F.try_variant_get(last, "$._seal", "bigint"))
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, data_type: str, seal_of: Callable[[Column], Column]) -> Column:
+def _parse_whole(
+    text: Column,
+    data_type: str,
+    seal_of: Callable[[Column], Column],
+    options: Mapping[str, str] | None = None,
+) -> Column:
     """Parse text and make sure, in the same pass, that nothing follows its first value.
 
     Spark's parsers stop after one value and ignore the rest. So the text is put in a list and
@@ -42,15 +122,15 @@ def _parse_whole(text: Column, data_type: str, seal_of: Callable[[Column], Colum
     seal = F.xxhash64(text)
     ending = [F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")]
     framed = F.concat(F.lit('{"list":['), text, *ending)
+    options = {**_PARSER_OPTIONS, **(options or {})}
 
     def unwrap(parsed: Column) -> Column:
         sealed = seal_of(F.get(parsed["list"], 1)) == seal
         # Skipping a value of the wrong type can hide a syntax error, so such texts are read again.
-        well_formed = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
-        return F.when(sealed & well_formed, F.get(parsed["list"], 0))
+        again = F.from_json(parsed["flawed"], "nothing int, flawed string", options)
+        return F.when(sealed & again["flawed"].isNull(), F.get(parsed["list"], 0))
 
-    parsed = F.from_json(framed, f"list array<{data_type}>, flawed string", _PARSER_OPTIONS)
-    return F.explode(F.transform(F.array(parsed), unwrap))
+    return _using(F.from_json(framed, f"list array<{data_type}>, flawed string", options), unwrap)
 
 
 def members(value: Column, path: str = "$") -> Column:

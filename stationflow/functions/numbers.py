@@ -9,7 +9,7 @@ from stationflow.model import PLAUSIBLE_RANGES
 
 _WITH_WHOLE_PART = r"\d++(?:\.\d*+)?"
 _BARE_FRACTION = r"\.\d++"
-_FLOAT = rf"(?i)(?:{_WITH_WHOLE_PART}|{_BARE_FRACTION})(?:e[+-]?\d++)?|nan|inf(?:inity)?"
+_FLOAT = rf"(?i)(?:{_WITH_WHOLE_PART}|{_BARE_FRACTION})(?:e[+-]?\d++)?|nan|infinity"
 
 
 def _is_signed(text: Column, pattern: str) -> Column:
@@ -30,7 +30,7 @@ def to_integer(text: Column, integer_type: str) -> Column:
 
 
 def to_float(text: Column) -> Column:
-    """Read a decimal number, one with an exponent, NaN or Infinity; other text gives null."""
+    """Read a decimal number, one with an exponent, NaN or Infinity; other text, even `inf`, is null."""
     return F.when(_is_signed(text, _FLOAT), text.try_cast("float"))
 
 

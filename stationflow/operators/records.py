@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import parse_time
-from stationflow.functions.documents import members, parse_object
+from stationflow.functions.documents import as_written, members, parse_object
 from stationflow.functions.numbers import to_float, to_integer
 from stationflow.model import (
     COLUMN_TYPES,
@@ -87,4 +87,4 @@ def flatten_records(rows: DataFrame, source: str = "payload") -> DataFrame:
 
 
 def _text_of(item: Column) -> Column:
-    return F.try_variant_get(item, "$.value", "string")
+    return as_written(F.try_variant_get(item, "$.value", "string"))

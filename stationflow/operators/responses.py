@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import format_time
-from stationflow.functions.documents import json_type, members, parse_value
+from stationflow.functions.documents import as_written, json_type, members, parse_value
 from stationflow.functions.text import archive_key
 from stationflow.model import STAMP
 from stationflow.operators.geography import with_place
@@ -30,8 +30,9 @@ def station_requests(places: DataFrame) -> DataFrame:
     )
 
 
-def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.select("*", parse_value(F.col("body")).alias("document"))
+def with_document(responses: DataFrame, mark_numbers: bool = False) -> DataFrame:
+    """Add `document`, the body as `parse_value` reads it."""
+    return responses.select("*", parse_value(F.col("body"), mark_numbers).alias("document"))
 
 
 def _outcome(conditions: Column) -> Column:
@@ -50,26 +51,26 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     conditions with others.
     """
     outcome = _outcome(members(F.col("document"), CONDITIONS_PATH))
-    return _with_document(responses).withColumn("outcome", outcome).drop("document")
+    return with_document(responses).withColumn("outcome", outcome).drop("document")
 
 
 def with_echo(responses: DataFrame) -> DataFrame:
     """Add `echo`, the text of the place that the service says it answers about, or null."""
     value = F.try_variant_get("document", ECHO_PATH, "variant")
     echo = F.when(json_type(value) == "string", value.cast("string"))
-    return _with_document(responses).withColumn("echo", echo).drop("document")
+    return with_document(responses).withColumn("echo", echo).drop("document")
 
 
 def stamp_responses(responses: DataFrame, places: DataFrame) -> DataFrame:
     """Turn every response into a message, or say in `reasons` why it gives none.
 
-    `message` is the first current condition with all its keys, known or not, and with the
-    collector's `station_id` and `record_time` in place of any that the service sent. Also adds
-    `record_time`, `archive_key` and `n_keys`, the number of keys in the message.
+    `message` is the first current condition with all its keys, known or not, its numbers spelled
+    as they came, and the collector's `station_id` and `record_time` in place of any that the service
+    sent. Also adds `record_time`, `archive_key` and `n_keys`, the number of keys in the message.
     """
     names = ("city_name", "country_name")
     placed = with_place(responses, places, *names, how="left", salt_by="fetch_id")
-    parsed = _with_document(placed).withColumns(
+    parsed = with_document(placed, mark_numbers=True).withColumns(
         {
             "conditions": members(F.col("document"), CONDITIONS_PATH),
             "record_time": F.timestamp_seconds(F.unix_seconds("fetched_at")),
@@ -94,7 +95,7 @@ def stamp_responses(responses: DataFrame, places: DataFrame) -> DataFrame:
         *responses.columns,
         "record_time",
         F.when(usable, key).alias("archive_key"),
-        F.to_json("record").alias("message"),
+        as_written(F.to_json("record")).alias("message"),
         F.when(usable, F.size("record")).alias("n_keys"),
         "reasons",
     )

@@ -21,6 +21,7 @@ from stationflow.operators.records import flatten_records
 from tests.support import at, frame, record, rows_of
 
 KEYS = ["temp_C", "weatherDesc", "station_id", "record_time"]
+JSON_NUMBER = r"-?(0|[1-9][0-9]{0,24})(\.[0-9]{1,24})?([eE][+-]?[0-9]{1,3})?"
 
 numbers = st.integers(-(2**64), 2**64) | st.just(2.5)
 scalars = st.none() | st.booleans() | numbers | st.text(max_size=4)
@@ -131,3 +132,53 @@ def test_omitted_columns_become_null(spark):
     shaped = conform(frame(spark, "note string, station_id int, other int", [("hi", 3, 4)]), schema)
     assert shaped.schema.simpleString() == schema.simpleString()
     assert rows_of(shaped) == [(None, 3, None, None, None, "hi")]
+
+
+def typed(spark, bodies: list[str], *columns: str) -> list[tuple]:
+    rows = frame(spark, "n int, body string", list(enumerate(bodies)))
+    return [row[1:] for row in rows_of(check_records(rows, None, "body").select("n", *columns))]
+
+
+def with_raw(**fields: str) -> str:
+    """A good record with some more fields, whose values are given as JSON text."""
+    return "{" + "".join(f'"{key}": {text}, ' for key, text in fields.items()) + record(1, at())[1:]
+
+
+def test_unquoted_numbers_are_read_as_written(spark):
+    cut = {"1e2": None, "0.0001": 0, "12345678.5": 12345678, "17.99999999999999999999": 17}
+    bodies = [with_raw(cloudcover=text) for text in cut]
+    assert typed(spark, bodies, "cloud_cover") == [(value,) for value in cut.values()]
+    body = with_raw(precipMM="1.50", humidity='[-0, "1.50", 1E+2]', weatherDesc='[{"value":2.50}]')
+    flat = flatten_records(frame(spark, "body string", [(body,)]), "body")
+    assert rows_of(flat.select("precipmm", "humidity", "weatherdesc")) == [
+        ("1.50", '[-0,"1.50",1E+2]', "2.50")
+    ]
+
+
+@settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.from_regex(JSON_NUMBER, fullmatch=True), min_size=40, max_size=40))
+def test_quoted_and_unquoted_numbers_type_alike(spark, spellings):
+    forms = [form for text in spellings for form in (text, f'"{text}"')]
+    bodies = [with_raw(temp_C=form, uvIndex=form, pressure=form) for form in forms]
+    rows = typed(spark, bodies, "temp_c", "uv_index", "pressure", "reasons")
+    assert rows[::2] == rows[1::2]
+
+
+def test_marking_numbers_does_not_mend_broken_json(spark):
+    broken = ["01.5", "1.", ".5", "+1.5", "1.5.5", "1.5e", "1.5 2", "{1.5: 2}", "{1.5}", "-"]
+    bodies = [with_raw(temp_C="2.5", other=text) for text in broken]
+    assert typed(spark, bodies, "reasons") == [("unreadable",)] * len(broken)
+
+
+def test_huge_or_deep_unknown_values_leave_the_record_intact(spark):
+    deep, icon = "[" * 100_000 + "]" * 100_000, {"weatherIconUrl": '[{"value": "sun"}]'}
+    unknown = [{"x": "9" * 1200}, {"x": deep}, {"k" * 60_000: "1"}, {"x": f'"{"y" * 60_000}"'}]
+    bodies = [with_raw(**extra, temp_C="7.5", **icon) for extra in unknown]
+    bodies += [with_raw(temp_C="7", x=deep, weatherIconUrl="5")]
+    expected = [(7, "sun", None)] * 4 + [(7, None, None)]
+    assert typed(spark, bodies, "temp_c", "icon_url", "reasons") == expected
+
+
+def test_only_infinity_in_full_is_infinite(spark):
+    bodies = [record(1, at(), pressure=text) for text in ("inf", "Infinity")]
+    assert typed(spark, bodies, "reasons") == [(None,), ("not_finite",)]
