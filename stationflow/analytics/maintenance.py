@@ -15,7 +15,7 @@ from stationflow.model import STAMP
 from stationflow.operators.joins import latest, salted_lookup
 from stationflow.operators.neighbours import city_temperatures, with_city_offsets
 from stationflow.operators.series import as_of_day
-from stationflow.session import checkpoint
+from stationflow.session import checkpoint, materialize
 
 
 def is_operation(*types: str) -> Column:
@@ -37,10 +37,10 @@ def with_last_operation(observations: DataFrame, operations: DataFrame) -> DataF
     """Give every observation the last log entry of its station on or before its UTC date."""
     details = ("operation_type", "operation_date", "provider_name")
     dated = observations.select("id", *STAMP, epoch_day("record_time").alias("day"))
-    days = dated.select("station_id", "day").distinct()
-    in_force = as_of_day(days, _last_entry_per_day(operations, *details))
+    days = dated.groupBy("station_id", "day").count()
+    in_force = materialize(as_of_day(days, _last_entry_per_day(operations, *details)))
     days_since = (F.col("day") - F.unix_date("operation_date")).cast("int").alias("days_since")
-    return salted_lookup(dated, in_force, ["station_id", "day"], "left").select(
+    return salted_lookup(dated, in_force, ["station_id", "day"], "left", counts="count").select(
         "id", *STAMP, "operation_id", *details, days_since
     )
 

@@ -9,45 +9,15 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import DAY_SECONDS, epoch_day
 from stationflow.model import STAMP
-from stationflow.operators.joins import salted_lookup
-from stationflow.session import materialize
+from stationflow.operators.joins import lookup
 
 
-def rolling_day_stats(observations: DataFrame, busy_rows_per_day: int = 100) -> DataFrame:
+def rolling_day_stats(observations: DataFrame) -> DataFrame:
     """Give every observation its station's temperatures and peak wind over the past 24 hours.
 
-    A sliding frame is the cheapest way, but it rescans its rows at every step and holds a whole
-    station in one task. Stations that ever exceed `busy_rows_per_day` therefore take another
-    route to the same figures.
-    """
-    days = observations.groupBy("station_id", epoch_day("record_time")).count()
-    busy_days = days.where(F.col("count") > busy_rows_per_day)
-    busy = materialize(busy_days.select("station_id", F.lit(True).alias("busy")).distinct())
-    marked = salted_lookup(observations, busy, ["station_id"], "left")
-    ordinary = _by_sliding_frame(marked.where(F.isnull("busy")))
-    flooding = _by_running_totals(marked.where("busy"))
-    return ordinary.unionByName(flooding)
-
-
-def _by_sliding_frame(observations: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("station_id").orderBy("second")
-    past = in_order.rangeBetween(1 - DAY_SECONDS, Window.currentRow)
-    return observations.withColumn("second", F.unix_seconds("record_time")).select(
-        "id",
-        *STAMP,
-        F.count("*").over(past).alias("n_rows"),
-        F.min("temp_c").over(past).alias("min_temp_c"),
-        F.max("temp_c").over(past).alias("max_temp_c"),
-        F.avg("temp_c").over(past).alias("mean_temp_c"),
-        F.max("windspeed_kmph").over(past).alias("max_wind_kmph"),
-    )
-
-
-def _by_running_totals(observations: DataFrame) -> DataFrame:
-    """The past 24 hours are today up to this second plus yesterday after it.
-
-    Both parts are running aggregates. So a task needs only two days of one station, reduced to
-    one row per second, and passes over them once in each direction.
+    These are today up to this second plus yesterday after it, and both parts are running
+    aggregates. So a task needs only two days of one station, reduced to one row per second, and
+    passes over them once in each direction.
     """
     seconds = observations.groupBy(*STAMP).agg(
         F.count("*").alias("rows"),
@@ -86,5 +56,5 @@ def _by_running_totals(observations: DataFrame) -> DataFrame:
         F.greatest(*parts(F.max, "wind")).alias("max_wind_kmph"),
     )
     figures = windows.where(F.col("days_ago") == 0).drop("days_ago")
-    joined = salted_lookup(observations.select("id", *STAMP), figures, STAMP, "left")
+    joined = lookup(observations.select("id", *STAMP), figures, STAMP, "left")
     return joined.select("id", *figures.columns)

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import day_date, day_of_hour, epoch_hour, hour_of_day, hour_start
 from stationflow.model import MEASURES, STAMP
-from stationflow.operators.joins import latest, salted_lookup
+from stationflow.operators.joins import latest, salted_lookup, shuffle_partitions
 from stationflow.operators.series import hourly_temperatures, station_series
+from stationflow.session import materialize
+
+_BLOCK_HOURS = 10_000
 
 
 def latest_conditions(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Every station with its newest observation and that one's age against the newest of all."""
-    newest = latest(observations, ["station_id"], ["record_time", "id"])
-    now = observations.agg(F.unix_seconds(F.max("record_time"))).scalar()
+    newest = materialize(latest(observations, ["station_id"], ["record_time", "id"]))
+    now = newest.agg(F.unix_seconds(F.max("record_time"))).scalar()
     return (
         stations.select(F.col("id").alias("station_id"), "station_name")
         .join(newest, "station_id", "left")
@@ -65,11 +68,12 @@ def temperature_anomalies(observations: DataFrame) -> DataFrame:
         "hour_of_day", hour_of_day(epoch_hour("record_time"))
     )
     normals = temperatures.groupBy(peers).agg(
+        F.count("*").alias("n"),
         F.avg("temp_c").alias("normal_c"),
         F.when(F.min("temp_c") < F.max("temp_c"), F.stddev_samp("temp_c")).alias("spread"),
     )
     anomaly = F.col("temp_c") - F.col("normal_c")
-    return salted_lookup(temperatures, normals, peers, "left").select(
+    return salted_lookup(temperatures, materialize(normals), peers, "left", counts="n").select(
         "id",
         *STAMP,
         "temp_c",
@@ -84,6 +88,7 @@ def hourly_series_filled(observations: DataFrame, max_gap_hours: int = 6) -> Dat
 
     `status` is observed, interpolated (on a straight line across at most `max_gap_hours`) or
     missing. Every known hour generates the hours up to the next, so no grid has to be joined.
+    It does so by blocks that are shared out first, as one stray date can open a gap of millennia.
     """
     in_order = Window.partitionBy("station_id").orderBy("hour")
     known, span, step = F.col("temp_c").cast("double"), F.col("span"), F.col("step")
@@ -96,7 +101,12 @@ def hourly_series_filled(observations: DataFrame, max_gap_hours: int = 6) -> Dat
     observed, bridged = step == 0, span - 1 <= max_gap_hours
     on_line = known + F.col("rise") * step / span
     status = F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing")
-    return stretches.withColumn("step", F.explode(F.sequence(F.lit(0), span - 1))).select(
+    first = F.explode(F.sequence(F.lit(0), span - 1, F.lit(_BLOCK_HOURS)))
+    blocks = stretches.withColumn("first", first).repartition(
+        shuffle_partitions(observations), "station_id", "first"
+    )
+    steps = F.sequence("first", F.least(F.col("first") + _BLOCK_HOURS, span) - 1)
+    return blocks.withColumn("step", F.explode(steps)).select(
         "station_id",
         hour_start(F.col("hour") + step).alias("record_hour"),
         F.when(observed, known).when(bridged, on_line).alias("temp_c"),

@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from stationflow.model import MEASURES, STAMP, WEATHER_DATA
 from stationflow.operators.joins import salted_lookup
-from stationflow.session import checkpoint, materialize
+from stationflow.session import materialize
 from stationflow.sources.tables import ObservationTable, Table
 
 # How many rows had the stamp, and whether they differed in any measure.
 _REPORT_SCHEMA = "n_copies bigint, conflicting boolean"
 
 
-def deduplicate(observations: DataFrame, target: str, removed: Table, batch: str) -> DataFrame:
+def deduplicate(
+    observations: DataFrame, target: str, removed: Table, batch: str | None = None
+) -> DataFrame:
     """Make the row with the greatest id of each stamp the content of the table at `target`.
 
-    The other rows are appended to `removed` first, so `observations` may come from `target`
-    itself. Returns the kept rows with `n_copies` and `conflicting`.
+    The other rows are first appended to `removed`, unless it has them, so `observations` may come
+    from `target` itself. Returns the kept rows with `n_copies` and `conflicting`.
 
     Repeats are found on the stamps alone. They are usually few, and only they are compared.
     """
     stamps = observations.groupBy(*STAMP).agg(F.max("id").alias("kept_id"), F.count("*").alias("n"))
-    repeated = materialize(stamps.where(F.col("n") > 1).drop("n"))
-    marked = salted_lookup(observations.select(WEATHER_DATA.columns), repeated, STAMP, "left")
-    copies = checkpoint(marked.where(F.col("kept_id").isNotNull()))
+    repeated = materialize(stamps.where(F.col("n") > 1))
+    rows = observations.select(WEATHER_DATA.columns)
+    joined = salted_lookup(rows, repeated, STAMP, "left", counts="n")
+    marked = materialize(joined.withColumn("single", F.isnull("kept_id")), split_by="single")
+    copies = marked.where("NOT single")
 
     values = F.struct(*MEASURES)
     survivors = (
@@ -38,11 +42,12 @@ def deduplicate(observations: DataFrame, target: str, removed: Table, batch: str
         )
         .select("id", *STAMP, "values.*", "n_copies", "conflicting")
     )
-    singles = marked.where(F.col("kept_id").isNull()).select(
+    singles = marked.where("single").select(
         *WEATHER_DATA.columns, F.lit(1).alias("n_copies"), F.lit(False).alias("conflicting")
     )
 
     kept = ObservationTable(observations.sparkSession, target, _REPORT_SCHEMA)
-    removed.append(copies.where(F.col("id") < F.col("kept_id")), batch)
+    surplus = copies.where(F.col("id") < F.col("kept_id"))
+    removed.append(surplus.join(removed.read(), "id", "left_anti"), batch)
     kept.replace(singles.unionByName(survivors), batch)
-    return kept.read_batch(batch).select(survivors.columns)
+    return kept.read().select(survivors.columns)

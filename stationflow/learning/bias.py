@@ -7,139 +7,89 @@ summed over its hours, its bias minus the mean bias equals its reading minus the
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.numbers import is_plausible
 from stationflow.operators.components import linked_groups
 from stationflow.operators.joins import lookup
-from stationflow.operators.neighbours import (
-    CITY_HOUR,
-    city_temperatures,
-    temperature_grid,
-    with_city_size,
-)
+from stationflow.operators.neighbours import CITY_HOUR, city_temperatures
 from stationflow.session import materialize
 
-_BIAS_SCHEMA = "station_id bigint, city_id bigint, n_hours bigint, bias_c double"
+# A city is solved when no station's own equation would move its bias by more than this.
+_TOLERANCE_C = 1e-9
 
-# Iteration ends when no station's own equation would move its bias by more than this.
-_TOLERANCE_C = 1e-10
 
-# The most city hours whose means are broadcast in each iteration, about 60 MB.
-_BROADCAST_CITY_HOURS = 1_000_000
-
-
-def station_bias(observations: DataFrame, places: DataFrame, direct_limit: int = 256) -> DataFrame:
+def station_bias(observations: DataFrame, places: DataFrame) -> DataFrame:
     """Least-squares biases that add up to 0 in each group of stations joined by shared hours.
 
-    A city of up to `direct_limit` stations is solved exactly inside one task. Larger cities are
-    solved together by conjugate gradients, with their readings spread over the cluster.
+    All cities are solved side by side by conjugate gradients, with their readings spread over the
+    cluster by hour. Stations that mostly report together take a handful of steps, however many they
+    are; a mere chain of overlaps takes about one step per station.
     """
-    sized = materialize(with_city_size(places.select("station_id", "city_id")))
-    small = sized.where(F.col("city_size") <= direct_limit)
-    large = sized.where(F.col("city_size") > direct_limit)
-
-    def readings(stations: DataFrame) -> DataFrame:
-        return city_temperatures(observations, stations).where(is_plausible("temp_c"))
-
-    biases = readings(small).groupBy("city_id").applyInArrow(_solve_directly, _BIAS_SCHEMA)
-    return biases if large.isEmpty() else biases.union(_solve_iteratively(readings(large)))
-
-
-def _solve_directly(city: pa.Table) -> pa.Table:
-    stations, present, values = temperature_grid(city)
-    shared = present.sum(axis=0) > 1
-    taking_part = present[:, shared].any(axis=1)
-    present, values = (grid[taking_part][:, shared] for grid in (present, values))
-
-    weights = present / present.sum(axis=0)
-    overlap = weights @ present.T
-    equations = np.diag(present.sum(axis=1)) - overlap
-    targets = values.sum(axis=1) - weights @ values.sum(axis=0)
-
-    # Adding each group's sum to its equations pins that sum to 0 and makes the system regular.
-    same_group = np.sign(overlap)
-    for _ in range(len(overlap).bit_length()):
-        same_group = np.sign(same_group @ same_group)
-    return pa.table(
-        {
-            "station_id": stations[taking_part],
-            "city_id": pa.repeat(city["city_id"][0], len(present)),
-            "n_hours": present.sum(axis=1).astype(np.int64),
-            "bias_c": np.linalg.solve(equations + same_group, targets),
-        }
-    )
-
-
-def _solve_iteratively(readings: DataFrame) -> DataFrame:
-    city_hours = materialize(
-        readings.groupBy(CITY_HOUR)
-        .agg(F.count("*").alias("n"), F.avg("temp_c").alias("mean"))
-        .where(F.col("n") > 1)
-    )
+    readings = city_temperatures(observations, places).where(is_plausible("temp_c"))
+    together = Window.partitionBy(CITY_HOUR)
+    figures = {"n": F.count("*").over(together), "mean": F.avg("temp_c").over(together)}
     stations = materialize(
-        lookup(readings, city_hours, CITY_HOUR)
+        readings.withColumns(figures)
+        .where(F.col("n") > 1)
         .groupBy("station_id", "city_id")
         .agg(
             F.collect_list("hour").alias("hours"),
             F.sum(1 - 1 / F.col("n")).alias("diagonal"),
-            F.sum(F.col("temp_c") - F.col("mean")).alias("target"),
+            F.sum(F.col("temp_c") - F.col("mean")).alias("residual"),
         )
     )
-    biases = _conjugate_gradients(stations, city_hours.count() <= _BROADCAST_CITY_HOURS)
+    zeros = dict.fromkeys(("bias", "direction", "effect", "last_energy"), F.lit(0.0))
+    state = stations.drop("hours").withColumns(zeros)
+    while not state.where(F.abs("residual") > _TOLERANCE_C * F.col("diagonal")).isEmpty():
+        state = materialize(_step(state, stations.select("station_id", "hours")))
 
     attendance = stations.select("station_id", "city_id", F.explode("hours").alias("hour"))
-    grouped = biases.join(linked_groups(attendance, "station_id", CITY_HOUR), "station_id")
+    grouped = state.join(linked_groups(attendance, "station_id", CITY_HOUR), "station_id")
     centres = grouped.groupBy("group_id").agg(F.avg("bias").alias("centre"))
+    n_hours = stations.select("station_id", F.size("hours").cast("bigint").alias("n_hours"))
     return (
         lookup(grouped, centres, ["group_id"])
-        .join(stations, "station_id")
-        .select(
-            "station_id",
-            "city_id",
-            F.size("hours").cast("bigint").alias("n_hours"),
-            (F.col("bias") - F.col("centre")).alias("bias_c"),
-        )
+        .join(n_hours, "station_id")
+        .select("station_id", "city_id", "n_hours", F.expr("bias - centre").alias("bias_c"))
     )
 
 
-def _conjugate_gradients(stations: DataFrame, broadcast_means: bool) -> DataFrame:
-    """Solve for `bias` up to a constant per group, preconditioned by each equation's diagonal."""
-    bias, residual, direction, effect = map(F.col, ("bias", "residual", "direction", "effect"))
-    correction = residual / F.col("diagonal")
-    state = stations.select(
-        "station_id",
-        "diagonal",
-        F.lit(0.0).alias("bias"),
-        F.col("target").alias("residual"),
-        F.lit(0.0).alias("direction"),
-    )
-    previous_energy = float("inf")
-    # Exact arithmetic would need at most one step per station.
-    for _ in range(10 * stations.count() + 10):
-        energy, worst = state.agg(F.sum(residual * correction), F.max(F.abs(correction))).first()
-        if worst is None or worst < _TOLERANCE_C:
-            return state.select("station_id", "bias")
-        state = state.withColumn("direction", correction + energy / previous_energy * direction)
-        effects = _left_hand_sides(stations, state, broadcast_means)
-        state = materialize(state.join(effects, "station_id"))
-        step = energy / state.agg(F.sum(direction * effect)).first()[0]
-        moved = {"bias": bias + step * direction, "residual": residual - step * effect}
-        state, previous_energy = state.withColumns(moved).drop("effect"), energy
-    raise ArithmeticError("the station biases did not converge")
-
+def _step(state: DataFrame, hours: DataFrame) -> DataFrame:
+    """One step for every unsolved city, preconditioned by each equation's diagonal.
 
-def _left_hand_sides(stations: DataFrame, state: DataFrame, broadcast_means: bool) -> DataFrame:
-    """What each station's equation gives as `effect` when the biases are `direction`."""
-    attendance = stations.join(state, "station_id").select(
-        "station_id", "city_id", "direction", F.explode("hours").alias("hour")
-    )
-    means = attendance.groupBy(CITY_HOUR).agg(F.avg("direction").alias("mean"))
-    return (
-        lookup(attendance, F.broadcast(means) if broadcast_means else means, CITY_HOUR, "left")
+    `effect` is what the equations give for `direction`, and `pull` what they give for `correction`.
+    """
+    state = state.withColumn("correction", F.expr("residual / diagonal"))
+    mean = F.avg("correction").over(Window.partitionBy(CITY_HOUR))
+    pulls = (
+        state.join(hours, "station_id")
+        .select("station_id", "city_id", "correction", F.explode("hours").alias("hour"))
+        .withColumn("pull", F.col("correction") - mean)
         .groupBy("station_id")
-        .agg(F.sum(F.col("direction") - F.col("mean")).alias("effect"))
+        .agg(F.sum("pull").alias("pull"))
+    )
+    pulled = materialize(state.join(pulls, "station_id"))
+    cities = pulled.groupBy("city_id").agg(
+        (F.max(F.abs("correction")) > _TOLERANCE_C / 2).alias("unsolved"),
+        F.expr("sum(residual * correction) AS energy"),
+        F.expr("sum(correction * pull) AS new"),
+        F.expr("sum(correction * effect) AS mixed"),
+        F.expr("sum(direction * effect) AS old"),
+    )
+    keep = F.zeroifnull(F.try_divide("energy", "last_energy"))
+    curvature = F.col("new") + keep * (2 * F.col("mixed") + keep * F.col("old"))
+    length = F.when(F.col("unsolved"), F.col("energy") / curvature).otherwise(0.0)
+    direction = F.col("correction") + keep * F.col("direction")
+    effect = F.col("pull") + keep * F.col("effect")
+    return lookup(pulled, cities, ["city_id"]).select(
+        "station_id",
+        "city_id",
+        "diagonal",
+        (F.col("residual") - length * effect).alias("residual"),
+        (F.col("bias") + length * direction).alias("bias"),
+        direction.alias("direction"),
+        effect.alias("effect"),
+        F.col("energy").alias("last_energy"),
     )

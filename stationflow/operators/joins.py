@@ -6,18 +6,18 @@ allows it and are shuffled beyond that.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+from stationflow.functions.documents import constant
 
-# A key is hot from one hundredth of the rows on, so there are never more hot keys than this.
-_MAX_HOT_KEYS = 100
+BROADCAST_LIMIT_BYTES = 32 * 2**20
 
-# How many tasks share each key where the hot ones are not known.
-_BLIND_WAYS = 16
+# A hot key is dealt this many ways for each task's worth of rows that it has.
+_WAYS_PER_TASK = 4
 
 
 def can_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -48,21 +48,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", by: str = "id"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    by: str = "id",
+    counts: str | None = None,
 ) -> DataFrame:
-    """A `lookup` that deals the rows of hot keys over all partitions `by` a unique column.
+    """A `lookup` that deals the rows of hot keys over several partitions `by` a unique column.
 
     Adaptive execution judges a partition by its compressed size, and copies of one row compress
-    to almost nothing. So the hot keys are found first, in an extra pass over the key columns
-    that is cheap for a stored table. Only their rows of `table` are repeated.
+    to almost nothing. So the keys with more than one partition's share of the rows are found
+    first: in the column `counts` of a stored `table` if it has one, else in an extra pass over the
+    key columns. Only their rows of `table` are repeated.
     """
-    key = _key_hash(rows, keys)
-    counters = 4 * _MAX_HOT_KEYS
-    commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(counters))
-    total, counts = rows.agg(F.count("*"), commonest).first()
-    hot = key.isin([value for value, count in counts or () if count * _MAX_HOT_KEYS >= total])
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _join_salted(rows, table, keys, how, F.hash(by), F.when(hot, partitions).otherwise(1))
+    key, partitions = _key_hash(rows, keys), shuffle_partitions(rows)
+    if counts:
+        total = table.agg(F.sum(counts)).first()[0] or 0
+        commonest = table.where(F.col(counts) >= total / partitions).select(key, counts).collect()
+    else:
+        sketch = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(8 * partitions))
+        total, commonest = rows.agg(F.count("*"), sketch).first()
+    hot = {
+        value: math.ceil(_WAYS_PER_TASK * partitions * count / total)
+        for value, count in commonest or ()
+        if count * partitions >= total
+    }
+    widths = F.try_element_at(constant(hot, "map<string, int>").cast("map<int, int>"), key)
+    ways = F.when(key.isin(list(hot)), widths).otherwise(1)
+    return _join_salted(rows, table, keys, how, F.hash(by), ways)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _join_salted(
@@ -98,8 +117,9 @@ def flag_stored(
     elif can_broadcast(ids):
         joined = rows.join(F.broadcast(ids), column, "left")
     else:
-        seed, ways = F.spark_partition_id(), F.lit(_BLIND_WAYS)
-        joined = _join_salted(rows, ids, [column], "left", seed, ways)
+        # The root weighs the length of a hot key's tasks against the copies of all the ids.
+        ways = F.lit(_WAYS_PER_TASK * math.isqrt(shuffle_partitions(rows)))
+        joined = _join_salted(rows, ids, [column], "left", F.spark_partition_id(), ways)
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 

@@ -16,9 +16,9 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan or micro-batch that would leave most cores idle during costly parsing.
+    """Share out a micro-batch whose topic has too few partitions to keep the cores busy.
 
-    A large input already has enough partitions and is returned as it is, without a shuffle.
+    Any other already has enough partitions and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:

@@ -12,11 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.clock import DAY_HOURS, HOUR_SECONDS, epoch_day, epoch_hour, hour_of_day
-from stationflow.model import NUMERIC_MEASURES
-
-# A second of the hour takes 12 of a long's 63 value bits, which leaves these for the id.
-_PACKED_ID_BITS = 51
+from stationflow.functions.clock import DAY_HOURS, epoch_day, epoch_hour, hour_of_day
 
 
 def hourly_readings(observations: DataFrame, *measures: str) -> DataFrame:
@@ -27,27 +23,12 @@ def hourly_readings(observations: DataFrame, *measures: str) -> DataFrame:
     """
     keys = ["station_id", "hour"]
     rows = observations.withColumn("hour", epoch_hour("record_time"))
-    if _can_hash(observations, measures):
-        second = F.pmod(F.unix_seconds("record_time"), HOUR_SECONDS)
-        packed = rows.withColumn("_recency", F.shiftleft(second, _PACKED_ID_BITS) + F.col("id"))
-        return packed.groupBy(keys).agg(*(F.max_by(m, "_recency").alias(m) for m in measures))
     # Spark applies a filter on the first row of a window before the shuffle as well.
     newest_first = Window.partitionBy(keys).orderBy(F.desc("record_time"), F.desc("id"))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).select(*keys, *measures)
 
 
-def _can_hash(observations: DataFrame, measures: Sequence[str]) -> bool:
-    """Whether a hash aggregation, about twice as fast as sorting, can pick the readings.
-
-    It needs values of fixed width, and time and id packed into one long. Parquet answers from
-    its footers whether all ids fit.
-    """
-    if not set(measures) <= set(NUMERIC_MEASURES):
-        return False
-    return not observations.where(~F.col("id").between(0, (1 << _PACKED_ID_BITS) - 1)).count()
-
-
 def station_series(observations: DataFrame, *measures: str) -> DataFrame:
     """`hourly_readings` with each station's in one partition, so steps per station move nothing.
 

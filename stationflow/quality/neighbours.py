@@ -19,17 +19,22 @@ from stationflow.operators.neighbours import (
 )
 from stationflow.session import checkpoint
 
-_PAIR_SCHEMA = (
-    "station_a bigint, station_b bigint, city_id bigint, n_hours bigint, "
-    "correlation double, mean_abs_diff_c double"
-)
+# Sums over the hours that two stations share, of their temperatures `x` and `y`.
+_PAIR_SUMS = ("n_hours", "x", "y", "xx", "yy", "xy", "distance")
+_PAIR = ("first", "second", "city_id")
+
+_TILE_HOURS = 4096
 
 
 def city_neighbour_check(
     observations: DataFrame, places: DataFrame, max_departure_c: float = 5, min_stations: int = 3
 ) -> DataFrame:
     """Hourly temperatures over `max_departure_c` from the exact median of their city and hour."""
-    readings = city_temperatures(observations, places)
+    return far_from_city(city_temperatures(observations, places), max_departure_c, min_stations)
+
+
+def far_from_city(readings: DataFrame, max_departure_c: float = 5, min_stations: int = 3) -> DataFrame:
+    """The same check on `city_temperatures` that are at hand."""
     medians = exact_medians(readings, CITY_HOUR, "temp_c").where(F.col("n") >= min_stations)
     return (
         lookup(readings, medians, CITY_HOUR)
@@ -76,9 +81,9 @@ def neighbour_correlation(
     """Correlate the temperatures of two stations of a city over the hours that they share.
 
     A city's stations are dealt into blocks of at most about `block_size`, and a task compares two
-    blocks with matrix products. No task holds a whole large city, and readings are never joined
-    to one another; the only rows made per pair are the results. These still grow with the square
-    of a city's size, so `city_agreement` is the better choice for very large cities.
+    blocks over half a year with matrix products. No task holds a large city or a long history, and
+    readings are never joined to one another. The results still grow with the square of a city's
+    size, so `city_agreement` is the better choice for very large cities.
     """
     # The square root also splits cities of middling size, which would fit a task but hold it up.
     n_blocks = F.ceil(F.greatest(F.col("city_size") / block_size, F.sqrt(F.col("city_size") / 16)))
@@ -92,6 +97,7 @@ def neighbour_correlation(
             "city_id",
             F.least("block", "other").alias("left"),
             F.greatest("block", "other").alias("right"),
+            F.floor(F.col("hour") / _TILE_HOURS).alias("period"),
             (F.col("block") <= F.col("other")).alias("on_left"),
             "station_id",
             "hour",
@@ -100,14 +106,28 @@ def neighbour_correlation(
     )
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        city_id, left, right = (part.as_py() for part in key)
-        return _compare_blocks(tile, city_id, left == right, min_hours)
-
-    return tiles.groupBy("city_id", "left", "right").applyInArrow(compare, _PAIR_SCHEMA)
+        city_id, left, right, _ = (part.as_py() for part in key)
+        return _compare_blocks(tile, city_id, left == right)
+
+    schema = ", ".join(f"{name} bigint" for name in (*_PAIR, *_PAIR_SUMS))
+    parts = tiles.groupBy("city_id", "left", "right", "period").applyInArrow(compare, schema)
+    # Whole numbers keep all these sums exact, so a constant series has a spread of exactly 0.
+    sums = parts.groupBy(*_PAIR).agg(*(F.sum(n).cast("decimal(18)").alias(n) for n in _PAIR_SUMS))
+    joint, spread_x, spread_y = (
+        F.expr(f"double(n_hours * {a}{b} - {a} * {b})") for a, b in ("xy", "xx", "yy")
+    )
+    return sums.where(F.col("n_hours") >= min_hours).select(
+        F.least("first", "second").alias("station_a"),
+        F.greatest("first", "second").alias("station_b"),
+        "city_id",
+        F.col("n_hours").cast("bigint"),
+        F.try_divide(joint, F.sqrt(spread_x * spread_y)).alias("correlation"),
+        F.expr("double(distance) / double(n_hours)").alias("mean_abs_diff_c"),
+    )
 
 
-def _compare_blocks(tile: pa.Table, city_id: int, with_itself: bool, min_hours: int) -> pa.Table:
-    """The figures for each station of a tile's left block against each of its right block."""
+def _compare_blocks(tile: pa.Table, city_id: int, with_itself: bool) -> pa.Table:
+    """The sums for each station of a tile's left block against each of its right block."""
     stations, present, values = temperature_grid(tile)
     left = np.isin(stations, tile["station_id"].filter(tile["on_left"]).unique().to_numpy())
     right = left if with_itself else ~left
@@ -115,30 +135,24 @@ def _compare_blocks(tile: pa.Table, city_id: int, with_itself: bool, min_hours:
     def shared_sum(of_left: np.ndarray, of_right: np.ndarray) -> np.ndarray:
         return of_left[left] @ of_right[right].T
 
-    # Whole numbers near zero keep all these sums exact, so a constant series gives exactly 0.
-    centred = (values - np.rint(values.sum(1) / present.sum(1))[:, None]) * present
     n = shared_sum(present, present)
-    sum_left, sum_right = shared_sum(centred, present), shared_sum(present, centred)
-    spread_left = n * shared_sum(centred**2, present) - sum_left**2
-    spread_right = n * shared_sum(present, centred**2) - sum_right**2
-    joint = n * shared_sum(centred, centred) - sum_left * sum_right
-
     distance = np.zeros_like(n)
     others, others_present = values[right], present[right]
     for index, (own, own_present) in enumerate(zip(values[left], present[left])):
         distance[index] = (np.abs(others - own) * others_present) @ own_present
 
     first, second = np.meshgrid(stations[left], stations[right], indexing="ij")
-    keep = (n >= max(min_hours, 1)) & ((first < second) | (not with_itself))
-    scale = np.sqrt(spread_left[keep] * spread_right[keep])
-    constant = scale == 0
-    return pa.table(
-        {
-            "station_a": np.minimum(first, second)[keep],
-            "station_b": np.maximum(first, second)[keep],
-            "city_id": np.full(keep.sum(), city_id, dtype=np.int64),
-            "n_hours": n[keep].astype(np.int64),
-            "correlation": pa.array(joint[keep] / np.where(constant, 1, scale), mask=constant),
-            "mean_abs_diff_c": distance[keep] / n[keep],
-        }
-    )
+    keep = (n > 0) & ((first < second) | (not with_itself))
+    grids = {
+        "first": first,
+        "second": second,
+        "city_id": np.full_like(first, city_id),
+        "n_hours": n,
+        "x": shared_sum(values, present),
+        "y": shared_sum(present, values),
+        "xx": shared_sum(values**2, present),
+        "yy": shared_sum(present, values**2),
+        "xy": shared_sum(values, values),
+        "distance": distance,
+    }
+    return pa.table({name: grid[keep].astype(np.int64) for name, grid in grids.items()})

@@ -79,14 +79,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table whose true size Spark knows.
 
     Loops with joins need this: a checkpoint inherits its plan's size estimate, which each pass
-    would multiply.
+    would multiply. A filter on the column `split_by` then reads only the rows that it keeps.
     """
     folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -29,8 +29,20 @@ def observations(spark):
     return Dataset(spark, sample_folder("sf0.001")).observations
 
 
-@pytest.mark.parametrize("direct_limit", [3, 256], ids=["iterative", "direct"])
-def test_biases_in_chains_and_separate_groups(spark, tmp_path, direct_limit):
+def test_biases_in_a_city_of_a_thousand_stations(spark):
+    rng = random.Random(3)
+    readings = [
+        (station * 100 + hour, station, at(hour), station % 5 + hour % 7)
+        for station in range(1000)
+        for hour in rng.sample(range(48), 30)
+    ]
+    places = spark.range(1000).selectExpr("id AS station_id", "1L AS city_id")
+    biases = station_bias(frame(spark, "weather_data", readings), places)
+    expected = [(station, 1, 30, pytest.approx(station % 5 - 2, abs=1e-6)) for station in range(1000)]
+    assert sorted(map(tuple, biases.collect())) == expected
+
+
+def test_biases_in_chains_and_separate_groups(spark, tmp_path):
     rng = random.Random(5)
     chain = {station: range(3 * station, 3 * station + 4) for station in range(1, 6)}
     apart = {6: range(50, 60), 7: range(55, 58), 8: range(90, 95)}
@@ -46,7 +58,7 @@ def test_biases_in_chains_and_separate_groups(spark, tmp_path, direct_limit):
         weather_stations=[(s, "Mast", 2 if s in small_city else 1) for s in range(1, 11)],
     )
     data = Dataset(spark, folder)
-    biases = plain(station_bias(data.observations, data.places(), direct_limit))
+    biases = plain(station_bias(data.observations, data.places()))
     assert biases.num_rows == 9
     model_checks.check_biases(biases, folder)
 

@@ -9,7 +9,6 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.analytics.rolling import rolling_day_stats
 from stationflow.operators.components import linked_groups
 from stationflow.operators.joins import latest, lookup, orphans
 from stationflow.operators.medians import exact_medians
@@ -119,13 +118,8 @@ def test_only_narrow_inputs_are_spread(spark):
 
 
 @pytest.mark.parametrize("block_size", [1, 3])
-def test_correlations_do_not_depend_on_how_a_city_is_split(spark, sample, block_size):
+def test_correlations_do_not_depend_on_how_a_city_is_split(spark, sample, monkeypatch, block_size):
+    monkeypatch.setattr("stationflow.quality.neighbours._TILE_HOURS", 200)
     data = Dataset(spark, sample)
     result = neighbour_correlation(data.observations, data.places(), block_size=block_size)
     assert_same_rows(result, expected_result(sample, "neighbour_correlation"))
-
-
-@pytest.mark.parametrize("busy_rows_per_day", [0, 10**9], ids=["running_totals", "sliding_frame"])
-def test_both_routes_to_rolling_figures_agree(spark, awkward, busy_rows_per_day):
-    result = rolling_day_stats(Dataset(spark, awkward).observations, busy_rows_per_day)
-    assert_same_rows(result, expected_result(awkward, "rolling_day_stats"))
