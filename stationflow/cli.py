@@ -126,10 +126,9 @@ def poll(spark: SparkSession, args: Arguments) -> None:
 
 
 def collect(spark: SparkSession, args: Arguments) -> None:
-    """Archive and publish the responses recorded in the table api_responses."""
+    """Archive and publish those responses of the table api_responses that are new."""
     data = Dataset(spark, args.data)
-    batch = data.version("api_responses")
-    _report(_collector(spark, args).collect(data.responses, data.places("countries"), batch), args)
+    _report(_collector(spark, args).catch_up(data.responses, data.places("countries")), args)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -184,8 +183,8 @@ def republish(spark: SparkSession, args: Arguments) -> DataFrame:
 def import_archive(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pack a bucket of single-record files into the archive, keeping what that already holds."""
     archive = Archive(spark, args.archive)
-    objects = archive.objects().unionByName(read_loose_objects(spark, args.bucket))
-    return recovery.compact_archive(objects, archive)
+    recovery.import_objects(read_loose_objects(spark, args.bucket), archive)
+    return recovery.archive_manifest(archive)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import as_utc, instant
+from stationflow.jobs.ledger import Ledger
 from stationflow.operators.responses import OK, stamp_responses, station_requests, with_outcome
 from stationflow.session import checkpoint
 from stationflow.sources import filesystem
@@ -18,6 +21,13 @@ from stationflow.sources.service import RUN, Transport
 from stationflow.sources.tables import Layout, Table
 from stationflow.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
+RETRY_DELAY_S = 60.0
+
+# Writes messages under a batch name. It raises if it is down, and may return some as turned away.
+Output = Callable[[DataFrame, str], DataFrame | None]
+
 _MESSAGE_COLUMNS = ("fetch_id", "station_id", "record_time", "archive_key", "message", "n_keys")
 _FAILURE_COLUMNS = ("fetch_id", "station_id", "fetched_at", "http_status", "body", "reasons")
 _FETCH_SCHEMA = (
@@ -56,12 +66,44 @@ def fetch_with_retry(
     return results
 
 
+def send_with_retry(
+    messages: DataFrame, output: Output, batch: str, retries: int = 1, retry_delay_s: float = 0.0
+) -> DataFrame:
+    """Offer messages to an output, and again what it failed to take; the last error is raised.
+
+    Returns every message once for each time that it was offered, with `try_no` from 1.
+    """
+    tries, part = [], batch
+    for try_no in range(1, retries + 2):
+        if tries:
+            time.sleep(retry_delay_s)
+        tries.append(messages.withColumn("try_no", F.lit(try_no)))
+        try:
+            messages = output(tries[-1], part)
+        except Exception:
+            if try_no > retries:
+                raise
+            logger.warning("try %d of batch %s failed", try_no, batch, exc_info=True)
+            continue
+        if messages is None or messages.isEmpty():
+            break
+        part = f"{batch}.{try_no + 1}"
+    return reduce(DataFrame.unionByName, tries)
+
+
+def upload(archive: Archive, messages: DataFrame, batch: str) -> None:
+    """Store each `message` under its `archive_key`."""
+    objects = messages.withColumnsRenamed({"archive_key": "object_key", "message": "body"})
+    archive.append(objects.withColumn("uploaded_at", F.current_timestamp()), batch)
+
+
 class Collector:
     """Feeds an archive and a topic from one fetch.
 
     Each batch is stamped once and stored in `folder` before anything is sent, so both outputs
-    get the same bytes. They are then served independently: if one fails the other is still
-    written, and repeating the batch sends only what is missing, without fetching again.
+    get the same bytes. They are then served independently, and each is retried once. If one stays
+    down the other is still written, and repeating the batch sends only what is missing, without
+    fetching again.
     """
 
     def __init__(self, folder: str, archive: Archive, topic: Topic):
@@ -71,29 +113,42 @@ class Collector:
         self.topic = topic
         self.fetches = Table(self.spark, f"{folder}/fetches", _FETCH_SCHEMA, _BY_USE)
 
-    def collect(self, responses: DataFrame, places: DataFrame, batch: str) -> DataFrame:
+    def collect(
+        self,
+        responses: DataFrame,
+        places: DataFrame,
+        batch: str,
+        retry_delay_s: float = RETRY_DELAY_S,
+    ) -> DataFrame:
         """Archive and publish the usable responses of stored stations; return the messages."""
-        return self._run(lambda: responses, places, batch)
+        return self._run(lambda: responses, places, batch, retry_delay_s)
+
+    def catch_up(self, responses: DataFrame, places: DataFrame) -> DataFrame:
+        """`collect` the responses whose `fetch_id` is new; returns all messages sent so far."""
+        ledger = Ledger(self.spark, f"{self.folder}/taken", "fetch_id")
+        ledger.apply(responses, lambda new, batch: self.collect(new, places, batch))
+        return self.fetches.read().where("usable").select(*_MESSAGE_COLUMNS)
 
     def poll(
         self,
         transport: Transport,
         places: DataFrame,
         scheduled_at: datetime,
-        retry_delay_s: float = 60.0,
+        retry_delay_s: float = RETRY_DELAY_S,
     ) -> DataFrame:
         """The scheduled run: one request per station, one retry, then as `collect`."""
         runs = station_requests(places).withColumn("scheduled_at", instant(scheduled_at))
         batch = f"poll-{as_utc(scheduled_at):%Y%m%dT%H%M%S}"
-        return self._run(
-            lambda: fetch_with_retry(runs, transport, retry_delay_s=retry_delay_s), places, batch
-        )
+        fetch = partial(fetch_with_retry, runs, transport, retry_delay_s=retry_delay_s)
+        return self._run(fetch, places, batch, retry_delay_s)
 
     def set_aside(self) -> DataFrame:
         """The responses that gave no message, with their bodies and reasons."""
         return self.fetches.read().where(~F.col("usable")).select(*_FAILURE_COLUMNS)
 
-    def _run(self, fetch: Callable[[], DataFrame], places: DataFrame, batch: str) -> DataFrame:
+    def _run(
+        self, fetch: Callable[[], DataFrame], places: DataFrame, batch: str, retry_delay_s: float
+    ) -> DataFrame:
         if not self.fetches.has_batch(batch):
             failed_body = F.when(F.col("reasons").isNotNull(), F.col("body"))
             stamped = stamp_responses(fetch(), places).withColumn("body", failed_body)
@@ -101,12 +156,13 @@ class Collector:
         messages = self.fetches.read_batch(batch).where("usable").select(*_MESSAGE_COLUMNS)
 
         errors = []
-        for output, send in {"archive": self._upload, "topic": self.topic.publish}.items():
+        outputs = {"archive": partial(upload, self.archive), "topic": self.topic.publish}
+        for output, send in outputs.items():
             receipt = f"{self.folder}/receipts/{batch}.{output}"
             if filesystem.exists(self.spark, receipt):
                 continue
             try:
-                send(messages, batch)
+                send_with_retry(messages, send, batch, retry_delay_s=retry_delay_s)
             except Exception as error:
                 error.add_note(f"while writing batch {batch} to the {output}")
                 errors.append(error)
@@ -115,7 +171,3 @@ class Collector:
         if errors:
             raise ExceptionGroup(f"batch {batch} was not delivered everywhere", errors)
         return messages
-
-    def _upload(self, messages: DataFrame, batch: str) -> None:
-        objects = messages.withColumnsRenamed({"archive_key": "object_key", "message": "body"})
-        self.archive.append(objects.withColumn("uploaded_at", F.current_timestamp()), batch)

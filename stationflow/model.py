@@ -197,4 +197,6 @@ RAW_INPUTS = {
     "api_responses": RESPONSE_SCHEMA,
     "station_intake": STATION_LINE_SCHEMA,
     "operation_intake": OPERATION_LINE_SCHEMA,
+    "quarantined_messages": MESSAGE_SCHEMA,
+    "late_stations": WEATHER_STATIONS.schema,
 }

@@ -31,6 +31,7 @@ from stationflow.plans.audits import (
     reconcile_archive_topic_table,
     refusal_rate_report,
     reporting_gaps,
+    service_forecast_errors,
     station_completeness,
     stuck_feed_runs,
     temperature_spikes,
@@ -39,8 +40,10 @@ from stationflow.plans.audits import (
 from stationflow.plans.collection import (
     collect_observations,
     collect_to_table,
+    collection_task_retries,
     fetch_with_retry,
     poll_live_stations,
+    poll_recorded_stations,
     station_requests,
 )
 from stationflow.plans.loading import (
@@ -48,9 +51,11 @@ from stationflow.plans.loading import (
     database_append,
     parse_messages,
     rejected_messages,
+    release_quarantined,
     stream_load_from_latest,
     stream_load_observations,
     stream_load_restart,
+    stream_to_database,
     typed_observations,
 )
 from stationflow.plans.models import (
@@ -78,6 +83,7 @@ from stationflow.plans.upkeep import (
     create_weather_tables,
     deduplicate_weather_data,
     export_observations,
+    quality_controlled_readings,
     refresh_daily_summary,
     register_cities,
     upsert_stations,
@@ -104,88 +110,4 @@ from stationflow.plans.weather import (
     wind_rose,
 )
 
-__all__ = [
-    "append_operations",
-    "approx_distinct_coverage",
-    "approx_flooding_stations",
-    "approx_weather_percentiles",
-    "archive_key_audit",
-    "assign_observation_ids",
-    "backfill_dropped_fields",
-    "calibration_effect",
-    "cast_loss_report",
-    "city_agreement",
-    "city_degree_days",
-    "city_neighbour_check",
-    "climate_clusters",
-    "collect_observations",
-    "collect_to_table",
-    "compact_archive",
-    "copied_feed_groups",
-    "create_weather_tables",
-    "daily_cycle_fit",
-    "daily_mean_wind",
-    "daily_station_summary",
-    "database_append",
-    "deduplicate_weather_data",
-    "equivalent_city_names",
-    "export_observations",
-    "fetch_failure_report",
-    "fetch_with_retry",
-    "geography_rollup",
-    "heat_and_frost_spells",
-    "hourly_series_filled",
-    "implausible_readings",
-    "late_message_report",
-    "latest_conditions",
-    "message_schema_drift",
-    "misdirected_stations",
-    "missing_icon_prediction",
-    "neighbour_correlation",
-    "network_outages",
-    "observation_staleness",
-    "observations_with_geography",
-    "observations_with_last_operation",
-    "operation_id_conflicts",
-    "operations_with_station",
-    "parse_messages",
-    "poll_live_stations",
-    "provider_tenures",
-    "rain_events",
-    "rain_nowcast",
-    "reconcile_archive_topic_table",
-    "recover_from_archive",
-    "refresh_daily_summary",
-    "refusal_rate_report",
-    "register_cities",
-    "rejected_messages",
-    "replay_archive",
-    "reporting_gaps",
-    "republish_unsent",
-    "rolling_day_stats",
-    "sensor_fault_scores",
-    "station_bias_estimate",
-    "station_completeness",
-    "station_requests",
-    "stream_country_hourly",
-    "stream_current_conditions",
-    "stream_deduplicate",
-    "stream_load_from_latest",
-    "stream_load_observations",
-    "stream_load_restart",
-    "stream_pressure_drop_alerts",
-    "stream_reporting_sessions",
-    "stream_silent_stations",
-    "stream_sliding_wind",
-    "stream_unarchived_messages",
-    "stuck_feed_runs",
-    "temperature_anomalies",
-    "temperature_forecast",
-    "temperature_spikes",
-    "twin_columns_filled",
-    "typed_observations",
-    "unknown_station_report",
-    "upsert_stations",
-    "warmest_cities",
-    "wind_rose",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

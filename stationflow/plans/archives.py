@@ -23,8 +23,7 @@ def replay_archive(
 ) -> DataFrame:
     """Lay the archive out as JSON files and replay a range of dates into typed observations."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    if work.archive.is_new():
-        work.archive.append(data.archived)
+    recovery.add_new_uploads(data.archived, work.archive)
     return recovery.replay_archive(work.archive, first, last)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators.records import with_typed_columns
-from stationflow.quality import coverage, delivery, keys, messages, neighbours, readings
+from stationflow.quality import coverage, delivery, keys, messages, neighbours, outlooks, readings
 from stationflow.sources.dataset import Dataset
 
 
@@ -140,3 +140,8 @@ def equivalent_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city with the first entry of the same place, ignoring case and accents."""
     data = Dataset(spark, data_dir)
     return keys.equivalent_city_names(data.read("cities"), data.stations)
+
+
+def service_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's own forecasts, which the collector discards, against what it reported later."""
+    return outlooks.forecast_errors(Dataset(spark, data_dir).responses)

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.functions.clock import current_hour
 from stationflow.jobs import collection
+from stationflow.jobs.drills import collect_through_outages
 from stationflow.model import TYPED_COLUMNS
 from stationflow.operators import responses
 from stationflow.plans.workspace import Workspace
 from stationflow.sources.dataset import Dataset
-from stationflow.sources.service import RUN, HttpTransport, RecordedTransport, Transport
+from stationflow.sources.service import (
+    RUN,
+    HttpTransport,
+    RecordedTransport,
+    ReplayTransport,
+    Transport,
+)
 from stationflow.streaming.loader import ObservationLoader
 
 
@@ -31,8 +38,16 @@ def collect_observations(
 ) -> DataFrame:
     """Stamp, archive and publish the recorded responses; returns the messages."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    batch = data.version("api_responses")
-    return work.collector.collect(data.responses, data.places("countries"), batch)
+    return work.collector.catch_up(data.responses, data.places("countries"))
+
+
+def collection_task_retries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Rehearse the recorded runs through outages of archive and topic; shows how far each got."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    service = RecordedTransport(data.responses)
+    return collect_through_outages(service, data.places("countries"), work.archive, work.topic)
 
 
 def poll_live_stations(
@@ -40,7 +55,7 @@ def poll_live_stations(
     data_dir: str,
     work_dir: str | None = None,
     transport: Transport | None = None,
-    retry_delay_s: float = 60.0,
+    retry_delay_s: float = collection.RETRY_DELAY_S,
 ) -> DataFrame:
     """Ask the live service about every station for this hour; archives and publishes the answers.
 
@@ -51,6 +66,14 @@ def poll_live_stations(
     return work.collector.poll(service, data.places("countries"), current_hour(), retry_delay_s)
 
 
+def poll_recorded_stations(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """This hour's poll without a network: each station gets its newest recorded answers."""
+    transport = ReplayTransport(Dataset(spark, data_dir).responses)
+    return poll_live_stations(spark, data_dir, work_dir, transport, retry_delay_s=0)
+
+
 def collect_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole flow: responses to archive and topic, then through the stream into the table."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)

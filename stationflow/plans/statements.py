@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the queries return, kept as independent checks on them.
 
-`sql/<query>.sql` states a query. It may name any file of `sql/shared` as if it were a table.
+`sql/<query>.sql` states a query. It may name another query, or any file of `sql/shared`, as if it
+were a table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def with_shared_tables(statement: str) -> str:
     """Put the shared tables that a statement needs, directly or not, in front of it."""
     shared = {
         source.name.removesuffix(".sql"): source.read_text(encoding="utf-8")
-        for source in (_FOLDER / "shared").iterdir()
+        for source in (*_FOLDER.iterdir(), *(_FOLDER / "shared").iterdir())
+        if source.is_file()
     }
     needed: dict[str, str] = {}
 

@@ -11,7 +11,9 @@ from stationflow.jobs.warehouse import Warehouse
 from stationflow.model import TABLES, WEATHER_DATA
 from stationflow.operators.constraints import accepted_messages
 from stationflow.plans.workspace import Workspace
+from stationflow.quality.control import CHECKED_SCHEMA, checked_readings
 from stationflow.sources.dataset import Dataset
+from stationflow.sources.tables import Table, by_date
 
 
 def create_weather_tables(
@@ -41,20 +43,32 @@ def deduplicate_weather_data(
     """Rewrite the observations with one row per station and time; shows where copies differed."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     removed = work.table("removed_copies", WEATHER_DATA.schema)
-    batch = data.version("weather_data")
-    return deduplicate(data.observations, work.path("weather_data"), removed, batch)
+    return deduplicate(data.observations, work.path("weather_data"), removed)
 
 
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store a daily summary of the observations, then merge the messages in as one batch."""
+    """Store a daily summary of the observations, then merge in the messages not yet seen."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     summary = DailySummary(spark, work.path("daily_summary"))
     summary.add(data.observations, "stored")
-    batch = data.version("weather_messages")
-    summary.add(accepted_messages(data.messages, data.stations), batch)
-    return summary.changes_since(batch)
+
+    def merge(messages: DataFrame, batch: str) -> DataFrame:
+        summary.add(accepted_messages(messages, data.stations), batch)
+        return summary.changes_since(batch)
+
+    return work.ledger("daily_summary", "msg_offset").apply(data.messages, merge)
+
+
+def quality_controlled_readings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish the hourly readings with every value that fails a check blanked, and say why."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    table = Table(spark, work.path("checked_readings"), CHECKED_SCHEMA, by_date("record_hour"))
+    table.replace(checked_readings(data.observations, data.places()))
+    return table.read().drop("record_date")
 
 
 def approx_distinct_coverage(
@@ -70,35 +84,32 @@ def approx_distinct_coverage(
 def register_cities(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the cities that station lines name but the geography lacks; returns the new rows."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    return intake.register_cities(
+    countries, cities = data.read("countries"), work.copy_of(data, "cities")
+    refusals = work.table("refused/city_lines", intake.REFUSED_STATION_LINE_SCHEMA)
+    return work.ledger("city_lines", "line_no").apply(
         data.read("station_intake"),
-        data.read("countries"),
-        work.copy_of(data, "cities"),
-        work.table("refused/city_lines", intake.REFUSED_STATION_LINE_SCHEMA),
-        data.version("station_intake"),
+        lambda lines, batch: intake.register_cities(lines, countries, cities, refusals, batch),
     )
 
 
 def upsert_stations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert or update stations from hand-entered lines; returns the resulting table."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    return intake.upsert_stations(
+    places = data.read("cities"), data.read("countries")
+    stations = work.copy_of(data, "weather_stations")
+    refusals = work.table("refused/station_lines", intake.REFUSED_STATION_LINE_SCHEMA)
+    return work.ledger("station_lines", "line_no").apply(
         data.read("station_intake"),
-        data.read("cities"),
-        data.read("countries"),
-        work.copy_of(data, "weather_stations"),
-        work.table("refused/station_lines", intake.REFUSED_STATION_LINE_SCHEMA),
-        data.version("station_intake"),
+        lambda lines, batch: intake.upsert_stations(lines, *places, stations, refusals, batch),
     )
 
 
 def append_operations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load hand-entered lines into the operation log; returns every line's outcome."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    return intake.append_operations(
+    log = work.copy_of(data, "station_operation")
+    refusals = work.table("refused/operation_lines", intake.REFUSED_OPERATION_LINE_SCHEMA)
+    return work.ledger("operation_lines", "line_no").apply(
         data.read("operation_intake"),
-        data.stations,
-        work.copy_of(data, "station_operation"),
-        work.table("refused/operation_lines", intake.REFUSED_OPERATION_LINE_SCHEMA),
-        data.version("operation_intake"),
+        lambda lines, batch: intake.append_operations(lines, data.stations, log, refusals, batch),
     )

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from stationflow.jobs.collection import Collector
+from stationflow.jobs.ledger import Ledger
 from stationflow.session import scratch_folder
 from stationflow.sources.archive import Archive
 from stationflow.sources.dataset import Dataset
@@ -35,6 +36,9 @@ class Workspace:
     def table(self, name: str, schema: str) -> Table:
         return Table(self.spark, self.path(name), schema)
 
+    def ledger(self, job: str, key: str) -> Ledger:
+        return Ledger(self.spark, self.checkpoint(job), key)
+
     def copy_of(self, data: Dataset, name: str) -> Table:
         """This folder's own copy of a model table, made on first use."""
         table = model_table(self.spark, self.folder, name)

@@ -6,9 +6,12 @@ with one folder per date.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,16 @@ from stationflow.functions.clock import utc_date
 from stationflow.functions.text import archive_key_time
 from stationflow.model import ARCHIVE_SCHEMA
 from stationflow.operators.records import with_typed_columns
+from stationflow.session import materialize
 from stationflow.sources import filesystem
-from stationflow.sources.tables import Commit, Layout, Table
-from stationflow.sources.topics import stream_files
+from stationflow.sources.tables import Commit, Layout
+from stationflow.sources.topics import StreamedTable
 
 ARCHIVE_COLUMNS = ("object_key", "uploaded_at", "body")
 UNDATED = "undated"
 
+_LISTING = "object_key string, changed_ns bigint, is_file boolean"
+
 
 def _key_date() -> Column:
     return F.coalesce(utc_date(archive_key_time("object_key")).cast("string"), F.lit(UNDATED))
@@ -34,7 +40,7 @@ BY_RECORD = Layout("record_date", "date", lambda: utc_date("record_time"), split
 BY_KEY = Layout("date_folder", "string", _key_date, split_by="body")
 
 
-class Archive(Table):
+class Archive(StreamedTable):
     """A table of `object_key`, `uploaded_at` and `body` in JSON Lines.
 
     `layout` applies to a new archive. An existing one keeps the layout that it was written in.
@@ -66,9 +72,7 @@ class Archive(Table):
 
     def stream(self) -> DataFrame:
         """The objects as a stream of uploads."""
-        return stream_files(
-            self.spark, self.path, ARCHIVE_SCHEMA, self.file_format, **self.file_options
-        )
+        return self.stream_rows(ARCHIVE_SCHEMA)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         if self.layout == BY_RECORD and not {"record_time", "record_date"} & set(rows.columns):
@@ -83,16 +87,36 @@ class Archive(Table):
 
 
 def read_loose_objects(spark: SparkSession, bucket: str) -> DataFrame:
-    """Read a bucket or folder with one file per record as archive rows, keyed by relative path."""
-    root = filesystem.qualified(spark, bucket).rstrip("/")
-    # Keys hold colons, for which the checksumming local file system cannot build a side file.
-    plain_local_files = {
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    }
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **plain_local_files)
-    return reader.load(root).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("body"),
+    """Read a bucket or folder with one file per record as archive rows, keyed by relative path.
+
+    Tasks list the folders, level by level, and read the files. Spark's own readers would list them
+    all in one process, and pass over empty files and names that begin with `_` or `.`.
+    """
+    system, root = filesystem.for_tasks(filesystem.qualified(spark, bucket).rstrip("/"))
+    tasks = spark.sparkContext.defaultParallelism
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch["object_key"].to_pylist():
+                if entries := system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"))):
+                    keys = [entry.path[len(root) + 1 :] for entry in entries]
+                    times = [entry.mtime_ns or 0 for entry in entries]
+                    kinds = [entry.is_file for entry in entries]
+                    yield pa.record_batch({"object_key": keys, "changed_ns": times, "is_file": kinds})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = []
+            for key in batch["object_key"].to_pylist():
+                with system.open_input_stream(f"{root}/{key}", compression=None) as file:
+                    bodies.append(file.read())
+            yield batch.append_column("body", pa.array(bodies, pa.binary()))
+
+    levels, folders = [], spark.sql("SELECT '' AS object_key")
+    while not folders.isEmpty():
+        levels.append(materialize(folders.repartition(tasks).mapInArrow(list_folders, _LISTING)))
+        folders = levels[-1].where("NOT is_file")
+    files = reduce(DataFrame.union, levels).where("is_file").repartition(tasks, "object_key")
+    return files.mapInArrow(read_files, f"{_LISTING}, body binary").selectExpr(
+        "object_key", "timestamp_micros(changed_ns div 1000) AS uploaded_at", "string(body) AS body"
     )

@@ -147,10 +147,18 @@ class DatabaseTable:
         Each task commits on its own, so delivery is at least once: a task or batch that runs
         again after its commit inserts its rows again.
         """
-        values = conform(rows, self._schema).drop("id")
+        self._append(conform(rows, self._schema).drop("id"))
+
+    def insert_with_ids(self, rows: DataFrame) -> None:
+        """Append rows that bring their own `id`."""
+        self._append(conform(rows, self._schema))
+
+    def _append(self, values: DataFrame) -> None:
         values = values.withColumns({name: to_wall_clock(name) for name in self._times})
         options = self._options(batchsize=self.database.batch_size)
-        values.write.format("jdbc").options(**options).mode("append").save()
+        # Without a shuffle, all the work before the write would shrink to as few tasks.
+        dealt = values.repartition(self.database.connections)
+        dealt.write.format("jdbc").options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of `id`."""
@@ -189,8 +197,8 @@ class DatabaseTable:
         return self.database.spark.read.format("jdbc").options(**self._options(**extra)).load()
 
 
-def in_process_database(spark: SparkSession) -> Database:
-    """A new, empty Derby database in the memory of a local session. It opens no port.
+def in_process_database(spark: SparkSession, name: str | None = None) -> Database:
+    """A Derby database in the memory of a local session, new unless named. It opens no port.
 
     Executors in other processes cannot see it; a cluster needs the address of a real database.
     """
@@ -199,4 +207,4 @@ def in_process_database(spark: SparkSession) -> Database:
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Concurrent inserts time out on Derby's default reserve of a hundred ids.
     system.setProperty("derby.language.sequence.preallocator", "100000")
-    return Database(spark, f"jdbc:derby:memory:weather_{uuid.uuid4().hex};create=true")
+    return Database(spark, f"jdbc:derby:memory:{name or uuid.uuid4().hex};create=true")

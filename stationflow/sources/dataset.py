@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.model import RAW_INPUTS, TABLES
 from stationflow.operators.geography import station_places
-from stationflow.operators.partitions import next_id, spread
 from stationflow.session import configure
 from stationflow.sources import filesystem
 from stationflow.sources.archive import Archive
@@ -32,7 +32,7 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        """One of the six model tables or five raw inputs."""
+        """One of the six model tables or of the raw inputs."""
         if is_jdbc(self.folder):
             return Database.from_environment(self.spark, self.folder).table(TABLES[name]).read()
         schema = TABLES[name].schema if name in TABLES else RAW_INPUTS[name]
@@ -61,15 +61,15 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        return spread(self.read("weather_messages"))
+        return self.read("weather_messages")
 
     @property
     def archived(self) -> DataFrame:
-        return spread(self.read("raw_archive"))
+        return self.read("raw_archive")
 
     @property
     def responses(self) -> DataFrame:
-        return spread(self.read("api_responses"))
+        return self.read("api_responses")
 
     @property
     def topic(self) -> FolderTopic:
@@ -88,12 +88,10 @@ class Dataset:
         return station_places(*map(self.read, _HIERARCHY[: _HIERARCHY.index(up_to) + 1]))
 
     def version(self, *names: str) -> str:
-        """A batch name for some tables that changes when their files do or rows are added."""
-        if is_jdbc(self.folder):
-            states = [next_id(self.read(name)) for name in names]
-        else:
-            states = [filesystem.describe(self.spark, self._path(name)) for name in names]
-        return "input-" + hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+        """A batch name for some tables that depends on their rows alone, not on their files."""
+        hashes = (self.read(name).select(F.xxhash64(F.lit(name), "*").alias("row")) for name in names)
+        total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("row").cast("decimal(20)")))
+        return f"input-{total.first()[0] or 0}"
 
     def create_views(self) -> None:
         """Give the session's SQL a view of every table that is there, under the table's name."""

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_ATOMIC_RENAMES = ("file", "hdfs", "viewfs")
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -14,6 +19,26 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def for_tasks(path: str) -> tuple[FileSystem, str]:
+    """Find a path, written as for Hadoop, with PyArrow, which Python tasks can use."""
+    local = re.sub("^file:(//)?", "", path)
+    if "://" not in local:
+        return LocalFileSystem(), local
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def renames_at_once(spark: SparkSession, path: str) -> bool:
+    """Whether a folder that is renamed there appears whole or not at all."""
+    return qualified(spark, path).partition(":")[0] in _ATOMIC_RENAMES
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -26,14 +51,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def describe(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    """A file or folder's full name, time of last change, number of files and size in bytes."""
-    system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    name = status.getPath().toString()
-    return name, status.getModificationTime(), content.getFileCount(), content.getLength()
-
-
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the entries of `folder` that match a glob pattern."""
     system, location = _locate(spark, f"{folder}/{pattern}")

@@ -61,6 +61,20 @@ class RecordedTransport:
         return runs.join(answers.select(*RUN, "fetch_id", "fetched_at", "http_status", "body"), RUN)
 
 
+@dataclass(frozen=True)
+class ReplayTransport:
+    """Answers a station's calls, whenever they are made, as its newest recorded run was."""
+
+    responses: DataFrame
+
+    def call(self, runs: DataFrame, call_no: int) -> DataFrame:
+        newest = self.responses.groupBy("station_id").agg(F.max("scheduled_at").alias("scheduled_at"))
+        answers = RecordedTransport(self.responses).call(newest, call_no)
+        replies = runs.join(answers.select("station_id", "http_status", "body"), "station_id", "left")
+        stamps = {"fetched_at": F.current_timestamp(), "fetch_id": F.xxhash64(*RUN, F.lit(call_no))}
+        return replies.withColumns(stamps)
+
+
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
     """The status and body of a GET request, whatever the status is."""
     try:

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder `commit=<number>-<first>-<batch>` and counts once Spark has put
 its `_SUCCESS` marker there. It takes the place of the commits numbered `first` and above: none
-for an append, all for a replacement. Nothing is renamed, overwritten or removed, so a failed
-write leaves the table as it was, also on an object store. A table has one writer at a time.
+for an append, all for a replacement. Nothing is overwritten or removed, so a failed write leaves
+the table as it was, also on an object store. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ import logging
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import date
 from itertools import takewhile
@@ -34,6 +36,21 @@ logger = logging.getLogger(__name__)
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER_PARTS = 8
 
+_own_listings: ContextVar[dict[str, list[Commit]]] = ContextVar("own_listings")
+
+
+@contextmanager
+def sole_writer(listings: dict[str, list[Commit]]) -> Iterator[None]:
+    """Keep in `listings` the commits of the tables that this block writes.
+
+    A stream passes the same dict for every batch, and so lists its tables once per start.
+    """
+    token = _own_listings.set(listings)
+    try:
+        yield
+    finally:
+        _own_listings.reset(token)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -109,6 +126,10 @@ class Table:
         """Whether a write of that name has finished."""
         return bool(self._written_as(batch))
 
+    def batches(self) -> list[str]:
+        """The names of all finished writes, oldest first."""
+        return [commit.batch for commit in self._attempts() if self._has_finished(commit)]
+
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
         return not self._live()
@@ -166,6 +187,8 @@ class Table:
         return f"{self.path}/commit={commit.name}"
 
     def _attempts(self) -> list[Commit]:
+        if (known := _own_listings.get({}).get(self.path)) is not None:
+            return known
         folders = filesystem.matching_names(self.spark, self.path, "[!_.]*")
         if foreign := [name for name in folders if not name.startswith("commit=")]:
             raise ValueError(f"{self.path} holds {foreign[0]}, which is no part of a table")
@@ -221,9 +244,17 @@ class Table:
         arranged = self._arrange(self._shape(rows), sort=commit.first == 0)
         writer = arranged.write.format(self.file_format).options(**options)
         folders = self.layout.column if self.layout else None
-        writer.save(self._folder(commit), mode="errorifexists", partitionBy=folders)
+        if (listings := _own_listings.get(None)) is not None:
+            listings.setdefault(self.path, self._attempts()).append(commit)
+        with self._new_folder(commit) as folder:
+            writer.save(folder, mode="errorifexists", partitionBy=folders)
         logger.info("wrote %s", self._folder(commit))
 
+    @contextmanager
+    def _new_folder(self, commit: Commit) -> Iterator[str]:
+        """Where Spark is to write a commit's files."""
+        yield self._folder(commit)
+
     def _shape(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns, with the layout's column derived if they lack it."""
         if self.layout and self.layout.column not in rows.columns:
@@ -327,6 +358,11 @@ class MergedTable(Table):
         return conform(self.combine(rows) if len(commits) > 1 else rows, self.schema)
 
 
+def folded_log(spark: SparkSession, path: str, schema: str, layout: Layout) -> MergedTable:
+    """A table where `merge` just adds rows, and that stays in few folders however often it does."""
+    return MergedTable(spark, path, schema, lambda rows: rows, layout)
+
+
 class KeyedTable(MergedTable):
     """A table with one row per key, where `merge` is an upsert.
 

@@ -6,7 +6,10 @@ publish that fails half way and is retried may send some messages twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Literal, Protocol, get_args
 
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from stationflow.model import MESSAGE_SCHEMA
 from stationflow.operators.partitions import next_id
 from stationflow.sources import filesystem
-from stationflow.sources.tables import Table
+from stationflow.sources.tables import Commit, Table, has_commits, quoted
 
 Start = Literal["latest", "earliest"]
 
@@ -24,6 +27,8 @@ Start = Literal["latest", "earliest"]
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 
+_FILE = "_metadata.file_path"
+
 
 class Topic(Protocol):
     """What jobs need from a topic."""
@@ -50,12 +55,65 @@ def stream_files(
     if "maxFilesPerTrigger" not in options:
         portion = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         options.setdefault("maxBytesPerTrigger", portion)
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    options.setdefault("maxFileAge", "1000000d")
     parent, _, name = filesystem.qualified(spark, path).rpartition("/")
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # Spark takes a plain path for an existing folder, whereas a pattern may match anything.
     return reader.format(file_format).load(f"{parent}/{name[:-1]}[{name[-1]}]")
 
 
+def _without_files(rows: DataFrame, part_of_path: str, values: Sequence[str]) -> DataFrame:
+    """Leave out files by an expression of their path. Spark does not even open them."""
+    listed = ", ".join(map(quoted, values))
+    return rows.where(f"{part_of_path} NOT IN ({listed})") if values else rows
+
+
+class StreamedTable(Table):
+    """A table that is also read as a stream, which takes every file as soon as it sees it.
+
+    A commit is therefore written out of sight and then renamed. An object store cannot do that; a
+    stream that is running there may see files of a write that dies while Spark commits it.
+    """
+
+    def stream_rows(self, schema: str, **options: object) -> DataFrame:
+        """The present content and all later writes. Plain files in the folder count as content."""
+        options = {**self.file_options, **options}
+        rows = stream_files(self.spark, self.path, schema, self.file_format, **options)
+        if not has_commits(self.spark, self.path):
+            return rows
+        attempts, live = self._attempts(), set(self._live())
+        # Where commits are written in place, the newest may be about to finish.
+        settled = attempts if filesystem.renames_at_once(self.spark, self.path) else attempts[:-1]
+        commit = f"regexp_extract({_FILE}, '/commit=([^/]+)/')"
+        return _without_files(rows, commit, [c.name for c in settled if c not in live])
+
+    @contextmanager
+    def _new_folder(self, commit: Commit) -> Iterator[str]:
+        if filesystem.renames_at_once(self.spark, self.path):
+            yield (draft := f"{self.path}/_draft-{uuid.uuid4().hex}")
+            filesystem.rename(self.spark, draft, self._folder(commit))
+        else:
+            yield self._folder(commit)
+
+
+class _MessageLog(StreamedTable):
+    def next_offset(self) -> int:
+        """One more than the greatest offset. It is noted in the newest commit, so that the next
+        call reads only what came after."""
+        notes = {commit: f"{self._folder(commit)}/_next_offset" for commit in self._live()[::-1]}
+        unread, offset = [], 1
+        for commit, note in notes.items():
+            if filesystem.exists(self.spark, note):
+                offset = int(filesystem.read_text(self.spark, note))
+                break
+            unread.append(commit)
+        if unread:
+            offset = max(offset, next_id(self._resolve(unread), "msg_offset"))
+            filesystem.write_text(self.spark, notes[unread[0]], str(offset))
+        return offset
+
+
 class FolderTopic:
     """A topic kept as Parquet files. `options`, such as `maxFilesPerTrigger`, go to the stream."""
 
@@ -63,27 +121,25 @@ class FolderTopic:
         self.spark = spark
         self.path = path
         self.options = options
-        self._log = Table(spark, path, MESSAGE_SCHEMA)
+        self._log = _MessageLog(spark, path, MESSAGE_SCHEMA)
 
     def read(self) -> DataFrame:
-        if not filesystem.exists(self.spark, self.path):
+        if not filesystem.exists(self.spark, self.path) or has_commits(self.spark, self.path):
             return self._log.read()
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, checkpoint: str, start: Start = "latest") -> DataFrame:
         _check_start(start)
-        messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, **self.options)
-        position = f"{checkpoint}/topic_start"
-        if not filesystem.exists(self.spark, position):
-            backlog_end = self._newest_file_time() if start == "latest" else 0
-            filesystem.write_text(self.spark, position, str(backlog_end))
-        if backlog_end := int(filesystem.read_text(self.spark, position)):
-            written = F.unix_micros("_metadata.file_modification_time")
-            return messages.where(written > backlog_end)
-        return messages
+        # The backlog is known by its files' names, so a later file counts whatever its time.
+        note = f"{checkpoint}/skipped_files.json"
+        if not filesystem.exists(self.spark, note):
+            backlog = self._files() if start == "latest" else []
+            filesystem.write_text(self.spark, note, json.dumps(backlog))
+        messages = self._log.stream_rows(MESSAGE_SCHEMA, **self.options)
+        return _without_files(messages, _FILE, json.loads(filesystem.read_text(self.spark, note)))
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        offset = next_id(self.read(), "msg_offset") + F.monotonically_increasing_id()
+        offset = self._log.next_offset() + F.monotonically_increasing_id()
         rows = messages.select(
             offset.alias("msg_offset"),
             F.current_timestamp().alias("published_at"),
@@ -95,12 +151,11 @@ class FolderTopic:
         """Add messages of another topic, keeping their offsets and publication times."""
         self._log.append(messages, batch)
 
-    def _newest_file_time(self) -> int:
-        """When the newest file was written, in microseconds; 0 without files."""
+    def _files(self) -> list[str]:
         if not filesystem.exists(self.spark, self.path):
-            return 0
+            return []
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0
+        return [path for (path,) in files.select(_FILE).collect()]
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from stationflow.model import STAMP
 from stationflow.operators.joins import lookup
 from stationflow.operators.records import stamped
 from stationflow.session import cached
-from stationflow.sources.tables import KeyedTable, Table, by_date
-from stationflow.streaming.job import StreamJob, touched_days
+from stationflow.sources.tables import KeyedTable, by_date, folded_log
+from stationflow.streaming.job import StreamJob, stored_like
 
 _UPLOAD_SCHEMA = "station_id bigint, record_time timestamp, uploaded_at timestamp"
 _MESSAGE_SCHEMA = (
@@ -40,9 +40,9 @@ class BackupWatch(StreamJob):
         self.uploads = uploads
         self.tolerance = tolerance
         layout = by_date("record_time")
-        self.seen_uploads = Table(spark, f"{folder}/uploads", _UPLOAD_SCHEMA, layout)
+        self.seen_uploads = folded_log(spark, f"{folder}/uploads", _UPLOAD_SCHEMA, layout)
         self.unarchived = KeyedTable(
-            spark, f"{folder}/unarchived", _MESSAGE_SCHEMA, ["msg_offset"], layout
+            spark, f"{folder}/unarchived", _MESSAGE_SCHEMA, ["msg_offset", *STAMP], layout
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -51,16 +51,16 @@ class BackupWatch(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(stamped(rows, "payload").drop("payload", "record")) as events:
-            days = touched_days(events)
             is_upload = F.col("msg_offset").isNull()
-            self.seen_uploads.append(events.where(is_upload), batch)
+            self.seen_uploads.merge(events.where(is_upload), batch)
 
             arrived = events.where(~is_upload).select(*_MESSAGE_COLUMNS)
-            listed = self.unarchived.read_days(days).select(*_MESSAGE_COLUMNS)
+            listed = stored_like(self.unarchived, events).select(*_MESSAGE_COLUMNS)
             open_messages = arrived.withColumn("listed", F.lit(False)).union(
                 listed.withColumn("listed", F.lit(True))
             )
-            judged = with_backup(open_messages, self.seen_uploads.read_days(days), self.tolerance)
+            uploads = stored_like(self.seen_uploads, events)
+            judged = with_backup(open_messages, uploads, self.tolerance)
             changes = judged.where(F.col("listed") == F.col("backed_up"))
             self.unarchived.merge(changes.withColumnRenamed("backed_up", "deleted"), batch)
 

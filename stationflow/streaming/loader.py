@@ -15,8 +15,8 @@ from stationflow.operators.constraints import (
 )
 from stationflow.operators.joins import with_parent
 from stationflow.session import cached, checkpoint
-from stationflow.sources.tables import ObservationStore, Table, by_date
-from stationflow.streaming.job import Dimension, StreamJob, touched_days
+from stationflow.sources.tables import ObservationStore, Table, by_date, folded_log
+from stationflow.streaming.job import Dimension, StreamJob, stored_like
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, station_id bigint, reasons string"
 
@@ -83,19 +83,19 @@ def _stop_at_refusal(checked: DataFrame) -> None:
 class DistinctLoader(StreamJob):
     """Loads each distinct typed record once, however late its copies come.
 
-    The table is its own memory: a batch is compared with the stored rows of its dates.
+    The table is its own memory: a batch is compared with the stored rows of its stamps.
     """
 
     def __init__(self, spark: SparkSession, path: str, stations: Dimension):
         self.stations = stations
-        self.table = Table(spark, path, TYPED_SCHEMA, by_date("record_time"))
+        self.table = folded_log(spark, path, TYPED_SCHEMA, by_date("record_time"))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         typed = accepted_messages(rows, stations=None).select(*TYPED_COLUMNS)
         with cached(with_parent(typed.distinct(), "station_id", self.stations())) as records:
-            seen = self.table.read_days(touched_days(records))
-            same = [records[name].eqNullSafe(seen[name]) for name in TYPED_COLUMNS]
-            self.table.append(records.join(seen, same, "left_anti"), batch)
+            seen = stored_like(self.table, records).alias("seen")
+            same = [F.expr(f"new.{name} <=> seen.{name}") for name in TYPED_COLUMNS]
+            self.table.merge(records.alias("new").join(seen, same, "left_anti"), batch)
 
     def read(self) -> DataFrame:
         """The records loaded so far."""

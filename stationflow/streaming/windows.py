@@ -14,8 +14,8 @@ from stationflow.operators.geography import with_place
 from stationflow.operators.joins import with_parent
 from stationflow.operators.rollups import Rollup, count, maximum, total
 from stationflow.session import cached
-from stationflow.sources.tables import MergedTable, Table, by_date
-from stationflow.streaming.job import Dimension, StreamJob
+from stationflow.sources.tables import MergedTable, Table, by_date, folded_log
+from stationflow.streaming.job import Dimension, StreamJob, stored_like
 from stationflow.streaming.loader import PROVENANCE_SCHEMA
 
 
@@ -27,7 +27,8 @@ class CountryHourly(StreamJob):
     """Hourly figures per country from the messages that were published in time.
 
     A message published before its `record_time` or more than `max_delay` after it goes to
-    `untimely`. The figures are stored per station, which keeps the station count exact.
+    `untimely`. `table` holds the figures. `heard` remembers which stations an hour has had, so that
+    a batch adds only new ones to the count.
     """
 
     COUNTRY = {"country_id": "bigint", "country_name": "string"}
@@ -41,6 +42,15 @@ class CountryHourly(StreamJob):
         },
     )
 
+    BY_COUNTRY = Rollup(
+        keys={"country_id": "bigint", "window_start": "timestamp", "record_date": "date"},
+        figures={
+            **ROLLUP.figures,
+            "country_name": maximum("country_name", "string"),
+            "n_stations": count("station_id"),
+        },
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -50,8 +60,9 @@ class CountryHourly(StreamJob):
     ):
         self.places = places
         self.max_delay = max_delay
-        located = Rollup({**self.COUNTRY, **self.ROLLUP.keys}, self.ROLLUP.figures)
-        self.table = _window_table(spark, f"{folder}/figures", located)
+        self.table = _window_table(spark, f"{folder}/country_hours", self.BY_COUNTRY)
+        heard_schema = "station_id bigint, window_start timestamp, country_id bigint"
+        self.heard = folded_log(spark, f"{folder}/heard", heard_schema, by_date("window_start"))
         untimely_schema = f"{PROVENANCE_SCHEMA}, {TYPED_SCHEMA}, reasons string"
         self.untimely = Table(spark, f"{folder}/untimely", untimely_schema)
 
@@ -67,21 +78,28 @@ class CountryHourly(StreamJob):
                     "record_date": utc_date("record_time"),
                 }
             )
-            figures = self.ROLLUP.summarise(timely)
-            self.table.merge(with_place(figures, places, *self.COUNTRY), batch)
+            with cached(with_place(self.ROLLUP.summarise(timely), places, *self.COUNTRY)) as figures:
+                self._add(figures, batch)
+
+    def _add(self, figures: DataFrame, batch: str) -> None:
+        """Merge station hours into their countries'. `heard` comes last, for a batch run again."""
+        keys = ["station_id", "window_start", "country_id"]
+        known = stored_like(self.heard, figures, "window_start")
+        counted = known.select(*keys, F.lit(0).alias("n_stations"))
+        figures = figures.join(counted, keys, "left").fillna({"n_stations": 1})
+        self.table.merge(self.BY_COUNTRY.combine(figures), batch)
+        self.heard.merge(figures.where("n_stations = 1"), batch)
 
     def read(self) -> DataFrame:
         """One row per country and hour."""
-        return (
-            self.table.read()
-            .groupBy("country_id", "window_start")
-            .agg(
-                F.max("country_name").alias("country_name"),
-                F.sum("n_messages").alias("n_messages"),
-                F.count_distinct("station_id").alias("n_stations"),
-                F.try_divide(F.sum("temp_sum"), F.sum("n_temps")).alias("mean_temp_c"),
-                F.max("max_wind_kmph").alias("max_wind_kmph"),
-            )
+        return self.table.read().select(
+            "country_id",
+            "window_start",
+            "country_name",
+            "n_messages",
+            "n_stations",
+            F.try_divide("temp_sum", "n_temps").alias("mean_temp_c"),
+            "max_wind_kmph",
         )
 
 

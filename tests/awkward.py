@@ -52,6 +52,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "api_responses": _responses(rng),
         "station_intake": _station_lines(rng),
         "operation_intake": _operation_lines(rng),
+        "quarantined_messages": messages[::2],
+        "late_stations": [(UNKNOWN, "Late mast", 1), (HOT, "Known mast", 1)],
     }
 
 
@@ -143,13 +145,22 @@ def _messages_and_uploads(rng: random.Random) -> tuple[list[tuple], list[tuple]]
     return [(offset, *row) for offset, row in zip(offsets, sent)], uploads
 
 
+def _outlook(rng: random.Random) -> object:
+    hours = [*range(-1, 25), "21", " 22.9", "1e1", None]
+    steps = [{"hour": rng.choice(hours), "tempC": rng.choice(WHOLES)} for _ in range(12)]
+    days = [str(STREAM_START.date() + timedelta(days=ahead)) for ahead in (0, 0, 1)]
+    listed = [{"day": day, "steps": rng.sample(steps, 6)} for day in [*days, "2024-3-9", None]]
+    return rng.choice([listed] * 5 + [[5, {"day": days[2], "steps": [7]}, *listed], None, "none"])
+
+
 def _responses(rng: random.Random) -> list[tuple]:
     rows = []
     for fetch_id in rng.sample(range(5000), 240):
         conditions = _conditions(rng) | rng.choice([{}, {"station_id": 4, "record_time": "old"}])
         listed = rng.choice([[conditions]] * 6 + [[conditions, 5], [5, conditions], [], conditions])
         echo = rng.choice(ECHOES)
-        body = json.dumps({"data": {"request": [{"query": echo}], "current_condition": listed}})
+        data = {"request": [{"query": echo}], "current_condition": listed}
+        body = json.dumps({"data": data | {"outlook": _outlook(random.Random(fetch_id))}})
         body = rng.choice([body] * 12 + [None, "", "<html>", "null", "[1]", body[:-1], body + "}"])
         scheduled = STREAM_START + timedelta(hours=rng.randrange(9))
         fetched = scheduled + timedelta(seconds=rng.choice([0.5, 59.999999, 3600]))

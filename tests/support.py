@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -58,7 +59,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 
 def write_dataset(folder: Path, **tables: list) -> str:
-    """Write all eleven tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -126,3 +127,22 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(same, got, wanted)), f"{got} != {wanted}"
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows an action reads from files, and how many it shuffles."""
+    context = spark.sparkContext
+
+    def stages() -> dict[int, tuple[int, int]]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        listed = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        newest_first, found = listed.iterator(), {}
+        while newest_first.hasNext() and (stage := newest_first.next()).stageId() >= first:
+            found[stage.stageId()] = stage.inputRecords(), stage.shuffleWriteRecords()
+        return found
+
+    first = context._jsc.sc().dagScheduler().nextStageId()
+    action()
+    read, shuffled = zip(*stages().values())
+    return sum(read), sum(shuffled)

@@ -162,3 +162,25 @@ def test_the_live_poll_says_what_it_lacks(spark, awkward, monkeypatch):
         plans.poll_live_stations(spark, awkward)
     with pytest.raises(ValueError, match="HTTP"):
         HttpTransport("file:///etc/hosts", KEY)
+
+
+def test_an_output_that_fails_once_is_retried_alone(collector, transport, places, monkeypatch):
+    publish, tries = collector.topic.publish, []
+
+    def flaky(messages, batch: str) -> None:
+        tries.append(batch)
+        if len(tries) == 1:
+            raise ConnectionError("the topic is down")
+        publish(messages, batch)
+
+    monkeypatch.setattr(collector.topic, "publish", flaky)
+    collector.poll(transport, places, at(), retry_delay_s=0)
+    assert len(tries) == 2
+    assert collector.topic.read().count() == collector.archive.objects().count() == 2
+
+
+def test_a_message_spells_numbers_as_the_service_did(spark, collector, places):
+    numbers = f"[1e400,{'123456789' * 5},1.50,-0,7]"
+    text = body(x=None).replace("null", numbers)
+    responses = frame(spark, "api_responses", [(1, 2, at(), 1, at(), 200, text)])
+    assert f'"x":{numbers}' in collector.collect(responses, places, "once").first().message

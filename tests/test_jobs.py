@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +166,37 @@ def test_sketches_of_parts_give_the_estimates_of_the_whole(spark, data, work):
         name = "negative" if "<" in part else "others"
         sketches.add(data.observations.where(part), data.places("countries"), name)
     assert_same_rows(sketches.estimates(), plans.approx_distinct_coverage(spark, data.folder))
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "output"),
+    [
+        ("refresh_daily_summary", "weather_messages", "daily_summary"),
+        ("collect_to_table", "api_responses", "weather_data"),
+        ("upsert_stations", "station_intake", "weather_stations"),
+        ("append_operations", "operation_intake", "refused/operation_lines"),
+        ("replay_archive", "raw_archive", "raw_archive"),
+    ],
+)
+def test_rewritten_input_applies_only_its_new_rows(spark, awkward, tmp_path, query, source, output):
+    folder = shutil.copytree(awkward, tmp_path / "input")
+    whole = pq.read_table(folder / f"{source}.parquet")
+
+    def run(rows, work: str) -> int:
+        pq.write_table(rows, folder / f"{source}.parquet")
+        result = getattr(plans, query)(spark, str(folder), f"{tmp_path}/{work}")
+        if query == "refresh_daily_summary":
+            return result.agg(F.sum("n_rows")).first()[0]
+        written = Dataset(spark, f"{tmp_path}/{work}")
+        if query == "append_operations":
+            refused = Table(spark, f"{written.folder}/{output}", "line_no bigint")
+            return written.operations.count() + refused.read().count()
+        return written.read(output).count()
+
+    part, grown, touched = (run(rows, "steps") for rows in (whole[:100], whole, whole))
+    assert part < grown == touched == run(whole, "at once")
+
+
+@pytest.mark.parametrize("query", [plans.stream_to_database, plans.release_quarantined])
+def test_a_second_release_or_database_load_moves_nothing(twice, query):
+    assert_same_rows(*twice(query))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import plans
+from stationflow.analytics.stations import hourly_series_filled
+from stationflow.model import CONTINENTS
 from stationflow.operators.constraints import accepted_messages
 from stationflow.operators.joins import can_broadcast, flag_stored, lookup, salted_lookup
-from stationflow.operators.records import typed_observations
+from stationflow.sources.database import in_process_database
 from stationflow.sources.dataset import Dataset
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, frame, rows_moved
 
 
 @pytest.fixture
@@ -35,20 +38,51 @@ def nothing_is_small(settings):
 
 def test_typing_parses_once_without_shuffle_or_python(spark, sample, plan_of):
     data = Dataset(spark, sample)
-    messages = data.read("weather_messages")
-    for rows in (typed_observations(messages), accepted_messages(messages, data.stations)):
+    registered = [query(spark, sample) for query in (plans.typed_observations, plans.parse_messages)]
+    for rows in (*registered, accepted_messages(data.messages, data.stations)):
         plan = plan_of(rows)
-        assert plan.count("from_json") == 1
+        [parsing] = [step for step in plan.splitlines() if "from_json" in step]
+        assert "Generate" in parsing
         assert "Exchange hashpartitioning" not in plan
         assert "Python" not in plan
 
 
-def test_hourly_readings_are_hashed_before_the_shuffle_from_few_columns(spark, sample, plan_of):
+def test_hourly_readings_are_picked_before_the_shuffle_from_few_columns(spark, sample, plan_of):
     below_shuffle = plan_of(plans.rain_events(spark, sample)).rpartition("Exchange")[2]
-    assert "HashAggregate" in below_shuffle
+    assert "row_number(), 1, Partial" in below_shuffle
     assert "<id:bigint,station_id:bigint,record_time:timestamp,precipmm:float>" in below_shuffle
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        ("latest_conditions", 1),
+        ("rolling_day_stats", 2),
+        ("temperature_anomalies", 2),
+        ("observations_with_last_operation", 2),
+    ],
+)
+def test_the_observations_are_not_scanned_more_than_needed(spark, sample, query, scans):
+    read, _ = rows_moved(spark, lambda: getattr(plans, query)(spark, sample).toArrow())
+    assert round(read / Dataset(spark, sample).observations.count()) == scans
+
+
+def test_work_before_a_database_write_keeps_all_its_tasks(spark):
+    database = replace(in_process_database(spark), connections=2)
+    table = database.create_table(CONTINENTS)
+    table.insert(spark.range(0, 12, 1, 12).select(F.spark_partition_id().alias("continent")))
+    assert table.read().select("continent").distinct().count() == 12
+    _, shuffled = rows_moved(spark, lambda: table.insert(spark.range(5).toDF("continent")))
+    assert shuffled == 5
+
+
+def test_a_gap_of_centuries_is_filled_by_many_tasks(spark):
+    rows = frame(spark, "weather_data", [(1, 1, at(), 5), (2, 1, at(2_000_000), 7)])
+    by_task = hourly_series_filled(rows).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in by_task.collect()]
+    assert sum(counts) == 2_000_001 and max(counts) < 500_000
+
+
 def test_the_warmest_cities_are_cut_down_before_the_shuffle(spark, sample, plan_of):
     assert "3, Partial" in plan_of(plans.warmest_cities(spark, sample))
 

@@ -151,7 +151,9 @@ def test_loose_objects_are_read_under_their_keys(spark, tmp_path):
     key = "weather_raw/weather_D'Um, 100%_Sud_2024-03-09 10:00:00.json"
     (tmp_path / "weather_raw").mkdir()
     (tmp_path / key).write_text("{\n}")
-    assert rows_of(read_loose_objects(spark, str(tmp_path)).drop("uploaded_at")) == [(key, "{\n}")]
+    (tmp_path / "_empty.gz").touch()
+    objects = read_loose_objects(spark, str(tmp_path)).drop("uploaded_at")
+    assert rows_of(objects) == [("_empty.gz", ""), (key, "{\n}")]
 
 
 def test_a_folder_topic_gives_unique_offsets_and_utf8_payloads(spark, tmp_path):

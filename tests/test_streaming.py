@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from stationflow.model import ARCHIVE_SCHEMA, WEATHER_DATA
 from stationflow.plans.workspace import Workspace
+from stationflow.sources import filesystem
 from stationflow.sources.database import in_process_database
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.topics import FolderTopic, stream_files
@@ -20,7 +23,18 @@ from stationflow.streaming.job import StreamJob
 from stationflow.streaming.loader import DistinctLoader, ObservationLoader, release_quarantined
 from stationflow.streaming.stations import CurrentConditions, SilenceWatch
 from stationflow.streaming.windows import CountryHourly, ReportingSessions, SlidingWind
-from tests.support import ask, assert_same_rows, at, expected_result, frame, message, rows_of
+from tests.support import (
+    arrow_table,
+    ask,
+    assert_same_rows,
+    at,
+    expected_result,
+    frame,
+    message,
+    record,
+    rows_moved,
+    rows_of,
+)
 
 STATION_JOBS = {
     "stream_deduplicate": DistinctLoader,
@@ -256,3 +270,71 @@ def test_untimely_messages_go_to_the_side_output(spark, work):
     assert rows_of(job.read()) == [(5, at(), "Süd", 2, 1, None, None)]
     set_aside = job.untimely.read().select("msg_offset", "reasons")
     assert rows_of(set_aside) == [(0, "ahead_of_time"), (3, "too_late")]
+
+
+def test_a_file_added_after_the_first_start_is_loaded_whatever_its_time(work, stations, tmp_path):
+    def arrive(offset: int, modified: int) -> None:
+        path = tmp_path / "topic" / f"file {offset}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table("weather_messages", [message(offset, 1, at(offset))]), path)
+        os.utime(path, (modified, modified))
+        loader.drain(FolderTopic(work.spark, str(path.parent)), work.checkpoint("load"))
+
+    loader = ObservationLoader(stations, work.observations, work.quarantine)
+    for offset, modified in enumerate([10**9, 10**9, 10**6]):
+        arrive(offset, modified)
+    assert rows_of(work.observations.read().select("record_time")) == [(at(1),), (at(2),)]
+
+
+def test_an_unfinished_publish_is_invisible(spark, work, stations):
+    texts = frame(spark, "message string", [(record(1, at()),)])
+    work.topic.publish(texts, "batch")
+    next(Path(work.topic.path).glob("*/_SUCCESS")).unlink()
+    topic = FolderTopic(spark, work.topic.path)
+    topic.publish(texts, "batch")
+    loader = ObservationLoader(stations, work.observations, work.quarantine)
+    loader.drain(topic, work.checkpoint("load"), "earliest")
+    assert topic.read().count() == work.observations.read().count() == 1
+
+
+def test_a_publish_does_not_read_the_whole_topic(spark, work):
+    def publish(n_messages: int) -> None:
+        work.topic.publish(frame(spark, "message string", [("{}",)] * n_messages))
+
+    publish(500)
+    publish(1)
+    read, _ = rows_moved(spark, lambda: publish(1))
+    assert read < 10
+    assert work.topic.read().select("msg_offset").distinct().count() == 502
+
+
+def test_a_running_stream_lists_its_tables_only_at_first(spark, work, stations, monkeypatch):
+    for offset in range(3):
+        send(work, message(offset, 1, at()))
+    listings, list_folder = Counter(), filesystem.matching_names
+
+    def counted(session, folder: str, pattern: str) -> list[str]:
+        listings[spark.sparkContext.getLocalProperty("streaming.sql.batchId")] += 1
+        return list_folder(session, folder, pattern)
+
+    monkeypatch.setattr(filesystem, "matching_names", counted)
+    loader = ObservationLoader(stations, work.observations, work.quarantine)
+    topic = FolderTopic(spark, work.topic.path, maxFilesPerTrigger=1)
+    loader.drain(topic, work.checkpoint("load"), "earliest")
+    assert len(work.observations.batches()) == 3
+    assert listings["0"] and not listings["1"] + listings["2"]
+
+
+@pytest.mark.parametrize("kind", [DistinctLoader, BackupWatch])
+def test_a_small_batch_does_not_shuffle_the_stored_day(spark, work, settings, kind):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 1000})
+
+    def batch(seconds: range):
+        rows = frame(spark, "weather_messages", [message(n, 1, at(seconds=n)) for n in seconds])
+        uploads = rows.selectExpr("published_at AS uploaded_at", "payload").where("msg_offset % 2 = 0")
+        return rows.unionByName(uploads, allowMissingColumns=True)
+
+    job = kind(spark, work.path("store"), lambda: spark.range(2))
+    job.write_batch(batch(range(5000)), "history")
+    _, shuffled = rows_moved(spark, lambda: job.write_batch(batch(range(0, 6000, 500)), "small"))
+    assert shuffled < 300
