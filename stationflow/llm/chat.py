@@ -155,7 +155,7 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     long = staged(turns.groupBy("conv_id").count().where(F.col("count") > size))
 
     def placed(rows: DataFrame, section: str, use: int) -> DataFrame:
-        return rows.select(*turns.columns, F.expr(section).alias("section"), F.lit(use).alias("use"))
+        return rows.selectExpr(*turns.columns, f"{section} AS section", f"{use} AS use")
 
     # The last key only parts identical rows, so that a crowd of them spans several ranges.
     to_number = lookup(turns.withColumn("row", F.monotonically_increasing_id()), long, ["conv_id"])
@@ -198,7 +198,8 @@ def _cut(turns: list[_Turn], begin: np.ndarray, budget: Budget, learn_end: bool)
         oldest = max(retained, start - budget.history_turns)
         since = bisect_left(sums, sums[start] - spare, oldest, start)
         end = max(bisect_right(sums, sums[since] + room) - 1, start + 1)
-        window = _assemble(turns[:retained] + turns[since:start], turns[start:end], begin, learn_end)
+        repeated = turns[:retained] + turns[since:start]
+        window = _assemble(repeated, turns[start:end], begin, learn_end)
         yield window | {
             "conv_id": head.conv_id,
             "first_turn": head.section * budget.section_turns + start - first_own,

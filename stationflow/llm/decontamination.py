@@ -93,11 +93,9 @@ def flag_contaminated(
     covered = F.transform(
         F.collect_set(F.struct("start", "end")), lambda span: F.sequence(span.start, span.end - 1)
     )
-    found = (
-        _overlaps(texts, benchmark, matching)
-        .groupBy("doc_id")
-        .agg(F.size(F.array_distinct(F.flatten(covered))).alias("n"), F.min("item_id").alias("item"))
-    )
+    n_covered = F.size(F.array_distinct(F.flatten(covered)))
+    by_document = _overlaps(texts, benchmark, matching).groupBy("doc_id")
+    found = by_document.agg(n_covered.alias("n"), F.min("item_id").alias("item"))
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.llm.arrays import from_binary, to_binary
 from stationflow.llm.corpus import one_row_per_id, staged
@@ -75,9 +76,7 @@ class VectorIndex:
         matches = (
             tiled(self.rows, "shard", n_shards, "block", n_blocks)
             .cogroup(tiled(asked, "block", n_blocks, "shard", n_shards))
-            .applyInArrow(
-                lambda rows, block: scan(rows, block), "query_id bigint, vec_id bigint, score double"
-            )
+            .applyInArrow(lambda rows, block: scan(rows, block), from_arrow_schema(_MATCHES))
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")

@@ -17,7 +17,6 @@ the input alone, so a task that runs twice does no harm.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,7 +113,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> TokenStore:
-        system, path = _locate(f"{folder}/manifest.json")
+        system, path = filesystem.for_tasks(f"{folder}/manifest.json")
         with system.open_input_stream(path) as stream:
             return cls(str(folder), **json.loads(stream.read()))
 
@@ -196,7 +195,7 @@ class TokenStore:
                 yield rows.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
     def _path(self, kind: str, number: int) -> tuple[FileSystem, str]:
-        return _locate(f"{self.folder}/{kind}-{number:07d}.bin")
+        return filesystem.for_tasks(f"{self.folder}/{kind}-{number:07d}.bin")
 
     def _open(self, kind: str, number: int) -> pa.NativeFile:
         system, path = self._path(kind, number)
@@ -264,11 +263,3 @@ def _read(file: pa.NativeFile, dtype: np.dtype, first: int, n: int, origin: int
     """Items `first` to `first + n` of an array that begins `origin` bytes into a file."""
     data = file.read_at(int(n) * dtype.itemsize, origin + int(first) * dtype.itemsize)
     return np.frombuffer(data, dtype)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Find a path, written as for Hadoop, with PyArrow."""
-    local = re.sub("^file:(//)?", "", path)
-    if "://" not in local:
-        return LocalFileSystem(), local
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

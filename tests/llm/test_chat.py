@@ -87,7 +87,8 @@ def test_odd_rows_survive_the_round_trip(spark):
     rows += [(1, 1, "assistant", None), (1, 0, None, "x"), (1, 2, "tool", "[/TURN]")]
     rows += [(1, 3, "assistant", long), (None, 0, "user", "lost")]
     turns = f"\nx\nassistant\n\nassistant\nb\nassistant\nb\ntool\n[/TURN]\nassistant\n{long}\n"
-    digests = [hashlib.sha256(x.encode()).hexdigest() for x in (turns + "user\nlast\n", "bb" + long)]
+    expected = (turns + "user\nlast\n", "bb" + long)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in expected]
     audit = audit_windows(windows_of(spark, rows))
     assert by_id(audit, "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == {
         1: (7, 2 + len(long), *digests)

@@ -76,7 +76,8 @@ def test_masks_that_could_miss_a_match_are_refused():
 def test_odd_rows_have_defined_results(spark):
     item = "a b c d e f g h i j k l m"
     items = benchmark(spark, [(None, item), (7, item), (7, item), (8, None), (9, "")])
-    rows = [(None, item), (1, item), (1, item), (1, None), (2, None), (3, item[:13]), (4, item[13:])]
+    rows = [(None, item), (1, item), (1, item), (1, None), (2, None)]
+    rows += [(3, item[:13]), (4, item[13:])]
     corpus = documents(spark, [*rows, (5, "filler " * 400_000 + item.upper())])
     assert by_id(flag_contaminated(corpus, items), *COLUMNS) == {
         **dict.fromkeys((1, 5), (True, 13, 7)),

@@ -59,7 +59,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_copies_of_one_vector_find_each_other_and_a_lone_one_nothing(spark):
     table = embeddings(spark, [(key, [0.0, 2.0]) for key in range(40)])
     asked = table.where("vec_id = 1")
-    assert [row.vec_id for row in sorted(build_index(table).search(asked, 3).collect())] == [0, 2, 3]
+    nearest = sorted(build_index(table).search(asked, 3).collect())
+    assert [row.vec_id for row in nearest] == [0, 2, 3]
     assert build_index(asked).search(asked).isEmpty()
 
 
