@@ -7,11 +7,13 @@ an n-gram among the first few of each, its prefix, so only prefixes are joined.
 1. N-grams are counted over the corpus. A document whose prefix holds only n-grams of its own can
    link with nothing and stops here, as most do.
 2. Equal sets collapse into one, so exact copies are never paired.
-3. Sets that look alike are packed into bundles of bounded size. Spark joins the bundles on their
-   prefix n-grams, so a crowd of near copies becomes a few rows and is spread over many tasks.
-4. Each pair of bundles is joined set by set inside a task, where a pair that passes the length,
+3. In a crowd of near copies, those close to the crowd's centre are all similar to one another by
+   the triangle inequality. They form a clique, whose inner links are counted and not paired.
+4. Sets that look alike are packed into bundles of bounded size, which Spark joins on their prefix
+   n-grams. What is left of a crowd thus becomes a few rows and is spread over many tasks.
+5. Each pair of bundles is joined set by set inside a task, where a pair that passes the length,
    positional and suffix filters is verified, once. Only a label and a link count per set come out.
-5. Labels that overlap are merged into connected components.
+6. Labels that overlap are merged into connected components.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import (
@@ -50,6 +52,7 @@ _SET_LOAD = 128
 _HASH_BITS = 56
 
 _DIGEST = ["digest", "other_digest"]
+_LABELS = "set_id bigint, label bigint, links bigint"
 _SETS = (
     "doc_id bigint, size bigint, digest bigint, other_digest bigint, reach bigint, anchor bigint,"
     " shared array<bigint>"
@@ -61,7 +64,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, threshold: float = 0
 
     A to Z count as lower case. Returns per document `doc_id`, `n_shingles`, `component_id` (the
     smallest id that links lead to, its own included) and `n_links` (the documents it links with).
-    No link is missed, so the time for one crowd of distinct near copies grows with its pairs.
+    No link is missed, so a crowd of texts that are all near the threshold costs time for each pair.
 
     A text with fewer than `n` words is one shingle. A null text, or one without words, has none
     and links with nothing. Rows without an id are left out, rows that share one count once with
@@ -81,12 +84,11 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, threshold: float = 0
             *(F.first(name).alias(name) for name in ("size", "reach", "anchor", "shared")),
         )
     )
-    members = staged(_into_bundles(distinct.where("reach > copies")))
-    labels = staged(
-        _bundle_pairs(members, least).mapInArrow(
-            partial(_label_sets, least), "set_id bigint, label bigint, links bigint"
-        )
-    )
+    candidates = distinct.where("reach > copies")
+    cliques = staged(_cliques(candidates, least))
+    members = staged(_into_bundles(candidates.join(cliques.drop("copies"), "set_id", "left")))
+    verified = _bundle_pairs(members, least).mapInArrow(partial(_label_sets, least), _LABELS)
+    labels = staged(verified.union(_label_cliques(cliques)))
     links = labels.groupBy("set_id").agg(F.sum("links").alias("links"))
     outcomes = (
         distinct.join(linked_groups(labels, "set_id", ["label"]), "set_id", "left")
@@ -155,48 +157,89 @@ def _order_rare_first(
     )
 
 
+def _bundles_needed() -> Column:
+    return F.ceil(F.sum(F.col("size") + _SET_LOAD) / BUNDLE_LOAD).alias("parts")
+
+
+def _cliques(sets: DataFrame, least: Fraction) -> DataFrame:
+    """`set_id`, `copies` and `clique` of the sets that are close to the centre of a crowd.
+
+    A crowd is an anchor with more sets than one bundle holds, and its centre the n-grams that most
+    of them have. A set is measured against the largest crowd whose centre has its anchor. Two sets
+    link if they differ in at most `(1 - least) / (1 + least)` of their summed sizes, which holds
+    if each differs from the centre in at most that share of its own.
+    """
+    crowds = sets.groupBy("anchor").agg(F.count("*").alias("n"), _bundles_needed())
+    centres = staged(
+        lookup(sets, crowds.where("parts > 1"), ["anchor"])
+        .select(F.col("anchor").alias("clique"), "n", F.explode("shared").alias("gram"))
+        .groupBy("clique", "n", "gram")
+        .count()
+        .where("2 * count > n")
+    )
+    largest = F.max_by("clique", F.struct("n", "clique")).alias("clique")
+    nearest = centres.groupBy(F.col("gram").alias("anchor")).agg(largest)
+    whole = centres.groupBy("clique").agg(F.collect_list("gram").alias("centre"))
+    measured = lookup(lookup(sets, nearest, ["anchor"]), whole, ["clique"])
+    top, bottom = least.as_integer_ratio()
+    distance = F.col("size") + F.size("centre") - 2 * F.size(F.array_intersect("shared", "centre"))
+    close = distance * (bottom + top) <= F.col("size") * (bottom - top)
+    return measured.where(close).select("set_id", "copies", "clique")
+
+
+def _label_cliques(cliques: DataFrame) -> DataFrame:
+    totals = F.min("set_id").alias("label"), F.sum("copies").alias("total")
+    labelled = lookup(cliques, cliques.groupBy("clique").agg(*totals), ["clique"])
+    return labelled.selectExpr("set_id", "label", "total - copies AS links")
+
+
 def _into_bundles(sets: DataFrame) -> DataFrame:
-    """Deal the sets of each anchor into as many bundles as they need. Any dealing is correct."""
-    load = F.sum(F.col("size") + _SET_LOAD)
-    parts = sets.groupBy("anchor").agg(F.ceil(load / BUNDLE_LOAD).alias("parts"))
-    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    return lookup(sets, parts, ["anchor"]).select(
-        bundle.alias("bundle"), "set_id", "copies", "size", "shared"
+    """Deal the sets of each clique, or else anchor, into as many bundles as they need."""
+    sets = sets.withColumn("family", F.coalesce(-F.col("clique"), "anchor"))
+    parts = sets.groupBy("family").agg(_bundles_needed())
+    bundle = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    return lookup(sets, parts, ["family"]).select(
+        bundle.alias("bundle"), "clique", "set_id", "copies", "size", "shared"
     )
 
 
 def _bundle_pairs(members: DataFrame, least: Fraction) -> DataFrame:
     """The `sets` of every bundle, and of every two that meet on a prefix n-gram.
 
+    Pairs within a clique are left out: it meets others as one `side`, before it is taken apart.
     `split` is where the second bundle begins, or 0 for one alone. The length and positional
     filters already apply here, to the best case that each bundle offers.
     """
     top, bottom = least.as_integer_ratio()
     needed = F.expr(f"(size * {top} + {bottom - 1}) div {bottom}")
     prefix = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
-    postings = (
-        members.select("bundle", "size", F.size("shared").alias("length"), prefix.alias("prefix"))
-        .select("bundle", "size", "length", F.posexplode("prefix").alias("place", "gram"))
-        .groupBy("gram", "bundle")
+    side = F.coalesce("clique", "bundle").alias("side")
+    postings = staged(
+        members.withColumn("length", F.size("shared"))
+        .select(side, "bundle", "size", "length", F.posexplode(prefix).alias("place", "gram"))
+        .groupBy("gram", "side", "bundle")
         .agg(
             F.min("size").alias("smallest"),
             F.max(F.col("length") - F.col("place")).alias("remaining"),
         )
     )
+    others = postings.withColumnRenamed("side", "other_side")
+    facing = lookup(postings, others.select("gram", "other_side").distinct(), ["gram"])
     overlap = F.least("a.remaining", "b.remaining")
     meeting = (
-        postings.alias("a")
-        .join(postings.alias("b"), "gram")
-        .where(F.col("a.bundle") < F.col("b.bundle"))
+        facing.where("side < other_side")
+        .alias("a")
+        .join(others.alias("b"), ["gram", "other_side"])
         .where(overlap * (top + bottom) >= (F.col("a.smallest") + F.col("b.smallest")) * top)
         .select("a.bundle", F.col("b.bundle").alias("other"))
         .distinct()
     )
-    bundles = members.groupBy("bundle").agg(
+    bundles = members.groupBy("bundle", "clique").agg(
         F.collect_list(F.struct("set_id", "copies", "size", "shared")).alias("sets")
     )
-    both = lookup(lookup(meeting, bundles, ["bundle"]), bundles.toDF("other", "more"), ["other"])
-    alone = bundles.where(F.size("sets") > 1).select("sets", F.lit(0).alias("split"))
+    second = bundles.selectExpr("bundle AS other", "sets AS more")
+    both = lookup(lookup(meeting, bundles, ["bundle"]), second, ["other"])
+    alone = bundles.where("clique IS NULL AND size(sets) > 1").selectExpr("sets", "0 AS split")
     return alone.union(both.select(F.concat("sets", "more"), F.size("sets")))
 
 

@@ -56,6 +56,27 @@ def test_groups_and_links_match_brute_force(spark, monkeypatch, n, percent, load
     assert by_id(result, *COLUMNS) == brute_force(texts, n, percent)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_it(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BUNDLE_LOAD", 2000)
+    pair_up, paired = jaccard._bundle_pairs, []
+    base = prose(random.Random(0), 120)
+
+    def recorded(*arguments):
+        paired.append(pair_up(*arguments))
+        return paired[-1]
+
+    def changed(key: int, *places: int) -> str:
+        return " ".join(f"own{key}" if at in places else word for at, word in enumerate(base))
+
+    monkeypatch.setattr(jaccard, "_bundle_pairs", recorded)
+    texts = {key: changed(key, key % 120) for key in range(900)}
+    texts |= {key: changed(key, 30, key % 120) for key in (900, 901)}
+    result = near_duplicate_groups(documents(spark, texts))
+    assert by_id(result, *COLUMNS) == brute_force(texts)
+    # The crowd fills over a hundred bundles, which would make five thousand pairs.
+    assert paired[0].count() < 300
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2, max_size=8),
