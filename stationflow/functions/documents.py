@@ -65,9 +65,11 @@ def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
         return record
 
     def unmarked(record: Column) -> Column:
-        values = {k: as_written(record[k]) if t == "string" else record[k] for k, t in fields.items()}
-        named = (value.alias(key) for key, value in values.items())
-        return F.struct(*named, record["_seal"].alias("_seal"))
+        values = (
+            (as_written(record[key]) if data_type == "string" else record[key]).alias(key)
+            for key, data_type in fields.items()
+        )
+        return F.struct(*values, record["_seal"].alias("_seal"))
 
     def parse(text: Column) -> Column:
         record = read(text, {**fields, **dict.fromkeys(variants, "string")}, _ANY_DEPTH)

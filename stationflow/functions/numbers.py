@@ -30,7 +30,7 @@ def to_integer(text: Column, integer_type: str) -> Column:
 
 
 def to_float(text: Column) -> Column:
-    """Read a decimal number, one with an exponent, NaN or Infinity; other text, even `inf`, is null."""
+    """Read a decimal, with or without exponent, NaN or Infinity; all else, even `inf`, is null."""
     return F.when(_is_signed(text, _FLOAT), text.try_cast("float"))
 
 

@@ -65,8 +65,8 @@ def collect_through_outages(
     uploads = tries(partial(collection.upload, archive), archive_outage, "archive_tries")
     publishes = tries(topic.publish, topic_outage, "publish_tries")
     sent = messages.select("fetch_id", "record_time", F.sha2("message", 256).alias("digest"))
-    held = {"archived": archive.objects().select("body"), "published": topic.read().select("payload")}
-    for name, texts in held.items():
+    bodies, payloads = archive.objects().select("body"), topic.read().select("payload")
+    for name, texts in {"archived": bodies, "published": payloads}.items():
         digests = texts.select(F.sha2(texts[0], 256).alias("digest"), F.lit(True).alias(name))
         sent = lookup(sent, digests.distinct(), ["digest"], "left")
     fetched = stamped.select(*RUN, "fetch_id", F.col("n_calls").alias("fetch_tries"))

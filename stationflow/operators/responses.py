@@ -65,8 +65,8 @@ def stamp_responses(responses: DataFrame, places: DataFrame) -> DataFrame:
     """Turn every response into a message, or say in `reasons` why it gives none.
 
     `message` is the first current condition with all its keys, known or not, its numbers spelled
-    as they came, and the collector's `station_id` and `record_time` in place of any that the service
-    sent. Also adds `record_time`, `archive_key` and `n_keys`, the number of keys in the message.
+    as they came, and the collector's `station_id` and `record_time` in place of the service's.
+    Also adds `record_time`, `archive_key` and `n_keys`, the number of keys in the message.
     """
     names = ("city_name", "country_name")
     placed = with_place(responses, places, *names, how="left", salt_by="fetch_id")

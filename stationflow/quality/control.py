@@ -1,4 +1,4 @@
-"""Hourly readings that are fit for analysis: what fails a check is blanked, and the row says why."""
+"""Hourly readings fit for analysis: what fails a check is blanked, and the row says why."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def checked_readings(observations: DataFrame, places: DataFrame, stuck_hours: in
     """Every hourly reading with `flags`, the checks that it fails. Each judges the stored values.
 
     `range` blanks the measure that is implausible. `spike` and `neighbour` blank the temperature.
-    `stuck` blanks everything, from the second hour of a run of at least `stuck_hours` equal readings.
+    `stuck` blanks everything, from the second hour of a run of `stuck_hours` or more.
     """
     readings = materialize(hourly_readings(observations, "id", *PLAUSIBLE_RANGES))
     spikes = temperature_spikes(observations).select("id", F.lit(True).alias("spike"))

@@ -33,7 +33,9 @@ def city_neighbour_check(
     return far_from_city(city_temperatures(observations, places), max_departure_c, min_stations)
 
 
-def far_from_city(readings: DataFrame, max_departure_c: float = 5, min_stations: int = 3) -> DataFrame:
+def far_from_city(
+    readings: DataFrame, max_departure_c: float = 5, min_stations: int = 3
+) -> DataFrame:
     """The same check on `city_temperatures` that are at hand."""
     medians = exact_medians(readings, CITY_HOUR, "temp_c").where(F.col("n") >= min_stations)
     return (

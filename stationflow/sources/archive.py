@@ -99,10 +99,12 @@ def read_loose_objects(spark: SparkSession, bucket: str) -> DataFrame:
         for batch in batches:
             for folder in batch["object_key"].to_pylist():
                 if entries := system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"))):
-                    keys = [entry.path[len(root) + 1 :] for entry in entries]
-                    times = [entry.mtime_ns or 0 for entry in entries]
-                    kinds = [entry.is_file for entry in entries]
-                    yield pa.record_batch({"object_key": keys, "changed_ns": times, "is_file": kinds})
+                    columns = {
+                        "object_key": [entry.path[len(root) + 1 :] for entry in entries],
+                        "changed_ns": [entry.mtime_ns or 0 for entry in entries],
+                        "is_file": [entry.is_file for entry in entries],
+                    }
+                    yield pa.record_batch(columns)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

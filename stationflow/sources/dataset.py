@@ -89,7 +89,7 @@ class Dataset:
 
     def version(self, *names: str) -> str:
         """A batch name for some tables that depends on their rows alone, not on their files."""
-        hashes = (self.read(name).select(F.xxhash64(F.lit(name), "*").alias("row")) for name in names)
+        hashes = (self.read(name).selectExpr(f"xxhash64('{name}', *) AS row") for name in names)
         total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("row").cast("decimal(20)")))
         return f"input-{total.first()[0] or 0}"
 

@@ -68,11 +68,11 @@ class ReplayTransport:
     responses: DataFrame
 
     def call(self, runs: DataFrame, call_no: int) -> DataFrame:
-        newest = self.responses.groupBy("station_id").agg(F.max("scheduled_at").alias("scheduled_at"))
+        newest = self.responses.groupBy("station_id").agg(F.max("scheduled_at")).toDF(*RUN)
         answers = RecordedTransport(self.responses).call(newest, call_no)
-        replies = runs.join(answers.select("station_id", "http_status", "body"), "station_id", "left")
+        replies = answers.select("station_id", "http_status", "body")
         stamps = {"fetched_at": F.current_timestamp(), "fetch_id": F.xxhash64(*RUN, F.lit(call_no))}
-        return replies.withColumns(stamps)
+        return runs.join(replies, "station_id", "left").withColumns(stamps)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:

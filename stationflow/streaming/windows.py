@@ -78,7 +78,8 @@ class CountryHourly(StreamJob):
                     "record_date": utc_date("record_time"),
                 }
             )
-            with cached(with_place(self.ROLLUP.summarise(timely), places, *self.COUNTRY)) as figures:
+            figures = with_place(self.ROLLUP.summarise(timely), places, *self.COUNTRY)
+            with cached(figures):
                 self._add(figures, batch)
 
     def _add(self, figures: DataFrame, batch: str) -> None:

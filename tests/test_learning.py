@@ -38,7 +38,7 @@ def test_biases_in_a_city_of_a_thousand_stations(spark):
     ]
     places = spark.range(1000).selectExpr("id AS station_id", "1L AS city_id")
     biases = station_bias(frame(spark, "weather_data", readings), places)
-    expected = [(station, 1, 30, pytest.approx(station % 5 - 2, abs=1e-6)) for station in range(1000)]
+    expected = [(n, 1, 30, pytest.approx(n % 5 - 2, abs=1e-6)) for n in range(1000)]
     assert sorted(map(tuple, biases.collect())) == expected
 
 

@@ -38,7 +38,7 @@ def nothing_is_small(settings):
 
 def test_typing_parses_once_without_shuffle_or_python(spark, sample, plan_of):
     data = Dataset(spark, sample)
-    registered = [query(spark, sample) for query in (plans.typed_observations, plans.parse_messages)]
+    registered = plans.typed_observations(spark, sample), plans.parse_messages(spark, sample)
     for rows in (*registered, accepted_messages(data.messages, data.stations)):
         plan = plan_of(rows)
         [parsing] = [step for step in plan.splitlines() if "from_json" in step]

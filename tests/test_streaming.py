@@ -331,7 +331,8 @@ def test_a_small_batch_does_not_shuffle_the_stored_day(spark, work, settings, ki
 
     def batch(seconds: range):
         rows = frame(spark, "weather_messages", [message(n, 1, at(seconds=n)) for n in seconds])
-        uploads = rows.selectExpr("published_at AS uploaded_at", "payload").where("msg_offset % 2 = 0")
+        archived = rows.where("msg_offset % 2 = 0")
+        uploads = archived.selectExpr("published_at AS uploaded_at", "payload")
         return rows.unionByName(uploads, allowMissingColumns=True)
 
     job = kind(spark, work.path("store"), lambda: spark.range(2))
