@@ -7,13 +7,11 @@ least as tight as the best of those, and no seed is involved.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,10 +25,7 @@ _MAX_STEPS = 500
 # Points closer than this, squared, differ only by floating-point noise.
 _SAME_POINT = 1e-20
 
-_TALLY_SCHEMA = (
-    "search bigint, cluster bigint, n bigint, moved bigint, total array<double>, "
-    "reach double, farthest array<double>"
-)
+_SEARCHES = "array<struct<centres: array<array<double>>, previous: array<array<double>>>>"
 
 
 def climate_clusters(observations: DataFrame, k: int = 5, min_rows: int = 24) -> DataFrame:
@@ -54,8 +49,7 @@ def climate_clusters(observations: DataFrame, k: int = 5, min_rows: int = 24) ->
 def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add `cluster_id`, from k-means on the standardised features of checkpointed rows.
 
-    All starts advance together. A step is one pass without a shuffle, in which each partition
-    returns a single tally per start and cluster.
+    All starts advance together. A step is one aggregation, to a tally per start and cluster.
     """
     n_rows, point = _standardised(rows, features)
     if not n_rows:
@@ -69,14 +63,15 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame
         active = [search for search in searches if not search.settled]
         if not active:
             break
-        tallies = points.mapInArrow(partial(_tally, active), _TALLY_SCHEMA).collect()
+        tallies = _tally(points, active)
         for index, search in enumerate(active):
             search.advance([tally for tally in tallies if tally.search == index], k)
     else:
         raise ArithmeticError("k-means did not settle")
 
     best = max(searches, key=lambda search: search.explained)
-    return rows.withColumn("cluster_id", _nearest(point, best.previous))
+    centres = constant(best.previous.tolist(), "array<array<double>>")
+    return rows.withColumn("cluster_id", _nearest(point, centres))
 
 
 @dataclass
@@ -92,7 +87,7 @@ class _Search:
     settled: bool = False
 
     def advance(self, tallies: list[Row], k: int) -> None:
-        """Take in the partitions' tallies of the clusters that `centres` gave."""
+        """Take in the tallies of the clusters that `centres` gave."""
         if sum(t.moved for t in tallies) <= _SETTLED_SHARE * sum(t.n for t in tallies):
             self.settled = True
             return
@@ -109,36 +104,30 @@ class _Search:
             self.previous, self.centres = None, np.vstack([means, outlier.farthest])
 
 
-def _tally(searches: list[_Search], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Assign a partition's points under every search and sum up each cluster."""
-    parts = [batch["point"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches]
-    if not parts:
-        return
-    points = np.vstack(parts)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    tallies = []
-    for index, search in enumerate(searches):
-        to_centres = distances(search.centres)
-        labels = to_centres.argmin(axis=0)
-        earlier = -1 if search.previous is None else distances(search.previous).argmin(axis=0)
-        for cluster in np.unique(labels):
-            inside = labels == cluster
-            reach = to_centres[cluster, inside]
-            tallies.append(
-                {
-                    "search": index,
-                    "cluster": cluster,
-                    "n": inside.sum(),
-                    "moved": (inside & (labels != earlier)).sum(),
-                    "total": points[inside].sum(axis=0),
-                    "reach": reach.max(),
-                    "farthest": points[inside][reach.argmax()],
-                }
-            )
-    yield pa.RecordBatch.from_pylist(tallies)
+def _tally(points: DataFrame, searches: list[_Search]) -> list[Row]:
+    """Assign the points under every search and sum up each cluster."""
+    states = [
+        {"centres": search.centres.tolist(), "previous": np.asarray(search.previous).tolist()}
+        for search in searches
+    ]
+    point, centres = F.col("point"), F.col("state.centres")
+    every_search = F.posexplode(constant(states, _SEARCHES)).alias("search", "state")
+    stayed = F.col("cluster").eqNullSafe(_nearest(point, F.col("state.previous")))
+    axes = range(searches[0].centres.shape[1])
+    return (
+        points.select(point, every_search)
+        .withColumn("cluster", _nearest(point, centres))
+        .withColumn("reach", F.array_min(_distances(point, centres)))
+        .groupBy("search", "cluster")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(~stayed).alias("moved"),
+            F.array(*(F.sum(point[axis]) for axis in axes)).alias("total"),
+            F.max("reach").alias("reach"),
+            F.max_by(point, "reach").alias("farthest"),
+        )
+        .collect()
+    )
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> tuple[int, Column]:
@@ -171,12 +160,17 @@ def _slice_centres(points: DataFrame, size: int, n_rows: int, k: int) -> list[np
     return [np.array([s.mean for s in sorted(slices) if s.axis == axis]) for axis in range(size)]
 
 
-def _nearest(point: Column, centres: np.ndarray) -> Column:
-    """The index of the centre closest to a point; the first of equally close ones."""
+def _distances(point: Column, centres: Column) -> Column:
+    """The squared distance from a point to each centre."""
 
     def distance(centre: Column) -> Column:
         squares = F.zip_with(point, centre, lambda one, other: (one - other) * (one - other))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    distances = F.transform(constant(centres.tolist(), "array<array<double>>"), distance)
+    return F.transform(centres, distance)
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The index of the centre closest to a point; the first of equally close ones."""
+    distances = _distances(point, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

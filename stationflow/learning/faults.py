@@ -33,6 +33,10 @@ SYMPTOM_FLOORS = {
     "temperature_drift": 0.5,
     "pressure_drift": 1.0,
     "wind_drift": 2.0,
+    "rain_drift": 0.5,
+    "visibility_drift": 1.0,
+    "cloud_drift": 10.0,
+    "uv_drift": 0.5,
 }
 
 # Work in the log that would have put a fault right.
@@ -42,6 +46,10 @@ _DRIFTS = {
     "temperature_drift": "temp_c",
     "pressure_drift": "pressure",
     "wind_drift": "windspeed_kmph",
+    "rain_drift": "precipmm",
+    "visibility_drift": "visibility",
+    "cloud_drift": "cloud_cover",
+    "uv_drift": "uv_index",
 }
 _NEVER_NORMAL = ("implausible_values", "frozen_feed")
 
@@ -50,13 +58,17 @@ _SIGMA_PER_MAD = 1.4826
 
 
 def sensor_fault_scores(
-    observations: DataFrame, places: DataFrame, operations: DataFrame, threshold: float = 5.0
+    observations: DataFrame,
+    places: DataFrame,
+    operations: DataFrame,
+    threshold: float = 5.0,
+    visit_share: float = 0.05,
 ) -> DataFrame:
     """One row per station and UTC date with a reading, ranked by `fault_score`.
 
     The score is the length of the vector of all symptoms, each in robust standard deviations,
-    and `main_symptom` is the largest. `needs_visit` marks scores of at least `threshold` that
-    no later remedy in the log has answered.
+    and `main_symptom` is the largest. `needs_visit` marks scores of at least `threshold` that are
+    among the worst `visit_share` of all days, and that no later remedy in the log has answered.
     """
     days = checkpoint(_against_own_normal(_daily_symptoms(observations, places)))
     unusual = checkpoint(_without_shared_drift(days))
@@ -83,11 +95,13 @@ def sensor_fault_scores(
         score.alias("fault_score"),
         F.when(score > 0, largest["name"]).alias("main_symptom"),
         serviced.alias("serviced_since"),
-        ((score >= threshold) & ~serviced).alias("needs_visit"),
     )
     worst_first = scored.withColumn("order", -F.col("fault_score"))
     order = ["order", "station_id", "record_date"]
-    return number_in_order(worst_first, order, 1, "fault_rank").drop("order")
+    ranked = number_in_order(worst_first, order, 1, "fault_rank")
+    among_worst = F.col("fault_rank") - 1 < visit_share * unusual.count()
+    urgent = among_worst & (F.col("fault_score") >= threshold) & ~F.col("serviced_since")
+    return ranked.select(*scored.columns, urgent.alias("needs_visit"), "fault_rank")
 
 
 def _daily_symptoms(observations: DataFrame, places: DataFrame) -> DataFrame:
