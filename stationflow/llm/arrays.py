@@ -89,8 +89,10 @@ def weighed_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(weights)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text`, so that the arrays made from one stay small."""
     for batch in batches:
-        for run in weighed_runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for run in weighed_runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[run]

@@ -9,22 +9,29 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from stationflow.llm.arrays import from_binary, to_binary
+from stationflow.llm.arrays import bounds_of, from_binary, to_binary
 from stationflow.llm.words import is_space
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# What one Python worker may spend on remembered words, and what an entry costs beyond its content.
-MEMO_BYTES = 96 * 2**20
-_ENTRY_BYTES = 128
+# What one Python worker may spend on remembered words. Each lookup passes over all of them, so it
+# should come with about `LOOKUP_BYTES` of text.
+MEMO_BYTES = 48 * 2**20
+LOOKUP_BYTES = 6 * 2**20
+_MEMO_LOOKUPS = 256
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
-_TEXTS_PER_CALL = 2048
+_PIECES_PER_TEXT, _TEXTS_PER_CALL = 64, 64
+
+# Gives values for some texts, end to end, and for each value how many bytes of text it stands for.
+Answer = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -39,6 +46,7 @@ def is_byte_level_bpe(definition: dict) -> bool:
     return (
         model.get("type") == "BPE"
         and not any(map(model.get, variations))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -59,28 +67,41 @@ class WordMemo:
     """
 
     def __init__(self) -> None:
-        self._answers: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = pa.schema({"piece": pa.binary(), "values": pa.binary()}).empty_table()
 
-    def map(
-        self, texts: pa.Array, answer: Callable[[list[str]], list[bytes]], dtype: type
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The answers for each text's pieces, end to end, as a ragged array of `dtype`."""
+    def map(self, texts: pa.Array, answer: Answer, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """The values for each text's pieces, end to end, as a ragged array of `dtype`."""
         data, text_bounds = from_binary(texts)
         cuts = _piece_bounds(data, text_bounds)
         pieces = to_binary(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        places = pc.index_in(self._known["piece"], pieces.dictionary)
+        met, old = places.is_valid(), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces.dictionary)), old)
+        new = new[pc.sort_indices(pieces.dictionary.take(new)).to_numpy()]
+
+        learned = _learn(pieces.dictionary.take(new), answer)
+        in_use = pa.concat_tables([self._known.filter(met), learned]).combine_chunks()
+        values = in_use["values"].take(np.argsort(np.append(old, new))).take(pieces.indices)
+        self._remember(in_use, self._known.filter(pc.invert(met)))
+        flat, bounds = from_binary(values, dtype)
+        return flat, bounds[cuts.searchsorted(text_bounds)]
 
-        if self._size > MEMO_BYTES:
-            self._answers, self._size = {}, 0
-        answers = list(map(self._answers.get, distinct))
-        unknown = [place for place, known in enumerate(answers) if known is None]
-        for place, found in zip(unknown, answer([piece.decode() for piece in distinct[unknown]])):
-            answers[place] = self._answers[distinct[place]] = found
-            self._size += _ENTRY_BYTES + len(distinct[place]) + len(found)
+    def _remember(self, in_use: pa.Table, others: pa.Table) -> None:
+        """Keep the pieces that were used last, as far as the memory goes."""
+        batches = [*in_use.to_batches(), *others.to_batches()]
+        fits = np.cumsum([batch.nbytes for batch in batches]) <= MEMO_BYTES
+        kept = [batch for batch, fit in zip(batches[:_MEMO_LOOKUPS], fits) if fit and len(batch)]
+        self._known = pa.Table.from_batches(kept, in_use.schema)
 
-        flat, bounds = from_binary(pa.array(answers, pa.large_binary()).take(pieces.indices), dtype)
-        return flat, bounds[cuts.searchsorted(text_bounds)]
+
+def _learn(pieces: pa.Array, answer: Answer) -> pa.Table:
+    """Ask about many pieces at a time: they are strung together wherever they would be cut."""
+    data, bounds = from_binary(pieces)
+    apart = ~np.isin(bounds, _piece_bounds(data, bounds[:0]))
+    apart[::_PIECES_PER_TEXT] = True
+    values, widths = answer(to_binary(data, bounds[apart]).cast(pa.string()).to_pylist())
+    by_piece = to_binary(values, bounds_of(widths).searchsorted(bounds))
+    return pa.table({"piece": pieces, "values": by_piece})
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -105,7 +126,7 @@ class Encoder:
         self._is_json = not str(path).endswith(".model")
         by_word = self._is_json and is_byte_level_bpe(json.loads(self._definition))
         self._memo = WordMemo() if by_word else None
-        self._tokenizer = None
+        self._tokenizer = self._widths = None
 
     def greatest_id(self) -> int:
         tokenizer = self._load()
@@ -113,8 +134,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts as a ragged array, with no ids added and none cut off."""
+        if self._tokenizer is None:
+            self._tokenizer = self._load()
         if self._memo:
-            return self._memo.map(texts, self._ids, np.uint32)
+            return self._memo.map(texts, self._ids_and_widths, np.uint32)
         return from_binary(pa.array(self._ids(texts.to_pylist()), pa.large_binary()), np.uint32)
 
     def _load(self) -> Tokenizer | sentencepiece.SentencePieceProcessor:
@@ -127,9 +150,17 @@ class Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
+    def _ids_and_widths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._widths is None:
+            # A byte-level token has one symbol per byte, whereas an added token is plain text.
+            sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+            for number, token in self._tokenizer.get_added_tokens_decoder().items():
+                sizes[number] = len(token.content.encode())
+            self._widths = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        ids = np.frombuffer(b"".join(self._ids(texts)), np.uint32)
+        return ids, self._widths[ids]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = self._load()
         packed = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]

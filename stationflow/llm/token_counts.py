@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from stationflow.llm.arrays import bounds_of, text_slices, to_lists
 from stationflow.llm.corpus import whole_text
-from stationflow.llm.encoding import WordMemo, is_byte_level_bpe
+from stationflow.llm.encoding import LOOKUP_BYTES, WordMemo, is_byte_level_bpe
 
 _REMEMBERED_PAIRS = 2**18
 
@@ -53,7 +53,7 @@ def count_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(PrefixCounter(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, LOOKUP_BYTES):
             tables = shared.value.tables(batch["text"])
             fits = [np.flatnonzero(table <= budget)[-1] for table in tables]
             columns = {
@@ -97,6 +97,7 @@ class PrefixCounter:
             raise ValueError(f"{path} is not a byte-level BPE tokenizer")
         self._memo = WordMemo()
         self._may_follow: dict[tuple[str, str], bool] = {}
+        self._latest = "", [""], [0]
         self._model = None
 
     def tables(self, texts: pa.Array) -> list[np.ndarray]:
@@ -116,10 +117,12 @@ class PrefixCounter:
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._special = re.compile("|".join(longest_first) or "(?!)")
 
-    def _steps(self, pieces: list[str]) -> list[bytes]:
-        """By how much each character of a piece changes the cost."""
-        steps = ([b - a for a, b in pairwise(self._costs(piece))] for piece in pieces)
-        return [np.array(step, np.int32).tobytes() for step in steps]
+    def _steps(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each character changes the cost, and how many bytes it has."""
+        steps = b"".join(np.diff(np.array(self._costs(text), np.int32)) for text in texts)
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        starts = np.flatnonzero((data & 0xC0) != 0x80)
+        return np.frombuffer(steps, np.int32), np.diff(starts, append=len(data))
 
     def _costs(self, text: str) -> list[int]:
         """Prefix costs of any text. A special string is ordinary text until it is complete."""
@@ -147,7 +150,8 @@ class PrefixCounter:
         """
         mended, origin = costs.copy(), 0
         for _, (start, end) in self._split(text):
-            for cut in range(start + 1, min(start + 2, end) + 1):
+            fragile = _FRAGILE.search(text, start - 1, start + 1)
+            for cut in range(start + 1, min(start + 2, end) + 1) if fragile else ():
                 words = self._split(text[origin:cut])
                 tail = sum(self._word_costs(symbols)[-1] for symbols, _ in words)
                 mended[offset + cut] = costs[offset + origin] + tail
@@ -155,25 +159,33 @@ class PrefixCounter:
         return mended
 
     def _word_costs(self, symbols: str) -> list[int]:
-        """Prefix costs of one word, byte by byte: the recurrence itself."""
-        last, costs = [""], [0]
-        for end in range(1, len(symbols) + 1):
+        """Prefix costs of one word, byte by byte: the recurrence itself.
+
+        Words come in sorted order, so each resumes from what it shares with the one before.
+        """
+        if len(symbols) == 1:
+            return [0, 1]
+        previous, last, costs = self._latest
+        shared = min(len(previous), len(symbols))
+        while not previous.startswith(symbols[:shared]):
+            shared -= 1 + shared // 16
+        last, costs = last[: shared + 1], costs[: shared + 1]
+        token_of, known = self._vocabulary.get, self._may_follow.get
+        for end in range(shared + 1, len(symbols) + 1):
             for start in range(end - 1, -1, -1):
-                token = self._vocabulary.get(symbols[start:end])
-                if token and self._follows(last[start], token):
-                    break
-            else:
-                raise ValueError("the tokenizer lacks a token for some byte")
+                if token := token_of(symbols[start:end]):
+                    follows = known((last[start], token))
+                    if follows or (follows is None and self._follows(last[start], token)):
+                        break
             last.append(token)
             costs.append(costs[start] + 1)
+        self._latest = symbols, last, costs
         return costs
 
     def _follows(self, left: str, right: str) -> bool:
-        """Whether the merges leave two tokens as they are when they stand side by side."""
-        known = self._may_follow.get((left, right))
-        if known is None:
-            if len(self._may_follow) >= _REMEMBERED_PAIRS:
-                self._may_follow.clear()
-            merged = [token.value for token in self._model.tokenize(left + right)]
-            known = self._may_follow[left, right] = merged == ([left, right] if left else [right])
-        return known
+        """Note whether the merges leave two tokens as they are when they stand side by side."""
+        if len(self._may_follow) >= _REMEMBERED_PAIRS:
+            self._may_follow.clear()
+        merged = [token.value for token in self._model.tokenize(left + right)]
+        self._may_follow[left, right] = merged == ([left, right] if left else [right])
+        return self._may_follow[left, right]

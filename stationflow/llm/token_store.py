@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import perfect_hash
 from stationflow.llm.arrays import bounds_of, scramble, text_slices, to_binary, weighed_runs
 from stationflow.llm.corpus import share_count, whole_text
-from stationflow.llm.encoding import Encoder
+from stationflow.llm.encoding import LOOKUP_BYTES, Encoder
 from stationflow.sources import filesystem
 
 # `offset` counts the ids before a record in its shard, and `start` those in the whole store.
@@ -217,7 +217,7 @@ def _write_shards(store: TokenStore, rows: DataFrame, encoder: Encoder, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
         with store._create("shard", shard) as file:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, LOOKUP_BYTES):
                 ids, bounds = shared.value.encode(batch["text"])
                 file.write(np.insert(ids.astype(store.id_type), bounds[1:], end_id).tobytes())
                 lengths = np.diff(bounds) + 1
