@@ -33,7 +33,7 @@ class Training:
 
     Each label contributes a random sample of whole texts, `sample_bytes` at most, with every text
     counting `row_bytes` more than it has. `sparsity` zeroes the n-grams whose evidence is within
-    the noise, which lets a few dozen toxic examples suffice.
+    the noise, taken as at least `least_error` per text, which lets a few dozen toxic ones suffice.
     """
 
     sample_bytes: int = 10 * 2**20
@@ -41,8 +41,9 @@ class Training:
     buckets: int = 2**19
     dimensions: int = 8
     steps: int = 100
-    rate: float = 0.4
+    rate: float = 0.8
     sparsity: float = 0.003
+    least_error: float = 0.04
     seed: int = 0
 
 
@@ -148,11 +149,13 @@ def _fit(
     """Minimise the cross-entropy in place, by full-batch Adam with a group lasso on embeddings.
 
     All rows of the embeddings' gradient are multiples of one direction, so Adam keeps one number
-    per bucket. The penalty follows the size of the errors, as in the square-root lasso.
+    per bucket. The penalty follows the size of the errors, as in the square-root lasso, but only
+    down to a floor: a sample that was learned by heart has no errors, and would be left that way.
     """
     signs = np.array([-1, 1], np.float32)
     for_buckets, for_output, for_bias = _Adam(), _Adam(), _Adam()
     in_use = np.zeros(training.buckets, bool)
+    least_noise = training.least_error * np.linalg.norm(weights)
     for _ in range(training.steps):
         errors = ((model._chances(words, subwords) - toxic) * weights).astype(np.float32)
         by_bucket = subwords.transposed_times(words.transposed_times(errors))
@@ -160,7 +163,7 @@ def _fit(
         contrast = model.output @ signs
 
         pull, scale = for_buckets.update(by_bucket)
-        penalty = training.sparsity * np.linalg.norm(errors)
+        penalty = training.sparsity * max(np.linalg.norm(errors), least_noise)
         moving = np.flatnonzero(in_use | (np.abs(pull) > penalty))
         rates = training.rate / scale[moving]
         moved = model.embeddings[moving]
