@@ -8,7 +8,6 @@ trained together, on a bounded sample; every text is then scored whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
