@@ -89,10 +89,20 @@ def weighed_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(weights)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep theirs, so a worker that Spark reuses would hold the sum of its peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text`, so that the arrays made from one stay small."""
     for batch in batches:
+        release_memory()
         for run in weighed_runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[run]

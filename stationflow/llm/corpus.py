@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.session import materialize
@@ -13,6 +13,16 @@ from stationflow.session import materialize
 SPACE = r"[\x20\x09-\x0D]"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Pass texts to Python in small batches, unless the session has chosen their size itself.
+
+    An executor keeps several copies of each outside its heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8000000")
 
 
 def whole_text() -> Column:

@@ -21,8 +21,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # What one Python worker may spend on remembered words. Each lookup passes over all of them, so it
 # should come with about `LOOKUP_BYTES` of text.
-MEMO_BYTES = 48 * 2**20
-LOOKUP_BYTES = 6 * 2**20
+MEMO_BYTES = 32 * 2**20
+LOOKUP_BYTES = 4 * 2**20
 _MEMO_LOOKUPS = 256
 
 # The last byte but one of every white space character outside ASCII, in UTF-8.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.chat import format_chats
-from stationflow.llm.corpus import SPACE
+from stationflow.llm.corpus import SPACE, limit_batches
 from stationflow.llm.curriculum import Mix, measure, mix_sources
 from stationflow.llm.decontamination import flag_contaminated
 from stationflow.llm.encoding import tokenizer_file
@@ -78,6 +78,8 @@ GROUP BY doc_id
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of the folder, and make the session fit for its long rows."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

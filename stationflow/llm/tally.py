@@ -10,7 +10,7 @@ A Spark row per key would be several times larger than the text itself. Instead:
 3. Each block finds its keys again and reads their totals from the answers.
 
 A key is a 64-bit hash, and a second, independent hash chooses its bucket. Keys can only be
-confused within one block or bucket. Those hold a few million at any corpus size, so the chance
+confused within one block or bucket. Those hold about a million at any corpus size, so the chance
 stays near 1e-13 per key.
 """
 
@@ -26,11 +26,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.arrays import bounds_of, factorize, from_binary, to_binary
+from stationflow.llm.arrays import bounds_of, factorize, from_binary, release_memory, to_binary
 from stationflow.llm.corpus import share_count, staged
 from stationflow.llm.words import Words
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 _BLOCKS_PER_BUCKET = 1.5
 _PARCELS = "sender int, receiver int, keys binary, figures binary"
 
@@ -63,6 +63,7 @@ def with_totals(
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
 
     def report(block: pa.Table) -> pa.Table:
+        release_memory()
         found = find(block.sort_by("doc_id"))
         _, first, totals = _combine(found.keys, found.figures, combine)
         buckets = (found.routes[first] >> 24) % n_buckets
@@ -75,6 +76,7 @@ def with_totals(
         return _pack(reports["receiver"][0], senders[news], keys[news], totals[codes[news]])
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         block = block.sort_by("doc_id")
         found = find(block)
         _, keys, figures = _unpack(answers)
