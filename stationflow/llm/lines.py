@@ -83,8 +83,13 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_nos"))
 
 
+def _beside(texts: DataFrame, line_nos: DataFrame, how: str) -> DataFrame:
+    """Join by sorting. Line numbers grow with the corpus, yet compress enough to look small."""
+    return texts.join(line_nos.hint("merge"), "doc_id", how)
+
+
 def _with_line(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = texts.join(_by_document(places), "doc_id")
+    wanted = _beside(texts, _by_document(places), "inner")
     split = wanted.select("doc_id", "line_nos", _once(_lines()).alias("lines"))
     chosen = F.transform("line_nos", lambda number: F.struct(number, F.get("lines", number)))
     found = split.select("doc_id", F.inline(chosen)).toDF("doc_id", "line_no", "line")
@@ -92,7 +97,7 @@ def _with_line(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
-    rows = texts.join(removed, "doc_id", "left").select(
+    rows = _beside(texts, removed, "left").select(
         "doc_id",
         _once(_lines()).alias("lines"),
         F.coalesce("line_nos", F.array()).alias("line_nos"),
