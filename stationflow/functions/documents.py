@@ -41,9 +41,13 @@ _FRAGILE_NUMBER = (
 _UP_TO_FRAGILE_NUMBER = (
     rf'\G((?:{_STRING}|[^"\w.+-]++|(?!{_FRAGILE_NUMBER})[\w.+-]++)*+)({_FRAGILE_NUMBER})'
 )
-_HINT_OF_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d{20}|-?\d++[.eE])"
 _OPEN, _CLOSE = "\ufdd0\ufdd1\ufdd2", "\ufdd3"
 
+# Proves in one cheap pass that a text has no such number. It gives up at an escaped quote.
+_NOTHING_FRAGILE = (
+    r'\A(?:[^"0-9]*(?:"[^"]*"(?<!\\")|(?!(?<=-)0)\d{1,19}+(?![\d.eE])))*+[^"0-9]*+\z'
+)
+
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
     """A struct of the given keys and types if the text is exactly one JSON object, else null.
@@ -102,7 +106,7 @@ def as_written(text: Column) -> Column:
 
 def _mark_numbers(text: Column) -> Column:
     marked = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
-    return F.when(text.rlike(_HINT_OF_FRAGILE_NUMBER), marked).otherwise(text)
+    return F.when(text.rlike(_NOTHING_FRAGILE), text).otherwise(marked)
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -164,6 +164,14 @@ def test_quoted_and_unquoted_numbers_type_alike(spark, spellings):
     assert rows[::2] == rows[1::2]
 
 
+def test_no_string_hides_a_number_from_being_read_as_written(spark):
+    strings = [json.dumps(text) for text in ('"', "\\", '\\"', '": 1.5, "', "")]
+    spellings = ["1.50", "-0", "1E2", "7", "-12", "9" * 19, "9" * 20]
+    bodies = [with_raw(a=text, precipMM=number, b=text) for text in strings for number in spellings]
+    flat = flatten_records(frame(spark, "n int, body string", list(enumerate(bodies))), "body")
+    assert [text for _, text in rows_of(flat.select("n", "precipmm"))] == spellings * len(strings)
+
+
 def test_marking_numbers_does_not_mend_broken_json(spark):
     broken = ["01.5", "1.", ".5", "+1.5", "1.5.5", "1.5e", "1.5 2", "{1.5: 2}", "{1.5}", "-"]
     bodies = [with_raw(temp_C="2.5", other=text) for text in broken]
