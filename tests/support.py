@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -146,3 +149,30 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     action()
     read, shuffled = zip(*stages().values())
     return sum(read), sum(shuffled)
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, every: int = 3) -> Iterator[None]:
+    """Take all shuffle output from under some of the running jobs, as a lost executor does.
+
+    No job is hit twice. The block fails unless a stage had to be tried again.
+    """
+    context, done = spark.sparkContext, threading.Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    hit: set[int] = set()
+
+    def lose() -> None:
+        while not done.wait(0.002):
+            if due := {job for job in status.getActiveJobsIds() if job % every == 0} - hit:
+                outputs.removeOutputsOnExecutor("driver")
+                hit.update(due)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losing.result()
+    stages = (stage for job in hit for stage in status.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId for stage in map(status.getStageInfo, stages))
