@@ -9,6 +9,9 @@ A Spark row per key would be several times larger than the text itself. Instead:
    block's own figure, which is rare.
 3. Each block finds its keys again and reads their totals from the answers.
 
+Buckets grow in number with the corpus, and a parcel for each would end up holding a single key. So
+no task sends more than `FAN_OUT` parcels, and keys are repacked on the way as often as needed.
+
 A key is a 64-bit hash, and a second, independent hash chooses its bucket. Keys can only be
 confused within one block or bucket. Those hold about a million at any corpus size, so the chance
 stays near 1e-13 per key.
@@ -19,6 +22,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +37,11 @@ from stationflow.llm.words import Words
 
 BLOCK_BYTES = 4 * 2**20
 _BLOCKS_PER_BUCKET = 1.5
-_PARCELS = "sender int, receiver int, keys binary, figures binary"
+
+# Leaves some eighty keys in a parcel. One hop serves 32 GiB of text, and two serve 256 TiB.
+FAN_OUT = 2**13
+
+_PARCELS = "receiver int, tickets binary, keys binary, figures binary"
 
 
 @dataclass(frozen=True)
@@ -60,20 +69,21 @@ def with_totals(
     """
     n_blocks = share_count(texts, BLOCK_BYTES)
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
+    network = _Network.between(n_blocks)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
 
     def report(block: pa.Table) -> pa.Table:
         release_memory()
         found = find(block.sort_by("doc_id"))
         _, first, totals = _combine(found.keys, found.figures, combine)
-        buckets = (found.routes[first] >> 24) % n_buckets
-        return _pack(block["block"][0], buckets, found.keys[first], totals)
+        buckets = ((found.routes[first] >> 24) % n_buckets).astype(np.int32)
+        return network.send(block["block"][0], buckets, found.keys[first], totals)
 
     def answer(reports: pa.Table) -> pa.Table:
         senders, keys, figures = _unpack(reports)
         codes, _, totals = _combine(keys, figures, combine)
         news = totals[codes] != figures
-        return _pack(reports["receiver"][0], senders[news], keys[news], totals[codes[news]])
+        return network.send(reports["receiver"][0], senders[news], keys[news], totals[codes[news]])
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         release_memory()
@@ -87,8 +97,8 @@ def with_totals(
         totals[codes[own:]] = figures
         return finish(block, found, totals[codes[:own]], first[:own])
 
-    reports = blocks.groupBy("block").applyInArrow(report, _PARCELS)
-    answers = staged(reports.groupBy("receiver").applyInArrow(answer, _PARCELS))
+    reports = network.deliver(blocks.groupBy("block").applyInArrow(report, _PARCELS))
+    answers = staged(network.deliver(reports.groupBy("receiver").applyInArrow(answer, _PARCELS)))
     both = blocks.groupBy("block").cogroup(answers.groupBy("receiver"))
     return both.applyInArrow(conclude, schema)
 
@@ -103,31 +113,70 @@ def _combine(
     return codes, first, totals
 
 
-def _pack(sender: pa.Scalar, receivers: np.ndarray, keys: np.ndarray, figures: np.ndarray):
-    """One parcel per receiver. Neighbouring figures are alike, so their steps compress well."""
-    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    addressed, lengths = np.unique(narrow, return_counts=True)
-    bounds, figures = bounds_of(lengths), figures[order]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    steps = (np.diff(figures[a:b], prepend=0) for a, b in zip(bounds, bounds[1:]))
-    by_byte = [compress(step.view(np.uint8).reshape(-1, 8).T.tobytes()) for step in steps]
-    return pa.table(
-        {
-            "sender": pa.repeat(sender, len(addressed)),
-            "receiver": addressed.astype(np.int32),
-            "keys": to_binary(keys[order], bounds),
-            "figures": pa.array(by_byte, pa.binary()),
-        }
-    )
+@dataclass(frozen=True)
+class _Network:
+    """A butterfly network over `radix ** hops` places, each sending `radix` parcels at most.
+
+    An entry's ticket starts as its destination. Every hop swaps one digit between the ticket and
+    the entry's place, so it arrives with its origin as its ticket, ready for the way back.
+    """
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def between(cls, places: int) -> _Network:
+        hops = next(n for n in count(1) if FAN_OUT**n >= places)
+        return cls(next(n for n in count(1) if n**hops >= places), hops)
+
+    def send(
+        self, at: pa.Scalar, tickets: np.ndarray, keys: np.ndarray, figures: np.ndarray, hop=0
+    ) -> pa.Table:
+        """Pack the entries `at` one place into a parcel for each place that they go to next."""
+        place, unit = at.as_py(), self.radix**hop
+        own_digit = place // unit % self.radix
+        digits = (tickets // unit % self.radix).astype(np.min_scalar_type(self.radix))
+        order = np.argsort(digits, kind="stable")
+        used, lengths = np.unique(digits, return_counts=True)
+        moves, bounds = (used.astype(np.int32) - own_digit) * unit, bounds_of(lengths)
+        return pa.table(
+            {
+                "receiver": place + moves,
+                "tickets": _compress(tickets[order] - np.repeat(moves, lengths), bounds),
+                "keys": to_binary(keys[order], bounds),
+                "figures": _compress(figures[order], bounds),
+            }
+        )
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Pass on parcels that were sent until each is addressed to its entries' destination."""
+
+        def relay(parcels: DataFrame, hop: int) -> DataFrame:
+            return parcels.groupBy("receiver").applyInArrow(
+                lambda arrived: self.send(arrived["receiver"][0], *_unpack(arrived), hop), _PARCELS
+            )
+
+        return reduce(relay, range(1, self.hops), parcels)
 
 
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sender, key and figure of every entry of some parcels."""
+    """The ticket, key and figure of every entry of some parcels."""
     keys, bounds = from_binary(parcels["keys"], np.uint64)
-    figures = np.empty(len(keys), np.int64)
-    decompress = zstandard.ZstdDecompressor().decompress
-    for start, end, packed in zip(bounds, bounds[1:], parcels["figures"].to_pylist()):
-        by_byte = np.frombuffer(decompress(packed), np.uint8).reshape(8, -1)
-        figures[start:end] = by_byte.T.copy().view(np.int64).cumsum()
-    return np.repeat(parcels["sender"].to_numpy(), np.diff(bounds)), keys, figures
+    tickets = _expand(parcels["tickets"], bounds, np.int32)
+    return tickets, keys, _expand(parcels["figures"], bounds, np.int64)
+
+
+def _compress(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values of each parcel as bytes. Neighbours are alike, so their steps compress well."""
+    compress, width = zstandard.ZstdCompressor(level=1).compress, values.itemsize
+    steps = (np.diff(values[a:b], prepend=values.dtype.type(0)) for a, b in pairwise(bounds))
+    by_byte = (step.view(np.uint8).reshape(-1, width).T.tobytes() for step in steps)
+    return pa.array(map(compress, by_byte), pa.binary())
+
+
+def _expand(column: pa.ChunkedArray, bounds: np.ndarray, dtype: type) -> np.ndarray:
+    values, decompress = np.empty(bounds[-1], dtype), zstandard.ZstdDecompressor().decompress
+    for (start, end), packed in zip(pairwise(bounds), column.to_pylist()):
+        by_byte = np.frombuffer(decompress(packed), np.uint8).reshape(values.itemsize, -1)
+        values[start:end] = by_byte.T.copy().view(dtype).cumsum()
+    return values
