@@ -35,7 +35,8 @@ class _StationState(StreamJob):
         # be skipped or cut short.
         with cached(rows):
             n_files = 1 + rows.count() // _STATIONS_PER_FILE
-            self.table.merge(self._changes(rows).coalesce(n_files), batch)
+            # Without a shuffle, the join of every partition would run in the tasks that write.
+            self.table.merge(self._changes(rows).repartition(n_files), batch)
 
 
 class CurrentConditions(_StationState):
