@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationflow.functions.documents import constant
@@ -72,8 +72,7 @@ def salted_lookup(
         total = table.agg(F.sum(counts)).first()[0] or 0
         commonest = table.where(F.col(counts) >= total / partitions).select(key, counts).collect()
     else:
-        sketch = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(8 * partitions))
-        total, commonest = rows.agg(F.count("*"), sketch).first()
+        total, commonest = _commonest(rows, key, partitions)
     hot = {
         value: math.ceil(_WAYS_PER_TASK * partitions * count / total)
         for value, count in commonest or ()
@@ -84,6 +83,22 @@ def salted_lookup(
     return _join_salted(rows, table, keys, how, F.hash(by), ways)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key holds a partition's share of the rows or more, as a sketch finds it.
+
+    It costs a pass over the key columns. Rows with equal keys get the same answer, never null.
+    """
+    key, partitions = _key_hash(rows, keys), shuffle_partitions(rows)
+    total, commonest = _commonest(rows, key, partitions)
+    return key.isin([value for value, count in commonest or () if count * partitions >= total])
+
+
+def _commonest(rows: DataFrame, key: Column, n: int) -> Row:
+    """The number of rows, and up to `n` of the commonest values of `key` with their counts."""
+    sketch = F.call_function("approx_top_k", key, F.lit(n), F.lit(8 * n))
+    return rows.agg(F.count("*"), sketch).first()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

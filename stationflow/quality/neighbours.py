@@ -17,6 +17,7 @@ from stationflow.operators.neighbours import (
     with_city_offsets,
     with_city_size,
 )
+from stationflow.operators.sieve import flag_candidates
 from stationflow.session import checkpoint
 
 # Sums over the hours that two stations share, of their temperatures `x` and `y`.
@@ -53,6 +54,17 @@ def far_from_city(
     )
 
 
+def in_disputed_hours(readings: DataFrame, max_departure_c: float = 5) -> DataFrame:
+    """Whole city hours of stored `readings`, among them all in which `far_from_city` finds any.
+
+    No temperature is further from the median than the hour's extremes are from each other.
+    """
+    extent = (F.max("temp_c").cast("double") - F.min("temp_c")).alias("extent")
+    disputed = readings.groupBy(CITY_HOUR).agg(extent).where(F.col("extent") > max_departure_c)
+    flagged = flag_candidates(readings, disputed, CITY_HOUR, "_disputed")
+    return flagged.where("_disputed").drop("_disputed")
+
+
 def city_agreement(observations: DataFrame, places: DataFrame) -> DataFrame:
     """Compare each station's temperatures with the mean of the rest of its city.
 

@@ -11,7 +11,7 @@ from stationflow.functions.numbers import is_plausible
 from stationflow.model import KM_PER_MILE, PLAUSIBLE_RANGES, STAMP
 from stationflow.operators.components import linked_groups
 from stationflow.operators.constraints import Rules, reasons
-from stationflow.operators.joins import lookup
+from stationflow.operators.joins import has_hot_key, lookup, shuffle_partitions
 from stationflow.operators.series import hourly_readings, station_series, with_runs
 
 # Twin columns are rounded separately, so they may differ by this much in their own units.
@@ -65,7 +65,8 @@ def temperature_spikes(observations: DataFrame, jump_c: int = 8, reach_hours: in
 
     Neighbours must lie within `reach_hours`, and of rows with one stamp the greatest id counts.
     A station's series is cut into slices that each borrow that much from either side, so a
-    flooding station is shared among tasks.
+    flooding station is shared among tasks. Only such a station's rows are shuffled twice, to
+    be reduced to one per stamp before they meet in a slice.
     """
     reach = reach_hours * HOUR_SECONDS
     slice_seconds = max(2 * DAY_SECONDS, 2 * reach)
@@ -74,13 +75,19 @@ def temperature_spikes(observations: DataFrame, jump_c: int = 8, reach_hours: in
     def slice_at(offset: int) -> Column:
         return F.floor((second + offset) / slice_seconds)
 
+    last = F.max("id").alias("id"), F.max_by("temp_c", "id").alias("temp_c")
+    rows = observations.select(*STAMP, "id", "temp_c")
+    flooding = has_hot_key(rows, ["station_id"])
+    in_order = Window.partitionBy("station_id", "slice").orderBy("record_time", "id")
     series = (
-        observations.groupBy(*STAMP)
-        .agg(F.max("id").alias("id"), F.max_by("temp_c", "id").alias("temp_c"))
-        .where(F.col("temp_c").isNotNull())
+        rows.where(~flooding)
+        .unionByName(rows.where(flooding).groupBy(*STAMP).agg(*last))
         .withColumn("slice", F.explode(F.sequence(slice_at(-reach), slice_at(reach))))
+        .repartition(shuffle_partitions(rows), "station_id", "slice")
+        .withColumn("next_time", F.lead("record_time").over(in_order))
+        .where(~F.col("next_time").eqNullSafe(F.col("record_time")))
+        .dropna(subset=["id", "temp_c"])
     )
-    in_order = Window.partitionBy("station_id", "slice").orderBy("record_time")
 
     def neighbour(step: int) -> Column:
         distance = F.abs(F.unix_seconds(F.lead("record_time", step).over(in_order)) - second)
