@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.model import MEASURES, STAMP, WEATHER_DATA
-from stationflow.operators.joins import salted_lookup
+from stationflow.operators.joins import as_measured, salted_lookup
+from stationflow.operators.sieve import flag_candidates
 from stationflow.session import materialize
 from stationflow.sources.tables import ObservationTable, Table
 
@@ -23,11 +24,13 @@ def deduplicate(
     from `target` itself. Returns the kept rows with `n_copies` and `conflicting`.
 
     Repeats are found on the stamps alone. They are usually few, and only they are compared.
+    Rows that cannot be among them skip the join and move once, into the table's layout.
     """
     stamps = observations.groupBy(*STAMP).agg(F.max("id").alias("kept_id"), F.count("*").alias("n"))
     repeated = materialize(stamps.where(F.col("n") > 1))
-    rows = observations.select(WEATHER_DATA.columns)
-    joined = salted_lookup(rows, repeated, STAMP, "left", counts="n")
+    rows = flag_candidates(observations.select(WEATHER_DATA.columns), repeated, STAMP, "suspect")
+    suspects = rows.where("suspect").drop("suspect")
+    joined = salted_lookup(suspects, as_measured(repeated), STAMP, "left", counts="n")
     marked = materialize(joined.withColumn("single", F.isnull("kept_id")), split_by="single")
     copies = marked.where("NOT single")
 
@@ -42,8 +45,11 @@ def deduplicate(
         )
         .select("id", *STAMP, "values.*", "n_copies", "conflicting")
     )
-    singles = marked.where("single").select(
-        *WEATHER_DATA.columns, F.lit(1).alias("n_copies"), F.lit(False).alias("conflicting")
+    singles = (
+        rows.where("NOT suspect")
+        .select(WEATHER_DATA.columns)
+        .union(marked.where("single").select(WEATHER_DATA.columns))
+        .withColumns({"n_copies": F.lit(1), "conflicting": F.lit(False)})
     )
 
     kept = ObservationTable(observations.sparkSession, target, _REPORT_SCHEMA)
