@@ -9,6 +9,7 @@ from stationflow.functions.clock import day_date, day_of_hour, epoch_hour, hour_
 from stationflow.model import MEASURES, STAMP
 from stationflow.operators.joins import latest, salted_lookup, shuffle_partitions
 from stationflow.operators.series import hourly_temperatures, station_series
+from stationflow.operators.thinning import without_superseded
 from stationflow.session import materialize
 
 _BLOCK_HOURS = 10_000
@@ -16,7 +17,9 @@ _BLOCK_HOURS = 10_000
 
 def latest_conditions(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Every station with its newest observation and that one's age against the newest of all."""
-    newest = materialize(latest(observations, ["station_id"], ["record_time", "id"]))
+    recency = ["record_time", "id"]
+    recent = without_superseded(observations.select("id", *STAMP, *MEASURES), "station_id", recency)
+    newest = materialize(latest(recent, ["station_id"], recency))
     now = newest.agg(F.unix_seconds(F.max("record_time"))).scalar()
     return (
         stations.select(F.col("id").alias("station_id"), "station_name")
