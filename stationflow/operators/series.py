@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import DAY_HOURS, epoch_day, epoch_hour, hour_of_day
+from stationflow.operators.joins import has_hot_key
 
 
 def hourly_readings(observations: DataFrame, *measures: str) -> DataFrame:
@@ -32,10 +33,15 @@ def hourly_readings(observations: DataFrame, *measures: str) -> DataFrame:
 def station_series(observations: DataFrame, *measures: str) -> DataFrame:
     """`hourly_readings` with each station's in one partition, so steps per station move nothing.
 
-    The readings of a station start out scattered, and summing them up in place would shrink
-    nothing before the shuffle while making the rows wider.
+    Rows are sorted only after a shuffle, whose partitions are sized by the rows themselves and not
+    by compressed files. Flooding stations are reduced to hours by many tasks before they gather.
     """
-    return hourly_readings(observations, *measures).repartition("station_id")
+    values = list(dict.fromkeys(["id", "record_time", *measures]))
+    rows = observations.select("station_id", *values)
+    flooding = has_hot_key(rows, ["station_id"])
+    reduced = hourly_readings(rows.where(flooding).repartition("id"), *values).drop("hour")
+    gathered = rows.where(~flooding).unionByName(reduced).repartition("station_id")
+    return hourly_readings(gathered, *measures)
 
 
 def hourly_temperatures(observations: DataFrame) -> DataFrame:
