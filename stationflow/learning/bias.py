@@ -7,9 +7,15 @@ summed over its hours, its bias minus the mean bias equals its reading minus the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.clock import DAY_HOURS, day_of_hour, hour_of_day
 from stationflow.functions.numbers import is_plausible
 from stationflow.operators.components import linked_groups
 from stationflow.operators.joins import lookup
@@ -19,54 +25,97 @@ from stationflow.session import materialize
 # A city is solved when no station's own equation would move its bias by more than this.
 _TOLERANCE_C = 1e-9
 
+_CITY_DAY = ["city_id", "day"]
+
 
 def station_bias(observations: DataFrame, places: DataFrame) -> DataFrame:
     """Least-squares biases that add up to 0 in each group of stations joined by shared hours.
 
     All cities are solved side by side by conjugate gradients, with their readings spread over the
-    cluster by hour. Stations that mostly report together take a handful of steps, however many they
-    are; a mere chain of overlaps takes about one step per station.
+    cluster by day. Stations that mostly report together take a handful of steps, however many they
+    are; a mere chain of overlaps takes about one step per station. The steps need to know only who
+    reported when, so they work on one bit mask of hours per station and day.
     """
     readings = city_temperatures(observations, places).where(is_plausible("temp_c"))
     together = Window.partitionBy(CITY_HOUR)
     figures = {"n": F.count("*").over(together), "mean": F.avg("temp_c").over(together)}
-    stations = materialize(
+    bit = F.call_function("shiftleft", F.lit(1), hour_of_day(F.col("hour")).cast("int"))
+    days = materialize(
         readings.withColumns(figures)
         .where(F.col("n") > 1)
-        .groupBy("station_id", "city_id")
+        .groupBy("station_id", "city_id", day_of_hour(F.col("hour")).alias("day"))
         .agg(
-            F.collect_list("hour").alias("hours"),
+            F.bit_or(bit).alias("hours"),
+            F.count("hour").alias("n_hours"),
             F.sum(1 - 1 / F.col("n")).alias("diagonal"),
             F.sum(F.col("temp_c") - F.col("mean")).alias("residual"),
         )
     )
+    totals = (F.sum(name).alias(name) for name in ("n_hours", "diagonal", "residual"))
+    stations = materialize(days.groupBy("station_id", "city_id").agg(*totals))
+    # A station that `places` lists several times counts as often in the means above.
+    listings = "explode(array_repeat(hours, int(n_hours div bit_count(hours)))) AS hours"
+    attendance = days.selectExpr("station_id", "city_id", "day", listings)
+
     zeros = dict.fromkeys(("bias", "direction", "effect", "last_energy"), F.lit(0.0))
-    state = stations.drop("hours").withColumns(zeros)
+    state = stations.drop("n_hours").withColumns(zeros)
     while not state.where(F.abs("residual") > _TOLERANCE_C * F.col("diagonal")).isEmpty():
-        state = materialize(_step(state, stations.select("station_id", "hours")))
+        state = materialize(_step(state, attendance.drop("city_id")))
 
-    attendance = stations.select("station_id", "city_id", F.explode("hours").alias("hour"))
-    grouped = state.join(linked_groups(attendance, "station_id", CITY_HOUR), "station_id")
+    grouped = state.join(_groups(attendance), "station_id")
     centres = grouped.groupBy("group_id").agg(F.avg("bias").alias("centre"))
-    n_hours = stations.select("station_id", F.size("hours").cast("bigint").alias("n_hours"))
     return (
         lookup(grouped, centres, ["group_id"])
-        .join(n_hours, "station_id")
+        .join(stations.select("station_id", "n_hours"), "station_id")
         .select("station_id", "city_id", "n_hours", F.expr("bias - centre").alias("bias_c"))
     )
 
 
-def _step(state: DataFrame, hours: DataFrame) -> DataFrame:
+def _groups(attendance: DataFrame) -> DataFrame:
+    """The `group_id` of stations joined by shared hours, each hour through its lowest station."""
+    hours = (F.getbit("hours", F.lit(hour)) == 1 for hour in range(DAY_HOURS))
+    city_day = Window.partitionBy(_CITY_DAY)
+    lowest = (F.when(at, F.min(F.when(at, F.col("station_id"))).over(city_day)) for at in hours)
+    links = (
+        attendance.dropna(subset="city_id")
+        .select("station_id", F.array(*lowest).alias("anchors"))
+        .select("station_id", F.explode(F.array_distinct("anchors")).alias("anchor"))
+        .dropna(subset="anchor")
+    )
+    return linked_groups(links.distinct(), "station_id", ["anchor"])
+
+
+def _daily_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum, over the hours of each station's day, its `correction` less the mean of that city hour.
+
+    The partition must hold its city days whole.
+    """
+    parts = list(batches)
+    if not parts:
+        return
+    rows = pa.Table.from_batches(parts)
+    city, day = (pc.index_in(rows[key], pc.unique(rows[key])).to_numpy() for key in _CITY_DAY)
+    _, group = np.unique(city.astype(np.int64) << 32 | day, return_inverse=True)
+    hours, correction = rows["hours"].to_numpy(), rows["correction"].to_numpy()
+    pull = np.zeros(len(rows))
+    for hour in range(DAY_HOURS):
+        there = hours >> hour & 1
+        means = np.bincount(group, there * correction) / np.maximum(np.bincount(group, there), 1)
+        pull += there * (correction - means[group])
+    yield from pa.table({"station_id": rows["station_id"], "pull": pull}).to_batches()
+
+
+def _step(state: DataFrame, attendance: DataFrame) -> DataFrame:
     """One step for every unsolved city, preconditioned by each equation's diagonal.
 
     `effect` is what the equations give for `direction`, and `pull` what they give for `correction`.
     """
     state = state.withColumn("correction", F.expr("residual / diagonal"))
-    mean = F.avg("correction").over(Window.partitionBy(CITY_HOUR))
     pulls = (
-        state.join(hours, "station_id")
-        .select("station_id", "city_id", "correction", F.explode("hours").alias("hour"))
-        .withColumn("pull", F.col("correction") - mean)
+        state.join(attendance, "station_id")
+        .select("station_id", *_CITY_DAY, "hours", "correction")
+        .repartition(*_CITY_DAY)
+        .mapInArrow(_daily_pulls, "station_id bigint, pull double")
         .groupBy("station_id")
         .agg(F.sum("pull").alias("pull"))
     )
