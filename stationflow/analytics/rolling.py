Shuffle ordinary rows once in rolling_day_stats

Symptom: rolling_day_stats shuffled 680 MB for 0.07 GB of input.
Evidence: Every row was shuffled to be summed per second (88 MB), twice more for the windows (345 MB), and on both sides of a join that brought its id back (248 MB).
Fix: Rows go once into four-day slices of their station and keep their id through the windows. Only crowded slices are still reduced per second and joined back.
Effect: at 1 GB of input CPU 841 -> 604 s, shuffle 7.16 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.05 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 604 -> 126 MB; at 6 GB of input CPU 3903 -> 1950 s, shuffle 42.23 -> 7.88 GB, spill 1.03 -> 0.00 GB, read 3.14 -> 6.29 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 835 -> 492 s, shuffle 6.18 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.03 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 671 -> 143 MB.

@@ -9,52 +9,95 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import DAY_SECONDS, epoch_day
 from stationflow.model import STAMP
-from stationflow.operators.joins import lookup
+from stationflow.operators.joins import has_hot_key, lookup, shuffle_partitions
+
+# Each slice also borrows the day before it: longer ones repeat fewer rows, shorter ones spread a
+# busy station over more tasks.
+_SLICE_DAYS = 4
+_STATION_SLICE = ("station_id", "slice")
+
+# Several large slices can meet in one partition, so each may fill only this much of it.
+_CROWDED_SHARE = 0.25
+
+# What the figures are made of, as an aggregate and its column: of rows, and of rows per second.
+_Parts = dict[str, tuple[Callable[[Column | str], Column], str]]
+_PARTS_OF_ROWS: _Parts = {
+    "rows": (F.count, "record_time"),
+    "temps": (F.count, "temp_c"),
+    "total": (F.sum, "temp_c"),
+    "low": (F.min, "temp_c"),
+    "high": (F.max, "temp_c"),
+    "wind": (F.max, "windspeed_kmph"),
+}
+_PARTS_OF_SECONDS: _Parts = {
+    name: (F.sum if aggregate is F.count else aggregate, name)
+    for name, (aggregate, _) in _PARTS_OF_ROWS.items()
+}
 
 
 def rolling_day_stats(observations: DataFrame) -> DataFrame:
     """Give every observation its station's temperatures and peak wind over the past 24 hours.
 
-    These are today up to this second plus yesterday after it, and both parts are running
-    aggregates. So a task needs only two days of one station, reduced to one row per second, and
-    passes over them once in each direction.
+    Rows are shuffled once, into slices of a few days of one station, and get their figures there.
+    A slice too crowded for that is first reduced to one row per second, of which a task needs
+    only two days, and its rows then look their figures up.
     """
-    seconds = observations.groupBy(*STAMP).agg(
-        F.count("*").alias("rows"),
-        F.count("temp_c").alias("temps"),
-        F.sum("temp_c").alias("total"),
-        F.min("temp_c").alias("low"),
-        F.max("temp_c").alias("high"),
-        F.max("windspeed_kmph").alias("wind"),
-    )
-    both_days = seconds.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "day": epoch_day("record_time") + F.col("days_ago"),
-            "second": F.pmod(F.unix_seconds("record_time"), DAY_SECONDS),
-        }
+    day = epoch_day("record_time")
+    slices = F.explode_outer(F.sequence(_slice_of(day), _slice_of(day + 1)))
+    rows = observations.select("id", *STAMP, "temp_c", "windspeed_kmph", slices.alias("slice"))
+    crowded = has_hot_key(rows, _STATION_SLICE, _CROWDED_SHARE)
+
+    gathered = rows.where(~crowded).repartition(shuffle_partitions(rows), *_STATION_SLICE)
+    direct = _past_day(gathered, _PARTS_OF_ROWS, "id")
+
+    parts = (aggregate(column).alias(name) for name, (aggregate, column) in _PARTS_OF_ROWS.items())
+    seconds = rows.where(crowded).groupBy(*STAMP, "slice").agg(*parts)
+    ids = rows.where(crowded & F.col("slice").eqNullSafe(_slice_of(day))).select("id", *STAMP)
+    looked_up = lookup(ids, _past_day(seconds, _PARTS_OF_SECONDS), STAMP, "left")
+    return direct.unionByName(looked_up)
+
+
+def _slice_of(day: Column) -> Column:
+    return F.floor(day / _SLICE_DAYS)
+
+
+def _past_day(rows: DataFrame, parts: _Parts, *kept: str) -> DataFrame:
+    """The `kept` columns, stamp and figures of each slice's own rows; null without a whole stamp.
+
+    The past 24 hours are yesterday after this second plus today up to it. Both are running
+    aggregates, one backward and one forward.
+    """
+    both_days = (
+        rows.withColumn("days_ago", F.explode(F.lit([0, 1])))
+        .withColumn("day", epoch_day("record_time") + F.col("days_ago"))
+        .where(F.col("slice").eqNullSafe(_slice_of(F.col("day"))))
+        .withColumn("second", F.pmod(F.unix_seconds("record_time"), DAY_SECONDS))
     )
-    day = Window.partitionBy("station_id", "day").rowsBetween(Window.unboundedPreceding, 0)
-    forward = day.orderBy("second")
-    backward = day.orderBy(F.desc("second"), "days_ago")
+    day = Window.partitionBy(*_STATION_SLICE, "day")
+    backward = day.orderBy(F.desc("second"), "days_ago").rowsBetween(Window.unboundedPreceding, 0)
+    forward = day.orderBy("record_time")
+    yesterday = {
+        f"earlier_{name}": aggregate(F.when(F.col("days_ago") == 1, F.col(column))).over(backward)
+        for name, (aggregate, column) in parts.items()
+    }
+    today = both_days.withColumns(yesterday).where(F.col("days_ago") == 0)
 
-    def parts(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
-        today = aggregate(F.when(F.col("days_ago") == 0, F.col(name))).over(forward)
-        yesterday = aggregate(F.when(F.col("days_ago") == 1, F.col(name))).over(backward)
-        return [today, yesterday]
+    def both(name: str) -> list[Column]:
+        aggregate, column = parts[name]
+        return [aggregate(column).over(forward), F.col(f"earlier_{name}")]
 
     def added(name: str) -> Column:
-        today, yesterday = map(F.zeroifnull, parts(F.sum, name))
-        return today + yesterday
-
-    windows = both_days.select(
-        *STAMP,
-        "days_ago",
-        added("rows").alias("n_rows"),
-        F.least(*parts(F.min, "low")).alias("min_temp_c"),
-        F.greatest(*parts(F.max, "high")).alias("max_temp_c"),
-        F.try_divide(added("total"), added("temps")).alias("mean_temp_c"),
-        F.greatest(*parts(F.max, "wind")).alias("max_wind_kmph"),
+        later, earlier = map(F.zeroifnull, both(name))
+        return later + earlier
+
+    figures = {
+        "n_rows": added("rows"),
+        "min_temp_c": F.least(*both("low")),
+        "max_temp_c": F.greatest(*both("high")),
+        "mean_temp_c": F.try_divide(added("total"), added("temps")),
+        "max_wind_kmph": F.greatest(*both("wind")),
+    }
+    stamped = F.isnotnull("station_id") & F.isnotnull("record_time")
+    return today.select(
+        *kept, *STAMP, *(F.when(stamped, figure).alias(name) for name, figure in figures.items())
     )
-    figures = windows.where(F.col("days_ago") == 0).drop("days_ago")
-    joined = lookup(observations.select("id", *STAMP), figures, STAMP, "left")
-    return joined.select("id", *figures.columns)

@@ -83,14 +83,14 @@ def salted_lookup(
     return _join_salted(rows, table, keys, how, F.hash(by), ways)
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a row's key holds a partition's share of the rows or more, as a sketch finds it.
+def has_hot_key(rows: DataFrame, keys: Sequence[str], share: float = 1) -> Column:
+    """Whether a row's key fills `share` of an average partition or more, as a sketch finds it.
 
     It costs a pass over the key columns. Rows with equal keys get the same answer, never null.
     """
-    key, partitions = _key_hash(rows, keys), shuffle_partitions(rows)
-    total, commonest = _commonest(rows, key, partitions)
-    return key.isin([value for value, count in commonest or () if count * partitions >= total])
+    key, shares = _key_hash(rows, keys), math.ceil(shuffle_partitions(rows) / share)
+    total, commonest = _commonest(rows, key, shares)
+    return key.isin([value for value, count in commonest or () if count * shares >= total])
 
 
 def _commonest(rows: DataFrame, key: Column, n: int) -> Row:
