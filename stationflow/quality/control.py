@@ -30,16 +30,18 @@ def checked_readings(observations: DataFrame, places: DataFrame, stuck_hours: in
     `stuck` blanks everything, from the second hour of a run of `stuck_hours` or more.
 
     Each check moves only the columns that it needs, and only suspect readings meet the verdicts.
+    One pass over the readings serves both the stuck and the neighbour check.
     """
     readings = materialize(hourly_readings(observations, "id", *PLAUSIBLE_RANGES))
     spikes = temperature_spikes(observations).select("id", F.lit(True).alias("spike"))
     spikes = materialize(spikes)
-    placed = with_place(readings.dropna(subset="temp_c"), places, "city_id")
-    outliers = far_from_city(in_disputed_hours(placed)).select(
+    placed = with_place(_stuck_readings(readings, stuck_hours), places, "city_id", how="left")
+    doubtful = materialize(in_disputed_hours(placed, also=F.col("stuck")))
+    outliers = far_from_city(doubtful).select(
         "station_id", epoch_hour("record_hour").alias("hour"), F.lit(True).alias("neighbour")
     )
     outliers = materialize(outliers)
-    stuck = materialize(_stuck_readings(readings, stuck_hours))
+    stuck = materialize(doubtful.where("stuck").select(*_STATION_HOUR, "stuck").distinct())
 
     faulty = outliers.select(_STATION_HOUR).union(stuck.select(_STATION_HOUR))
     flagged = flag_candidates(readings, spikes, ["id"], "_by_id")
@@ -70,10 +72,12 @@ def checked_readings(observations: DataFrame, places: DataFrame, stuck_hours: in
 
 
 def _stuck_readings(readings: DataFrame, min_hours: int) -> DataFrame:
-    """The station hours after the first of each long run of one fingerprint, marked `stuck`."""
+    """The hourly temperatures, with `stuck` true after the first hour of each long run."""
     same_values = ["station_id", *FINGERPRINT]
-    complete = readings.select(*same_values, "hour").where(~any_of(map(F.isnull, FINGERPRINT)))
-    run = Window.partitionBy(*same_values, "run")
-    stuck = (F.count("*").over(run) >= min_hours) & (F.col("hour") > F.min("hour").over(run))
-    runs = with_runs(complete, same_values, "hour")
-    return runs.select(*_STATION_HOUR, stuck.alias("stuck")).where("stuck")
+    runs = with_runs(readings.dropna(subset="temp_c"), same_values, "hour")
+    # Looking ahead and back in the order that numbered the runs spares a second sort.
+    in_order, rest = Window.partitionBy(*same_values).orderBy("hour"), max(min_hours - 1, 1)
+    spans = runs.withColumn("lasts", F.lead("run", rest).over(in_order) == F.col("run"))
+    in_long_run = F.bool_or("lasts").over(in_order.rowsBetween(-rest, -1))
+    stuck = in_long_run & ~any_of(map(F.isnull, FINGERPRINT))
+    return spans.select(*_STATION_HOUR, "temp_c", stuck.alias("stuck"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import hour_start
@@ -17,7 +17,6 @@ from stationflow.operators.neighbours import (
     with_city_offsets,
     with_city_size,
 )
-from stationflow.operators.sieve import flag_candidates
 from stationflow.session import checkpoint
 
 # Sums over the hours that two stations share, of their temperatures `x` and `y`.
@@ -54,15 +53,23 @@ def far_from_city(
     )
 
 
-def in_disputed_hours(readings: DataFrame, max_departure_c: float = 5) -> DataFrame:
-    """Whole city hours of stored `readings`, among them all in which `far_from_city` finds any.
+def in_disputed_hours(
+    readings: DataFrame,
+    max_departure_c: float = 5,
+    min_stations: int = 3,
+    also: Column | bool = False,
+) -> DataFrame:
+    """The whole city hours in which `far_from_city` can find any, and the rows that meet `also`.
 
-    No temperature is further from the median than the hour's extremes are from each other.
+    No temperature is further from the median than the hour's extremes are from each other. That
+    holds for any part of an hour too, so rows kept for `also` add no outlier. An hour has one
+    reading per station however often it is polled, and a large city's hours go to many tasks.
     """
-    extent = (F.max("temp_c").cast("double") - F.min("temp_c")).alias("extent")
-    disputed = readings.groupBy(CITY_HOUR).agg(extent).where(F.col("extent") > max_departure_c)
-    flagged = flag_candidates(readings, disputed, CITY_HOUR, "_disputed")
-    return flagged.where("_disputed").drop("_disputed")
+    city_hour = Window.partitionBy(CITY_HOUR)
+    extent = F.max("temp_c").over(city_hour).cast("double") - F.min("temp_c").over(city_hour)
+    disputed = (extent > max_departure_c) & (F.count("city_id").over(city_hour) >= min_stations)
+    flagged = readings.withColumn("_disputed", disputed)
+    return flagged.where(F.col("_disputed") | also).drop("_disputed")
 
 
 def city_agreement(observations: DataFrame, places: DataFrame) -> DataFrame:

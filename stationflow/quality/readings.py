@@ -65,8 +65,8 @@ def temperature_spikes(observations: DataFrame, jump_c: int = 8, reach_hours: in
 
     Neighbours must lie within `reach_hours`, and of rows with one stamp the greatest id counts.
     A station's series is cut into slices that each borrow that much from either side, so a
-    flooding station is shared among tasks. Only such a station's rows are shuffled twice, to
-    be reduced to one per stamp before they meet in a slice.
+    flooding station is shared among tasks. Only the rows of a slice that is still crowded are
+    read apart and shuffled twice, to be reduced to one per stamp before they meet.
     """
     reach = reach_hours * HOUR_SECONDS
     slice_seconds = max(2 * DAY_SECONDS, 2 * reach)
@@ -76,13 +76,13 @@ def temperature_spikes(observations: DataFrame, jump_c: int = 8, reach_hours: in
         return F.floor((second + offset) / slice_seconds)
 
     last = F.max("id").alias("id"), F.max_by("temp_c", "id").alias("temp_c")
-    rows = observations.select(*STAMP, "id", "temp_c")
-    flooding = has_hot_key(rows, ["station_id"])
+    slices = F.explode(F.sequence(slice_at(-reach), slice_at(reach)))
+    rows = observations.select(*STAMP, "id", "temp_c", slices.alias("slice"))
+    crowded = has_hot_key(rows, ["station_id", "slice"], share=0.25)
     in_order = Window.partitionBy("station_id", "slice").orderBy("record_time", "id")
     series = (
-        rows.where(~flooding)
-        .unionByName(rows.where(flooding).groupBy(*STAMP).agg(*last))
-        .withColumn("slice", F.explode(F.sequence(slice_at(-reach), slice_at(reach))))
+        rows.where(~crowded)
+        .unionByName(rows.where(crowded).groupBy(*STAMP, "slice").agg(*last))
         .repartition(shuffle_partitions(rows), "station_id", "slice")
         .withColumn("next_time", F.lead("record_time").over(in_order))
         .where(~F.col("next_time").eqNullSafe(F.col("record_time")))

@@ -1,10 +1,13 @@
-"""What the combined checks cost when most readings are sound."""
+"""What the combined checks cost when most readings are sound, and how they take odd rows."""
 
 from __future__ import annotations
 
+import pytest
+
+from stationflow import plans
 from stationflow.quality.control import checked_readings
 from stationflow.sources.dataset import Dataset
-from tests.support import assert_same_rows, at, expected_result, rows_moved, write_dataset
+from tests.support import assert_same_rows, at, expected_result, rows_moved, rows_of, write_dataset
 
 
 def test_sound_readings_stay_out_of_the_joins(spark, tmp_path, settings):
@@ -32,3 +35,49 @@ def test_sound_readings_stay_out_of_the_joins(spark, tmp_path, settings):
     assert_same_rows(results[0], expected_result(folder, "quality_controlled_readings"))
     assert set(results[0]["flags"].to_pylist()) == {"", "spike,neighbour", "stuck"}
     assert shuffled < 8 * len(rows)
+
+
+def reading(station: int | None, hour: int, temp_c: int | None = 10, **changed: object) -> dict:
+    """A reading made up for the test, with the same measures every hour unless told otherwise."""
+    stamp = {"id": (station or 0) * 100 + hour, "station_id": station, "record_time": at(hour)}
+    measures = {"temp_c": temp_c, "pressure": 1000.0, "windspeed_kmph": 5.0, "winddir_degree": 90}
+    return stamp | measures | changed
+
+
+def test_the_stuck_and_neighbour_checks_share_one_pass(spark, tmp_path):
+    rows = [reading(n, hour, winddir_degree=hour) for n in range(40) for hour in range(100)]
+    stations = [(station, "name", station // 5) for station in range(40)]
+    data = Dataset(spark, write_dataset(tmp_path, weather_data=rows, weather_stations=stations))
+    read, _ = rows_moved(
+        spark, lambda: checked_readings(data.observations, data.places()).toArrow()
+    )
+    assert round(read / len(rows)) == 6
+
+
+def test_checks_on_nulls_repeats_and_unknown_stations(spark, tmp_path):
+    rows = [
+        *(reading(station, hour) for station in (None, 1, 9) for hour in range(6)),
+        *(reading(2, hour) for hour in (0, 1, 2, 3, 4, 6)),
+        *(reading(3, hour, pressure=None) for hour in range(6)),
+        *(reading(4, hour, None) for hour in range(6)),
+        *(reading(5, hour, 20) for hour in range(5, 12)),
+        reading(1, 2),
+        reading(1, 50, record_time=None),
+    ]
+    stations = [(station, "name", 1) for station in (1, 1, 2, 3, 4, 5)]
+    data = Dataset(spark, write_dataset(tmp_path, weather_data=rows, weather_stations=stations))
+    flags = rows_of(checked_readings(data.observations, data.places()).select("id", "flags"))
+    stuck = [*range(1, 6), *range(101, 106), *range(506, 512), *range(901, 906)]
+    expected = {row["id"]: "" for row in rows} | dict.fromkeys(stuck, "stuck") | {505: "neighbour"}
+    assert flags == sorted(expected.items())
+
+
+@pytest.mark.parametrize(("hours", "scans"), [(4000, 2), (90, 3)])
+def test_spikes_read_a_busy_station_apart_only_in_crowded_slices(spark, tmp_path, hours, scans):
+    rows = [reading(1, n % hours, 30 if n % 7 == 0 else 10, id=n) for n in range(4000)]
+    folder, results = write_dataset(tmp_path, weather_data=rows), []
+    read, _ = rows_moved(
+        spark, lambda: results.append(plans.temperature_spikes(spark, folder).toArrow())
+    )
+    assert_same_rows(results[0], expected_result(folder, "temperature_spikes"))
+    assert results[0].num_rows and read == scans * len(rows)
